@@ -1,0 +1,31 @@
+"""Approximate radius pairs with random-projection LSH (MLlib), exact distances kept.
+
+Trades completeness for speed: candidate pairs come from
+``BucketedRandomProjectionLSH.approxSimilarityJoin``; every returned pair has
+its exact distance below the cut, but some true pairs may be missed.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logosift.operators.radius import euclidean
+
+
+def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
+                        tables: int = 8, bucket_length: float | None = None, seed: int = 7) -> DataFrame:
+    """(filename_a, filename_b, distance) for most pairs closer than ``t``."""
+    pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("coords"),
+                        array_to_vector(F.col(vec_col)).alias("features"))
+    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", numHashTables=tables,
+                                      bucketLength=bucket_length or 2.0 * t, seed=seed)
+    model = lsh.fit(pts)
+    joined = model.approxSimilarityJoin(pts, pts, t, distCol="approx")
+    pairs = joined.select(F.col("datasetA.id").alias("a"), F.col("datasetB.id").alias("b"),
+                          F.col("datasetA.coords").alias("va"), F.col("datasetB.coords").alias("vb"))
+    pairs = pairs.where(F.col("a") < F.col("b")).select("a", "b", euclidean(F.col("va"), F.col("vb")).alias("distance"))
+    return pairs.where(F.col("distance") < t).select(F.col("a").alias("filename_a"), F.col("b").alias("filename_b"),
+                                                     "distance")
