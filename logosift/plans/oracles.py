@@ -1,7 +1,20 @@
 """DuckDB SQL stating the expected result of jobs whose result SQL can express.
 
-Each constant is named for what it computes and reads the workload's tables
-as views named after them.  Tests compare the Spark jobs with these.
+Each ``sql/<job>.sql`` file computes the named job's rows from the workload's
+tables, registered as views under their table names.  Tests compare the Spark
+jobs with these statements on small tables.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load_oracles() -> dict[str, str]:
+    """Job name -> SQL text, one entry per file in ``sql/``."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLES: dict[str, str] = load_oracles()

@@ -57,10 +57,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder.
+
+    The written table survives executor loss like a reliable checkpoint, and,
+    unlike ``DataFrame.checkpoint``, the re-read table carries its real size
+    as statistics.  A checkpoint keeps the size estimate of the plan it came
+    from, and in iterative jobs those estimates multiply at every join until
+    planning itself runs out of memory.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
