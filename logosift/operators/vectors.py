@@ -138,14 +138,18 @@ def project(df: DataFrame, components: np.ndarray, col: str = "z", out: str = "c
             yield pa.RecordBatch.from_arrays(cols, names=keep + [out])
 
     schema = df.select(*keep).schema.add(out, T.ArrayType(T.DoubleType()))
-    return df.select(*keep, col).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*keep, col])).mapInArrow(run, schema)
 
 
-def pca_by_variance(df: DataFrame, variance: float = 0.90, col: str = "z") -> DataFrame:
-    """Add ``k`` and ``coords``: projections on the fewest components explaining over ``variance``."""
+def pca_by_variance(df: DataFrame, variance: float = 0.90, col: str = "z", keep_input: bool = False) -> DataFrame:
+    """Add ``k`` and ``coords``: projections on the fewest components explaining over ``variance``.
+
+    ``col`` itself is dropped unless ``keep_input`` is set.
+    """
     comps = pca_components(df, col, variance)
     k = comps.shape[1]
-    return project(df, comps, col).withColumn("k", F.lit(k).cast("int"))
+    keep = list(df.columns) if keep_input else None
+    return project(df, comps, col, keep=keep).withColumn("k", F.lit(k).cast("int"))
 
 
 def standardized_rows(logo_vectors: DataFrame) -> DataFrame:

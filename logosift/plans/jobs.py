@@ -243,7 +243,7 @@ def cluster_average(spark: SparkSession, root: str) -> DataFrame:
 def cluster_ward(spark: SparkSession, root: str) -> DataFrame:
     z = standardize(spark, root)
     # Grid on the leading principal coordinates of z: projections never lengthen distances.
-    with_grid = vx.pca_by_variance(z, 0.90).select("filename", "z", "coords")
+    with_grid = vx.pca_by_variance(z, 0.90, keep_input=True).select("filename", "z", "coords")
     c = cluster_below(with_grid, CUT_WARD, hac.WARD, vec_col="z", grid_col="coords")
     return c.select("filename", F.col("label_0").alias("label"), F.col("size_0").alias("size"))
 
