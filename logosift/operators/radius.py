@@ -1,17 +1,28 @@
-"""Exact pairs of points closer than a radius, by a grid equi-join.
+"""Pairs of points closer than a radius, by a grid join of bounded blocks.
 
-Points closer than ``t`` differ by less than ``t`` in every coordinate, so
-they fall in the same or adjacent cells of a grid of width ``t`` laid over a
-few leading coordinates.  Each point probes its 3^g neighbouring cells; the
-exact distance is then checked on the full vectors.
+Points closer than ``t`` differ by less than ``t`` in every coordinate, so they
+fall in the same or adjacent cells of a grid of width ``t`` laid over a few
+leading coordinates.  Every cell is split into chunks of at most
+``block_size`` points (hash of the id), so one crowded cell (a family of
+near-copies holding a third of all rows) becomes many bounded tasks instead of
+one huge one.  Each task takes one pair of neighbouring blocks and computes
+their distance block with NumPy; only pairs below the cut leave the task.
+Every unordered pair of points is seen in exactly one block pair.
 """
 
 from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logosift.session import ship_package
+
+DEFAULT_BLOCK = 2048
 
 
 def euclidean(a: Column, b: Column) -> Column:
@@ -19,38 +30,137 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
-def _cells(vec: Column, width: float, grid_dims: int) -> list[Column]:
-    return [F.floor(F.get(vec, i) / F.lit(width)).cast("long") for i in range(grid_dims)]
+def _exact_pairs(xa, xb, t, inclusive):
+    """(i, j, d) with distance below t (or at most t), exact in float64."""
+    na = np.einsum("ij,ij->i", xa, xa)
+    nb = np.einsum("ij,ij->i", xb, xb)
+    d2 = na[:, None] + nb[None, :] - 2.0 * (xa @ xb.T)
+    slack = 1e-7 * (na[:, None] + nb[None, :]) + 1e-9
+    ii, jj = np.nonzero(d2 < t * t + slack)
+    out_i, out_j, out_d = [], [], []
+    for s in range(0, len(ii), 65536):
+        bi, bj = ii[s:s + 65536], jj[s:s + 65536]
+        diff = xa[bi] - xb[bj]
+        d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        keep = (d <= t) if inclusive else (d < t)
+        out_i.append(bi[keep])
+        out_j.append(bj[keep])
+        out_d.append(d[keep])
+    if not out_i:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    return np.concatenate(out_i), np.concatenate(out_j), np.concatenate(out_d)
+
+
+def _block_task(t: float, inclusive: bool, skip: bool):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        a = pdf[pdf["side"] == 0]
+        b = pdf[pdf["side"] == 1]
+        same = b.empty
+        if same:
+            b = a
+        if a.empty:
+            return _frame([], [], np.zeros(0))
+        xa = np.stack([np.asarray(v, dtype=np.float64) for v in a["v"]])
+        xb = xa if same else np.stack([np.asarray(v, dtype=np.float64) for v in b["v"]])
+        i, j, d = _exact_pairs(xa, xb, t, inclusive)
+        ida = a["id"].to_numpy(dtype=object)[i]
+        idb = b["id"].to_numpy(dtype=object)[j]
+        keep = np.array([x != y for x, y in zip(ida, idb)], dtype=bool)
+        if same:
+            keep &= np.array([x < y for x, y in zip(ida, idb)], dtype=bool)
+        if skip:
+            # Pairs already co-located in the primary grid are reported there.
+            sa = a["skip"].to_numpy(dtype=object)[i]
+            sb = b["skip"].to_numpy(dtype=object)[j]
+            keep &= np.array([list(x) != list(y) for x, y in zip(sa, sb)], dtype=bool)
+        ida, idb, d = ida[keep], idb[keep], d[keep]
+        lo = [min(x, y) for x, y in zip(ida, idb)]
+        hi = [max(x, y) for x, y in zip(ida, idb)]
+        return _frame(lo, hi, d)
+    return run
+
+
+def _frame(lo, hi, d) -> pd.DataFrame:
+    return pd.DataFrame({"id_a": pd.Series(lo, dtype=object), "id_b": pd.Series(hi, dtype=object),
+                         "distance": pd.Series(np.asarray(d, dtype=np.float64))})
+
+
+def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], block_size: int,
+                   inclusive: bool, skip: bool) -> DataFrame:
+    """Pairs among rows of ``p`` (id, v, cell[, skip]) whose cells differ by one of ``offsets``."""
+    cells = p.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nch"))
+    pts = (p.join(cells, "cell")
+           .withColumn("chunk", F.pmod(F.xxhash64(F.col("id")), F.col("nch").cast("long")).cast("int"))
+           .drop("nch"))
+    blocks = cells.select("cell", F.explode(F.sequence(F.lit(0), F.col("nch") - 1)).alias("chunk"))
+    shift = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
+    probe = (blocks.select(F.col("cell").alias("ca"), F.col("chunk").alias("ia"), F.explode(shift).alias("off"))
+             .select("ca", "ia", F.zip_with("ca", "off", lambda c, o: c + o).alias("cb")))
+    bpairs = (probe.join(blocks.select(F.col("cell").alias("cb"), F.col("chunk").alias("ib")), "cb")
+              .where((F.col("ca") < F.col("cb")) | ((F.col("ca") == F.col("cb")) & (F.col("ia") <= F.col("ib")))))
+    cols = ["id", "v"] + (["skip"] if skip else [])
+    side_a = (pts.select(F.col("cell").alias("ca"), F.col("chunk").alias("ia"), *cols)
+              .join(bpairs, ["ca", "ia"]).withColumn("side", F.lit(0)))
+    side_b = (pts.select(F.col("cell").alias("cb"), F.col("chunk").alias("ib"), *cols)
+              .join(bpairs, ["cb", "ib"])
+              .where((F.col("ca") != F.col("cb")) | (F.col("ia") != F.col("ib")))
+              .withColumn("side", F.lit(1)))
+    rows = side_a.unionByName(side_b)
+    schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
+                           T.StructField("distance", T.DoubleType())])
+    return rows.groupBy("ca", "ia", "cb", "ib").applyInPandas(_block_task(t, inclusive, skip), schema)
+
+
+def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None, grid_dims: int):
+    grid_col = grid_col or vec_col
+    first = points.select(F.size(grid_col).alias("n")).where(F.col("n").isNotNull()).first()
+    dims = min(grid_dims, first["n"] if first else 0)
+    p = points.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("v"),
+                      F.col(grid_col).alias("g"))
+    return p, dims, points.schema[id_col].dataType
+
+
+def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
+    if dims == 0:
+        return F.array(F.lit(0).cast("long"))
+    return F.array(*[F.floor((F.get(F.col("g"), i) + F.lit(shift)) / F.lit(width)).cast("long")
+                     for i in range(dims)])
 
 
 def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
-                 grid_col: str | None = None, grid_dims: int = 3, inclusive: bool = False) -> DataFrame:
-    """(a, b, distance) for every pair with ``id_a < id_b`` and distance below ``t``.
+                 grid_col: str | None = None, grid_dims: int = 3, inclusive: bool = False,
+                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """(id_a, id_b, distance) for every pair with ``id_a < id_b`` and distance below ``t``.
 
     ``grid_col`` (default ``vec_col``) supplies the grid coordinates; its
     distances must not exceed those of ``vec_col`` (a projection on orthonormal
-    axes qualifies).
+    axes qualifies).  Exact: every pair is found, whatever the data.
     """
-    grid_col = grid_col or vec_col
-    first = points.select(F.size(grid_col).alias("n")).where(F.col("n").isNotNull()).first()
-    dims = min(grid_dims, first["n"] if first else 0)
-    p = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), F.col(grid_col).alias("g"))
+    ship_package(points.sparkSession)
+    p, dims, id_type = _prepare(points, id_col, vec_col, grid_col, grid_dims)
+    p = p.withColumn("cell", _cell(dims, t)).drop("g")
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)] if dims else [[0]]
+    return _pairs_in_grid(p, id_type, t, offsets, block_size, inclusive, skip=False)
+
+
+def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
+                        grid_col: str | None = None, grid_dims: int = 8, width_factor: float = 4.0,
+                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Most pairs closer than ``t``, each with its exact distance; no false pairs.
+
+    Instead of probing all 3^g neighbouring cells, each point is compared only
+    with the points of its own cell, in two grids of width ``width_factor * t``
+    shifted by half a cell.  A close pair is missed only when it straddles a
+    cell wall of both grids, which needs a large difference in two or more of
+    the ``grid_dims`` leading coordinates.
+    """
+    ship_package(points.sparkSession)
+    p, dims, id_type = _prepare(points, id_col, vec_col, grid_col, grid_dims)
+    width = width_factor * t
+    primary = p.withColumn("cell", _cell(dims, width))
+    first = _pairs_in_grid(primary.drop("g"), id_type, t, [[0] * max(dims, 1)], block_size, False, skip=False)
     if dims == 0:
-        cells_build = p.withColumn("cell", F.array(F.lit(0).cast("long")))
-        cells_probe = cells_build
-    else:
-        cell = F.array(*_cells(F.col("g"), t, dims))
-        cells_build = p.withColumn("cell", cell)
-        offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
-        shift = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
-        cells_probe = (p.withColumn("base", cell)
-                       .withColumn("off", F.explode(shift))
-                       .withColumn("cell", F.zip_with("base", "off", lambda c, o: c + o))
-                       .drop("base", "off"))
-    a = cells_probe.select(F.col("id").alias("id_a"), F.col("v").alias("va"), "cell")
-    b = cells_build.select(F.col("id").alias("id_b"), F.col("v").alias("vb"), "cell")
-    cand = a.join(b, "cell").where(F.col("id_a") < F.col("id_b"))
-    dist = euclidean(F.col("va"), F.col("vb"))
-    cand = cand.select("id_a", "id_b", dist.alias("distance"))
-    keep = (F.col("distance") <= t) if inclusive else (F.col("distance") < t)
-    return cand.where(keep)
+        return first
+    shifted = (p.withColumn("skip", _cell(dims, width)).withColumn("cell", _cell(dims, width, width / 2.0)).drop("g"))
+    second = _pairs_in_grid(shifted, id_type, t, [[0] * dims], block_size, False, skip=True)
+    return first.unionByName(second)

@@ -22,8 +22,8 @@ from logosift.operators.agglomerative import cluster_below
 from logosift.operators.dedup import dedup_greedy as _dedup
 from logosift.operators.dendrogram import ward_tree
 from logosift.operators.hamming import near_duplicate_pairs as _near_pairs
-from logosift.operators.lsh import approx_radius_pairs as _approx_pairs
 from logosift.operators.neighbors import nearest_neighbors
+from logosift.operators.radius import approx_radius_pairs as _approx_pairs
 from logosift.operators.radius import radius_pairs as _radius_pairs
 from logosift.plans import discover as dsc
 from logosift.plans import grouping as grp
@@ -232,7 +232,8 @@ def radius_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_radius_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return _approx_pairs(pca_by_variance(spark, root), CUT_AVERAGE)
+    p = _approx_pairs(pca_by_variance(spark, root), CUT_AVERAGE)
+    return p.select(F.col("id_a").alias("filename_a"), F.col("id_b").alias("filename_b"), "distance")
 
 
 def cluster_average(spark: SparkSession, root: str) -> DataFrame:

@@ -113,3 +113,20 @@ def logo_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 def logo_vectors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "logo_vectors")
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table of the workload as a stream of its files, with the declared schema.
+
+    A table stored as a single Parquet file is streamed from its folder with a
+    file-name filter, since a file stream source watches folders.
+    """
+    import os
+
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)

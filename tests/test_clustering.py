@@ -71,3 +71,21 @@ def test_ward_tree_heights_match_brute_force(spark):
         assert r.left_id in made and r.right_id in made and r.left_id < r.right_id
         made -= {r.left_id, r.right_id}
         made.add(len(ids) + s)
+
+
+@pytest.mark.parametrize("block_size", [2048, 5])
+def test_radius_pairs_match_brute_force(spark, block_size):
+    from logosift.operators.radius import approx_radius_pairs, radius_pairs
+
+    x, ids = _points(13, n=40, dim=5)
+    x[:12] = x[0] + np.random.default_rng(1).normal(scale=0.3, size=(12, 5))  # one crowded cell
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, coords array<double>")
+    got = {(r.id_a, r.id_b): r.distance for r in radius_pairs(df, 3.0, block_size=block_size).collect()}
+    want = {(ids[i], ids[j]): np.linalg.norm(x[i] - x[j])
+            for i in range(len(ids)) for j in range(i + 1, len(ids)) if np.linalg.norm(x[i] - x[j]) < 3.0}
+    assert set(got) == set(want)
+    for k, d in want.items():
+        assert abs(got[k] - d) <= 1e-9 * max(1.0, d)
+    approx = approx_radius_pairs(df, 3.0, block_size=block_size).collect()
+    keys = [(r.id_a, r.id_b) for r in approx]
+    assert len(keys) == len(set(keys)) and set(keys) <= set(want)
