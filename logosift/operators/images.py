@@ -1,0 +1,135 @@
+"""Image-table jobs: decode stored logo bytes, normalize them and compute features, in Arrow batches.
+
+Pixels cross from the JVM to Python once per stage, in batches bounded by
+``spark.sql.execution.arrow.maxRecordsPerBatch``; a body that cannot be
+decoded becomes a row with an ``error`` instead of failing the task.  Later
+shuffles carry only ids, hashes and feature vectors.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logosift.operators import imaging
+from logosift.session import ship_package
+
+DECODED = T.StructType([
+    T.StructField("filename", T.StringType()), T.StructField("width", T.IntegerType()),
+    T.StructField("height", T.IntegerType()), T.StructField("rgba", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
+NORMALIZED = T.StructType([
+    T.StructField("filename", T.StringType()), T.StructField("rgb", T.BinaryType()),
+    T.StructField("gray", T.BinaryType()),
+])
+FEATURE_KINDS = ("dct", "hog", "histogram", "phash")
+FEATURE_WIDTHS = {"dct": 384, "hog": 1764, "histogram": 96}
+
+
+def _decode_batches(batches):
+    for batch in batches:
+        names = batch.column("filename").to_pylist()
+        exts = batch.column("ext").to_pylist()
+        bodies = batch.column("content").to_pylist()
+        out = {"filename": names, "width": [], "height": [], "rgba": [], "error": []}
+        for body, ext in zip(bodies, exts):
+            try:
+                img = imaging.decode(body, ext)
+                out["width"].append(int(img.shape[1]))
+                out["height"].append(int(img.shape[0]))
+                out["rgba"].append(np.ascontiguousarray(img).tobytes())
+                out["error"].append(None)
+            except imaging.DecodeError as e:
+                out["width"].append(None)
+                out["height"].append(None)
+                out["rgba"].append(None)
+                out["error"].append(str(e))
+            except (ValueError, IndexError, OverflowError, MemoryError, struct.error, zlib.error):
+                out["width"].append(None)
+                out["height"].append(None)
+                out["rgba"].append(None)
+                out["error"].append("undecodable")
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("filename", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("rgba", pa.binary()),
+            ("error", pa.string())]))
+
+
+def decode_images(assets: DataFrame) -> DataFrame:
+    """(filename, width, height, rgba, error) for every stored asset (filename, ext, content).
+
+    ``rgba`` is row-major 8-bit RGBA; rejected bodies have a reason in ``error``.
+    """
+    ship_package(assets.sparkSession)
+    return assets.select("filename", "ext", "content").mapInArrow(_decode_batches, DECODED)
+
+
+def _normalize_batches(batches):
+    for batch in batches:
+        names, rgbs, grays = [], [], []
+        for name, w, h, raw in zip(batch.column("filename").to_pylist(), batch.column("width").to_pylist(),
+                                   batch.column("height").to_pylist(), batch.column("rgba").to_pylist()):
+            img = np.frombuffer(raw, dtype=np.uint8).reshape(h, w, 4)
+            rgb, gray = imaging.normalize(img)
+            names.append(name)
+            rgbs.append(rgb.tobytes())
+            grays.append(gray.tobytes())
+        yield pa.RecordBatch.from_pydict({"filename": names, "rgb": rgbs, "gray": grays},
+                                         schema=pa.schema([("filename", pa.string()), ("rgb", pa.binary()),
+                                                           ("gray", pa.binary())]))
+
+
+def normalize_images(decoded: DataFrame) -> DataFrame:
+    """(filename, rgb, gray): 128x128 RGB composited on white and its gray image, for decoded rows."""
+    ship_package(decoded.sparkSession)
+    ok = decoded.where(F.col("error").isNull()).select("filename", "width", "height", "rgba")
+    return ok.mapInArrow(_normalize_batches, NORMALIZED)
+
+
+def _feature_schema(kinds):
+    fields = [T.StructField("filename", T.StringType())]
+    for k in kinds:
+        fields.append(T.StructField(k, T.LongType() if k == "phash" else T.ArrayType(T.DoubleType())))
+    return T.StructType(fields)
+
+
+def _feature_batches(kinds):
+    def run(batches):
+        arrow_fields = [("filename", pa.string())] + [
+            (k, pa.int64() if k == "phash" else pa.list_(pa.float64())) for k in kinds]
+        for batch in batches:
+            out = {k: [] for k in ("filename", *kinds)}
+            for name, rgb_raw, gray_raw in zip(batch.column("filename").to_pylist(), batch.column("rgb").to_pylist(),
+                                               batch.column("gray").to_pylist()):
+                rgb = np.frombuffer(rgb_raw, dtype=np.uint8).reshape(imaging.SIZE, imaging.SIZE, 3)
+                gray = np.frombuffer(gray_raw, dtype=np.uint8).reshape(imaging.SIZE, imaging.SIZE)
+                out["filename"].append(name)
+                if "dct" in kinds:
+                    out["dct"].append(imaging.dct_features(gray).tolist())
+                if "hog" in kinds:
+                    out["hog"].append(imaging.hog_features(gray).tolist())
+                if "histogram" in kinds:
+                    out["histogram"].append(imaging.color_histogram(rgb).tolist())
+                if "phash" in kinds:
+                    out["phash"].append(imaging.perceptual_hash(gray))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(arrow_fields))
+    return run
+
+
+def image_features(normalized: DataFrame, kinds: tuple[str, ...] = FEATURE_KINDS) -> DataFrame:
+    """(filename, <kind>...) for the requested kinds of dct, hog, histogram and phash."""
+    ship_package(normalized.sparkSession)
+    kinds = tuple(k for k in FEATURE_KINDS if k in kinds)
+    return normalized.select("filename", "rgb", "gray").mapInArrow(_feature_batches(kinds), _feature_schema(kinds))
+
+
+def handcrafted_features(normalized: DataFrame) -> DataFrame:
+    """(filename, features, phash): DCT ++ HOG ++ colour histogram (2,244 values) with the hash beside them."""
+    f = image_features(normalized)
+    return f.select("filename", F.concat("dct", "hog", "histogram").alias("features"), "phash")

@@ -1,0 +1,335 @@
+"""Per-image NumPy helpers used inside Arrow batches: decode, normalize and describe one logo.
+
+Only the formats whose decoding needs nothing beyond the standard library are
+decoded here: PNG (non-interlaced) and ICO holding PNG or 24/32-bit bitmaps.
+Other bodies (SVG, JPEG, WebP, interlaced PNG) come back with a reason, so a
+job can count them instead of failing.
+
+Resizing follows the usual separable convolution with an antialiasing
+support that widens with the reduction factor; values are rounded to 8 bits
+after each pass.  Results are close to common imaging libraries but are not
+claimed to be bit-identical with any of them.
+"""
+
+from __future__ import annotations
+
+import math
+import struct
+import zlib
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+ICO_MAGIC = b"\x00\x00\x01\x00"
+SIZE = 128
+GRAY_WEIGHTS = (19595, 38470, 7471)  # fixed-point ITU-R 601 luma weights, scaled by 2^16
+
+
+class DecodeError(ValueError):
+    """An image body that cannot be decoded; the message is the reason."""
+
+
+# ---- decoding ---------------------------------------------------------------------------
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(data: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    if len(data) < height * (stride + 1):
+        raise DecodeError("truncated")
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int64)
+    view = np.frombuffer(data, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
+    for y in range(height):
+        kind = int(view[y, 0])
+        raw = view[y, 1:].astype(np.int64)
+        if kind == 0:
+            row = raw
+        elif kind == 1:
+            row = raw.copy()
+            for k in range(bpp):
+                row[k::bpp] = np.cumsum(raw[k::bpp]) & 255
+        elif kind == 2:
+            row = (raw + prev) & 255
+        elif kind in (3, 4):
+            r = raw.tolist()
+            p = prev.tolist()
+            for i in range(stride):
+                left = r[i - bpp] if i >= bpp else 0
+                if kind == 3:
+                    r[i] = (r[i] + ((left + p[i]) >> 1)) & 255
+                else:
+                    upleft = p[i - bpp] if i >= bpp else 0
+                    r[i] = (r[i] + _paeth(left, p[i], upleft)) & 255
+            row = np.array(r, dtype=np.int64)
+        else:
+            raise DecodeError("bad_filter")
+        out[y] = row
+        prev = row
+    return out
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """RGBA uint8 array (h, w, 4) of a non-interlaced PNG."""
+    if data[:8] != PNG_SIGNATURE:
+        raise DecodeError("not_png")
+    pos, idat, palette, trns, header = 8, [], None, None, None
+    while pos + 8 <= len(data):
+        length, kind = struct.unpack(">I4s", data[pos:pos + 8])
+        chunk = data[pos + 8:pos + 8 + length]
+        if len(chunk) < length:
+            raise DecodeError("truncated")
+        if kind == b"IHDR":
+            header = struct.unpack(">IIBBBBB", chunk[:13])
+        elif kind == b"PLTE":
+            palette = np.frombuffer(chunk, dtype=np.uint8).reshape(-1, 3)
+        elif kind == b"tRNS":
+            trns = chunk
+        elif kind == b"IDAT":
+            idat.append(chunk)
+        elif kind == b"IEND":
+            break
+        pos += 12 + length
+    if header is None or not idat:
+        raise DecodeError("truncated")
+    width, height, depth, color, _, _, interlace = header
+    if interlace:
+        raise DecodeError("unsupported_interlace")
+    if width == 0 or height == 0 or width * height > 64_000_000:
+        raise DecodeError("bad_size")
+    channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}.get(color)
+    if channels is None or depth not in (1, 2, 4, 8, 16):
+        raise DecodeError("unsupported_png")
+    try:
+        raw = zlib.decompress(b"".join(idat))
+    except zlib.error as e:
+        raise DecodeError("truncated") from e
+    bits = channels * depth
+    stride = (width * bits + 7) // 8
+    rows = _unfilter(raw, height, stride, max(1, bits // 8))
+    if depth == 16:
+        samples = rows.reshape(height, -1)[:, 0::2][:, :width * channels]
+    elif depth == 8:
+        samples = rows[:, :width * channels]
+    else:
+        unpacked = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
+        weights = 1 << np.arange(depth - 1, -1, -1)
+        samples = (unpacked * weights).sum(axis=2)[:, :width].astype(np.uint8)
+        if color == 0:
+            samples = (samples.astype(np.int64) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+    px = samples.reshape(height, width, channels)
+    rgba = np.empty((height, width, 4), dtype=np.uint8)
+    rgba[..., 3] = 255
+    if color == 3:
+        if palette is None:
+            raise DecodeError("no_palette")
+        idx = np.minimum(px[..., 0], len(palette) - 1)
+        rgba[..., :3] = palette[idx]
+        if trns is not None:
+            alpha = np.full(256, 255, dtype=np.uint8)
+            alpha[:len(trns)] = np.frombuffer(trns[:256], dtype=np.uint8)
+            rgba[..., 3] = alpha[idx]
+    elif color in (0, 4):
+        rgba[..., :3] = px[..., :1]
+        if color == 4:
+            rgba[..., 3] = px[..., 1]
+    else:
+        rgba[..., :3] = px[..., :3]
+        if color == 6:
+            rgba[..., 3] = px[..., 3]
+    return rgba
+
+
+def _decode_dib(data: bytes, width: int, height: int) -> np.ndarray:
+    if len(data) < 40:
+        raise DecodeError("truncated")
+    header, w, h2, _, bpp = struct.unpack("<IiiHH", data[:16])
+    w = w or width
+    h = abs(h2) // 2 if h2 else height
+    if bpp not in (24, 32):
+        raise DecodeError("unsupported_ico")
+    stride = ((w * bpp + 31) // 32) * 4
+    body = data[header:header + stride * h]
+    if len(body) < stride * h:
+        raise DecodeError("truncated")
+    px = np.frombuffer(body, dtype=np.uint8).reshape(h, stride)[:, :w * bpp // 8].reshape(h, w, bpp // 8)
+    rgba = np.empty((h, w, 4), dtype=np.uint8)
+    rgba[..., :3] = px[..., 2::-1][..., :3]
+    rgba[..., 3] = px[..., 3] if bpp == 32 else 255
+    return rgba[::-1] if h2 >= 0 else rgba
+
+
+def decode_ico(data: bytes) -> np.ndarray:
+    """RGBA of the largest frame of an ICO file."""
+    if data[:4] != ICO_MAGIC or len(data) < 6:
+        raise DecodeError("bad_ico")
+    count = struct.unpack("<H", data[4:6])[0]
+    best = None
+    for i in range(count):
+        entry = data[6 + 16 * i:22 + 16 * i]
+        if len(entry) < 16:
+            raise DecodeError("truncated")
+        w, h, _, _, _, bpp, size, offset = struct.unpack("<BBBBHHII", entry)
+        key = ((w or 256) * (h or 256), bpp)
+        if best is None or key > best[0]:
+            best = (key, w or 256, h or 256, size, offset)
+    if best is None:
+        raise DecodeError("bad_ico")
+    _, w, h, size, offset = best
+    frame = data[offset:offset + size]
+    if frame[:8] == PNG_SIGNATURE:
+        return decode_png(frame)
+    return _decode_dib(frame, w, h)
+
+
+def decode(data: bytes | None, ext: str | None) -> np.ndarray:
+    """RGBA array of one stored logo, by its bytes (the extension only names the expectation)."""
+    if not data:
+        raise DecodeError("empty")
+    if data[:8] == PNG_SIGNATURE:
+        return decode_png(data)
+    if data[:4] == ICO_MAGIC:
+        return decode_ico(data)
+    head = data[:512].lstrip().lower()
+    if head.startswith(b"<svg") or head.startswith(b"<?xml"):
+        raise DecodeError("unsupported_svg")
+    if data[:3] == b"\xff\xd8\xff":
+        raise DecodeError("unsupported_jpeg")
+    if data[:4] == b"RIFF" and data[8:12] == b"WEBP":
+        raise DecodeError("unsupported_webp")
+    raise DecodeError("unknown_format")
+
+
+# ---- normalization ----------------------------------------------------------------------
+
+def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
+    x = np.abs(x)
+    return np.where(x < 1, ((a + 2) * x - (a + 3)) * x * x + 1,
+                    np.where(x < 2, (((x - 5) * x + 8) * x - 4) * a, 0.0))
+
+
+def _lanczos(x: np.ndarray, a: float = 3.0) -> np.ndarray:
+    x = np.abs(x)
+    return np.where(x < a, np.sinc(x) * np.sinc(x / a), 0.0)
+
+
+def resize_weights(src: int, dst: int, kernel=_bicubic, support: float = 2.0) -> np.ndarray:
+    """(dst, src) matrix of normalized antialiased interpolation weights."""
+    scale = src / dst
+    filterscale = max(scale, 1.0)
+    radius = support * filterscale
+    w = np.zeros((dst, src))
+    for i in range(dst):
+        centre = (i + 0.5) * scale
+        lo = max(int(math.floor(centre - radius)), 0)
+        hi = min(int(math.ceil(centre + radius)), src)
+        xs = np.arange(lo, hi)
+        k = kernel((xs + 0.5 - centre) / filterscale)
+        total = k.sum()
+        w[i, lo:hi] = k / total if total else 0.0
+    return w
+
+
+def resize(img: np.ndarray, width: int, height: int, kernel=_bicubic, support: float = 2.0) -> np.ndarray:
+    """Resize an (h, w, c) or (h, w) uint8 image: horizontal pass, round, vertical pass, round."""
+    squeeze = img.ndim == 2
+    x = img[..., None] if squeeze else img
+    wh = resize_weights(x.shape[1], width, kernel, support)
+    wv = resize_weights(x.shape[0], height, kernel, support)
+    horiz = np.clip(np.rint(np.einsum("ow,hwc->hoc", wh, x.astype(np.float64))), 0, 255)
+    vert = np.clip(np.rint(np.einsum("oh,hwc->owc", wv, horiz)), 0, 255).astype(np.uint8)
+    return vert[..., 0] if squeeze else vert
+
+
+def on_white(rgba: np.ndarray) -> np.ndarray:
+    """RGB composite of an RGBA image over white."""
+    c = rgba[..., :3].astype(np.int64)
+    a = rgba[..., 3:4].astype(np.int64)
+    return ((c * a + 255 * (255 - a) + 127) // 255).astype(np.uint8)
+
+
+def to_gray(rgb: np.ndarray) -> np.ndarray:
+    r, g, b = (rgb[..., i].astype(np.int64) for i in range(3))
+    return ((GRAY_WEIGHTS[0] * r + GRAY_WEIGHTS[1] * g + GRAY_WEIGHTS[2] * b + 32768) >> 16).astype(np.uint8)
+
+
+def normalize(rgba: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(128x128 RGB, 128x128 gray): white background, size fixed, aspect ratio ignored."""
+    rgb = resize(on_white(rgba), SIZE, SIZE)
+    return rgb, to_gray(rgb)
+
+
+# ---- features ------------------------------------------------------------------------------
+
+def dct_matrix(n: int, orthonormal: bool = True) -> np.ndarray:
+    k = np.arange(n)[:, None]
+    i = np.arange(n)[None, :]
+    c = np.cos(np.pi * (2 * i + 1) * k / (2 * n))
+    if orthonormal:
+        c = c * np.sqrt(2.0 / n)
+        c[0] /= np.sqrt(2.0)
+    else:
+        c = 2.0 * c
+    return c
+
+
+_C32 = dct_matrix(32)
+_C32_RAW = dct_matrix(32, orthonormal=False)
+
+
+def dct_features(gray: np.ndarray) -> np.ndarray:
+    """384 values: blocks [0:8], [8:24] and [24:32] of the orthonormal 2-D DCT of the 32x32 gray image."""
+    small = resize(gray, 32, 32).astype(np.float64)
+    d = _C32 @ small @ _C32.T
+    return np.concatenate([d[0:8, 0:8].ravel(), d[8:24, 8:24].ravel(), d[24:56, 24:56].ravel()])
+
+
+def hog_features(gray: np.ndarray, orientations: int = 9, cell: int = 16, block: int = 2) -> np.ndarray:
+    """Oriented-gradient histograms: central differences, unsigned angles, L2-Hys blocks (1,764 values)."""
+    g = gray.astype(np.float64)
+    gx = np.zeros_like(g)
+    gy = np.zeros_like(g)
+    gx[:, 1:-1] = g[:, 2:] - g[:, :-2]
+    gy[1:-1, :] = g[2:, :] - g[:-2, :]
+    mag = np.hypot(gx, gy)
+    ang = np.rad2deg(np.arctan2(gy, gx)) % 180.0
+    bins = np.minimum((ang / (180.0 / orientations)).astype(int), orientations - 1)
+    cy, cx = g.shape[0] // cell, g.shape[1] // cell
+    hist = np.zeros((cy, cx, orientations))
+    for b in range(orientations):
+        m = np.where(bins == b, mag, 0.0)[:cy * cell, :cx * cell]
+        hist[..., b] = m.reshape(cy, cell, cx, cell).sum(axis=(1, 3)) / (cell * cell)
+    out = []
+    eps = 1e-5
+    for y in range(cy - block + 1):
+        for x in range(cx - block + 1):
+            v = hist[y:y + block, x:x + block].ravel()
+            v = v / np.sqrt(np.sum(v * v) + eps * eps)
+            v = np.minimum(v, 0.2)
+            v = v / np.sqrt(np.sum(v * v) + eps * eps)
+            out.append(v)
+    return np.concatenate(out)
+
+
+def color_histogram(rgb: np.ndarray, bins: int = 32) -> np.ndarray:
+    """R, G and B histograms of ``bins`` bins each, divided by their joint total."""
+    width = 256 // bins
+    h = np.concatenate([np.bincount(rgb[..., c].ravel() // width, minlength=bins) for c in range(3)]).astype(np.float64)
+    return h / (h.sum() + 1e-7)
+
+
+def perceptual_hash(gray: np.ndarray) -> int:
+    """64-bit hash: unnormalized DCT of the 32x32 Lanczos-resized gray image, top-left 8x8 against its median."""
+    small = resize(gray, 32, 32, kernel=_lanczos, support=3.0).astype(np.float64)
+    d = _C32_RAW @ small @ _C32_RAW.T
+    low = d[:8, :8].ravel()
+    bits = low > np.median(low)
+    value = 0
+    for bit in bits:
+        value = (value << 1) | int(bit)
+    return value - (1 << 64) if value >= 1 << 63 else value

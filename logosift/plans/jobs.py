@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logosift.operators import assets as asx
 from logosift.operators import domains as dom
 from logosift.operators import hac
+from logosift.operators import images as img
 from logosift.operators import logo_hashes as lh
 from logosift.operators import pages as pg
 from logosift.operators import probes as pr
@@ -27,6 +28,7 @@ from logosift.operators.radius import approx_radius_pairs as _approx_pairs
 from logosift.operators.radius import radius_pairs as _radius_pairs
 from logosift.plans import discover as dsc
 from logosift.plans import grouping as grp
+from logosift.session import materialize
 from logosift.sources import tables as tb
 
 CUT_AVERAGE = 5.0
@@ -300,5 +302,43 @@ def write_cluster_folders(spark: SparkSession, root: str) -> DataFrame:
     return files.select("cluster_id", "filename", "size")
 
 
+# ---- stored logo files: decoding and image features -----------------------------------
+
+def decode_images(spark: SparkSession, root: str) -> DataFrame:
+    return img.decode_images(download_logos(spark, root))
+
+
+def normalize_images(spark: SparkSession, root: str) -> DataFrame:
+    return img.normalize_images(materialize(decode_images(spark, root)))
+
+
+def _features(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> DataFrame:
+    return img.image_features(materialize(normalize_images(spark, root)), kinds)
+
+
+def dct_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root, ("dct",))
+
+
+def hog_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root, ("hog",))
+
+
+def color_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root, ("histogram",))
+
+
+def perceptual_hashes(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root, ("phash",))
+
+
+def handcrafted_features(spark: SparkSession, root: str) -> DataFrame:
+    return img.handcrafted_features(materialize(normalize_images(spark, root)))
+
+
+def group_logo_files(spark: SparkSession, root: str) -> DataFrame:
+    return grp.group_logo_files(materialize(download_logos(spark, root)))
+
+
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     return grp.stage_funnel(download_logos(spark, root), group_logo_vectors(spark, root))

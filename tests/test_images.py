@@ -1,0 +1,104 @@
+"""Image decoding, normalization and features on small images built by the test."""
+
+import struct
+import zlib
+
+import numpy as np
+import pytest
+
+from logosift.operators import imaging
+from logosift.operators.images import decode_images, handcrafted_features, normalize_images
+
+
+def _png(rgba: np.ndarray, filters=(0, 1, 2, 3, 4)) -> bytes:
+    """Encode an RGBA image as PNG, cycling through the five row filters."""
+    h, w, _ = rgba.shape
+    raw = bytearray()
+    prev = np.zeros(w * 4, dtype=np.int64)
+    for y in range(h):
+        row = rgba[y].reshape(-1).astype(np.int64)
+        kind = filters[y % len(filters)]
+        left = np.concatenate([np.zeros(4, dtype=np.int64), row[:-4]])
+        upleft = np.concatenate([np.zeros(4, dtype=np.int64), prev[:-4]])
+        if kind == 0:
+            enc = row
+        elif kind == 1:
+            enc = row - left
+        elif kind == 2:
+            enc = row - prev
+        elif kind == 3:
+            enc = row - (left + prev) // 2
+        else:
+            pred = []
+            for a, b, c in zip(left, prev, upleft):
+                p = a + b - c
+                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                pred.append(a if pa <= pb and pa <= pc else (b if pb <= pc else c))
+            enc = row - np.array(pred)
+        raw.append(kind)
+        raw.extend((enc & 255).astype(np.uint8).tobytes())
+        prev = row
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+    header = struct.pack(">IIBBBBB", w, h, 8, 6, 0, 0, 0)
+    return imaging.PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
+
+
+def _ico(png: bytes, w: int, h: int) -> bytes:
+    return imaging.ICO_MAGIC + struct.pack("<H", 1) + struct.pack("<BBBBHHII", w, h, 0, 0, 1, 32, len(png), 22) + png
+
+
+def test_png_round_trip_with_every_filter():
+    rng = np.random.default_rng(3)
+    img = rng.integers(0, 256, size=(9, 7, 4), dtype=np.uint8)
+    assert np.array_equal(imaging.decode_png(_png(img)), img)
+    assert np.array_equal(imaging.decode(_ico(_png(img), 7, 9), ".ico"), img)
+
+
+def test_truncated_and_foreign_bodies_are_rejected():
+    body = _png(np.zeros((4, 4, 4), dtype=np.uint8))
+    with pytest.raises(imaging.DecodeError):
+        imaging.decode(body[:40], ".png")
+    for data, reason in ((b"", "empty"), (b"<?xml version='1.0'?><svg/>", "unsupported_svg"),
+                         (b"\xff\xd8\xff\xe0junk", "unsupported_jpeg"), (b"<html>oops</html>", "unknown_format")):
+        with pytest.raises(imaging.DecodeError, match=reason):
+            imaging.decode(data, ".png")
+
+
+def test_closed_form_images():
+    flat = np.zeros((40, 60, 4), dtype=np.uint8)
+    flat[...] = (10, 200, 30, 255)
+    rgb, gray = imaging.normalize(flat)
+    assert rgb.shape == (128, 128, 3) and np.all(rgb == (10, 200, 30))
+    assert np.all(gray == (19595 * 10 + 38470 * 200 + 7471 * 30 + 32768) >> 16)
+    clear = np.zeros((5, 5, 4), dtype=np.uint8)
+    assert np.all(imaging.normalize(clear)[0] == 255)
+    h = imaging.color_histogram(rgb)
+    assert h.shape == (96,) and abs(h[:32].sum() - 1 / 3) < 1e-6 and h[10 // 8] > 0.33
+    d = imaging.dct_features(gray)
+    assert d.shape == (384,) and np.allclose(d[1:], 0, atol=1e-9)
+    hog = imaging.hog_features(gray)
+    assert hog.shape == (1764,) and np.allclose(hog, 0)
+    step = np.zeros((128, 128), dtype=np.uint8)
+    step[:, 64:] = 255
+    hog = imaging.hog_features(step)
+    assert hog.max() > 0 and np.isclose(hog.reshape(-1, 9)[:, 0].max(), hog.max())
+    assert imaging.perceptual_hash(gray) < 0  # the DC term exceeds the median, and it is the first bit
+
+
+def test_image_jobs(spark):
+    rng = np.random.default_rng(4)
+    img = rng.integers(0, 256, size=(20, 30, 4), dtype=np.uint8)
+    rows = [("a_example.png", ".png", _png(img)), ("b_example.ico", ".ico", _ico(_png(img), 30, 20)),
+            ("c_example.svg", ".svg", b"<svg></svg>"), ("d_example.png", ".png", b"")]
+    assets = spark.createDataFrame(rows, "filename string, ext string, content binary")
+    decoded = {r.filename: r for r in decode_images(assets).collect()}
+    assert decoded["a_example.png"].width == 30 and decoded["a_example.png"].height == 20
+    assert bytes(decoded["a_example.png"].rgba) == img.tobytes() == bytes(decoded["b_example.ico"].rgba)
+    assert decoded["c_example.svg"].error == "unsupported_svg" and decoded["d_example.png"].error == "empty"
+    feats = {r.filename: r for r in handcrafted_features(normalize_images(decode_images(assets))).collect()}
+    assert set(feats) == {"a_example.png", "b_example.ico"}
+    assert len(feats["a_example.png"].features) == 2244
+    assert feats["a_example.png"].phash == feats["b_example.ico"].phash
