@@ -133,3 +133,60 @@ def handcrafted_features(normalized: DataFrame) -> DataFrame:
     """(filename, features, phash): DCT ++ HOG ++ colour histogram (2,244 values) with the hash beside them."""
     f = image_features(normalized)
     return f.select("filename", F.concat("dct", "hog", "histogram").alias("features"), "phash")
+
+
+_SESSIONS: dict[str, object] = {}
+
+
+def _session(model_file: str):
+    """One inference session per Python worker and model file."""
+    if model_file not in _SESSIONS:
+        import onnxruntime
+
+        _SESSIONS[model_file] = onnxruntime.InferenceSession(model_file, providers=["CPUExecutionProvider"])
+    return _SESSIONS[model_file]
+
+
+def _embed_batches(model_name: str, resize_to: int, crop: int, batch_size: int):
+    def run(batches):
+        from pyspark import SparkFiles
+
+        sess = _session(SparkFiles.get(model_name))
+        input_name = sess.get_inputs()[0].name
+        for batch in batches:
+            names = batch.column("filename").to_pylist()
+            grays = batch.column("gray").to_pylist()
+            rgbs = batch.column("rgb").to_pylist()
+            vectors, hashes = [], []
+            for start in range(0, len(names), batch_size):
+                chunk = rgbs[start:start + batch_size]
+                x = np.stack([imaging.network_input(np.frombuffer(r, dtype=np.uint8).reshape(imaging.SIZE, imaging.SIZE, 3),
+                                                    resize_to, crop) for r in chunk])
+                out = sess.run(None, {input_name: x})[0].reshape(len(chunk), -1)
+                vectors.extend(out.astype(np.float32).tolist())
+            for g in grays:
+                hashes.append(imaging.perceptual_hash(np.frombuffer(g, dtype=np.uint8).reshape(imaging.SIZE, imaging.SIZE)))
+            yield pa.RecordBatch.from_pydict({"filename": names, "vector": vectors, "phash": hashes}, schema=pa.schema(
+                [("filename", pa.string()), ("vector", pa.list_(pa.float32())), ("phash", pa.int64())]))
+    return run
+
+
+def deep_features(normalized: DataFrame, model_path: str, resize_to: int = 256, crop: int = 224,
+                  batch_size: int = 32) -> DataFrame:
+    """(filename, vector, phash): the embedding an ONNX image model gives each logo, with its hash.
+
+    The model takes a float32 (N, 3, crop, crop) ImageNet-normalized batch, for
+    example a residual network without its classifier.  It is shipped to the
+    executors with ``addFile`` and loaded once per Python worker.  Use
+    ``resize_to=crop=224`` for models trained on straight resizes.
+    """
+    import os
+
+    spark = normalized.sparkSession
+    ship_package(spark)
+    spark.sparkContext.addFile(model_path)
+    schema = T.StructType([T.StructField("filename", T.StringType()),
+                           T.StructField("vector", T.ArrayType(T.FloatType())),
+                           T.StructField("phash", T.LongType())])
+    run = _embed_batches(os.path.basename(model_path), resize_to, crop, batch_size)
+    return normalized.select("filename", "rgb", "gray").mapInArrow(run, schema)

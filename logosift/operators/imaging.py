@@ -213,6 +213,10 @@ def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
                     np.where(x < 2, (((x - 5) * x + 8) * x - 4) * a, 0.0))
 
 
+def _triangle(x: np.ndarray) -> np.ndarray:
+    return np.maximum(1.0 - np.abs(x), 0.0)
+
+
 def _lanczos(x: np.ndarray, a: float = 3.0) -> np.ndarray:
     x = np.abs(x)
     return np.where(x < a, np.sinc(x) * np.sinc(x / a), 0.0)
@@ -333,3 +337,21 @@ def perceptual_hash(gray: np.ndarray) -> int:
     for bit in bits:
         value = (value << 1) | int(bit)
     return value - (1 << 64) if value >= 1 << 63 else value
+
+
+# ---- network input ---------------------------------------------------------------------------
+
+IMAGENET_MEAN = (0.485, 0.456, 0.406)  # per-channel mean of the ImageNet training images
+IMAGENET_STD = (0.229, 0.224, 0.225)  # per-channel deviation of the ImageNet training images
+
+
+def network_input(rgb: np.ndarray, resize_to: int = 256, crop: int = 224) -> np.ndarray:
+    """(3, crop, crop) float32 tensor: bilinear resize of the short side, centre crop, ImageNet scaling.
+
+    ``resize_to == crop`` resizes straight to the crop size.
+    """
+    big = resize(rgb, resize_to, resize_to, kernel=_triangle, support=1.0)
+    top = (resize_to - crop) // 2
+    x = big[top:top + crop, top:top + crop].astype(np.float32) / 255.0
+    x = (x - np.array(IMAGENET_MEAN, dtype=np.float32)) / np.array(IMAGENET_STD, dtype=np.float32)
+    return np.ascontiguousarray(x.transpose(2, 0, 1))

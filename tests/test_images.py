@@ -120,3 +120,54 @@ def test_asset_folder_round_trip(spark):
     assert set(rows) == {"shop_example.png", "cafe_test.ico"}
     assert rows["shop_example.png"].domain == "shop.example" and rows["cafe_test.ico"].ext == ".ico"
     assert bytes(rows["shop_example.png"].content) == body
+
+
+def _pb_varint(n):
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        out.append(b | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
+def _pb(field, value):
+    if isinstance(value, int):
+        return _pb_varint(field << 3) + _pb_varint(value)
+    data = value.encode() if isinstance(value, str) else value
+    return _pb_varint((field << 3) | 2) + _pb_varint(len(data)) + data
+
+
+def _stand_in_model(path):
+    """A stand-in image model made up for the test: global average pooling of the 3 channels.
+
+    Written as raw ONNX protobuf (model -> graph -> nodes), since no model ships with the data.
+    """
+    def tensor_info(name, dims):
+        shape = b"".join(_pb(1, _pb(2, d) if isinstance(d, str) else _pb(1, d)) for d in dims)
+        return _pb(1, name) + _pb(2, _pb(1, _pb(1, 1) + _pb(2, shape)))
+
+    pool = _pb(1, "x") + _pb(2, "p") + _pb(3, "pool") + _pb(4, "GlobalAveragePool")
+    flat = _pb(1, "p") + _pb(2, "y") + _pb(3, "flat") + _pb(4, "Flatten")
+    graph = (_pb(1, pool) + _pb(1, flat) + _pb(2, "stand_in") + _pb(11, tensor_info("x", ["n", 3, 224, 224]))
+             + _pb(12, tensor_info("y", ["n", 3])))
+    model = _pb(1, 7) + _pb(8, _pb(2, 13)) + _pb(7, graph)
+    with open(path, "wb") as fh:
+        fh.write(model)
+
+
+def test_deep_features_with_stand_in_model(spark):
+    import os
+    import tempfile
+
+    from logosift.operators.images import deep_features
+
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "stand_in.onnx")
+    _stand_in_model(path)
+    flat = np.zeros((10, 10, 4), dtype=np.uint8)
+    flat[...] = (255, 0, 0, 255)
+    assets = spark.createDataFrame([("red_example.png", ".png", _png(flat))], "filename string, ext string, content binary")
+    row = deep_features(normalize_images(decode_images(assets)), path).first()
+    want = (np.array([1.0, 0.0, 0.0]) - np.array(imaging.IMAGENET_MEAN)) / np.array(imaging.IMAGENET_STD)
+    np.testing.assert_allclose(row.vector, want, rtol=1e-3)  # float32 arithmetic
