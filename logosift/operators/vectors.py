@@ -1,15 +1,15 @@
 """Embedding table operators: refresh, feature assembly, standardization and PCA.
 
-Column moments come from MLlib's ``Summarizer`` and the covariance from
-``PCA`` (a tree aggregation); the driver only holds d means, d deviations and
-the d x d component matrix.  Projection runs in Arrow batches with NumPy.
+Column moments come from MLlib's ``Summarizer`` and the covariance from a
+distributed ``RowMatrix`` (a tree aggregation); the driver only holds d means,
+d deviations and the d x d covariance, which it decomposes with NumPy.
+Projection runs in Arrow batches with NumPy.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -94,26 +94,44 @@ def _choose_k(ratios: np.ndarray, variance: float) -> int:
     return int(min(np.searchsorted(cum, variance, side="right") + 1, len(ratios)))
 
 
+def covariance(df: DataFrame, col: str = "z") -> tuple[int, np.ndarray]:
+    """(n, d x d sample covariance) of an array column.
+
+    The Gramian is summed across the cluster with a tree aggregation; only
+    the d x d result reaches the driver.
+    """
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
+
+    vec = df.select(array_to_vector(F.col(col)).alias("_v"))
+    n = vec.count()
+    if n < 2:
+        return n, np.zeros((0, 0))
+    rows = MLUtils.convertVectorColumnsFromML(vec, "_v")
+    return n, RowMatrix(rows).computeCovariance().toArray()
+
+
 def pca_components(df: DataFrame, col: str = "z", variance: float = 0.90) -> np.ndarray:
     """d x k matrix of the fewest principal components whose cumulative ratio exceeds ``variance``.
 
-    ``df[col]`` must be centred.  Returns a d x 0 matrix with fewer than two
-    rows or no variance.
+    ``df[col]`` must be centred.  The covariance is computed by Spark and
+    decomposed on the driver with a symmetric eigensolver.  Returns a d x 0
+    matrix with fewer than two rows or no variance.
     """
-    vec = df.select(array_to_vector(F.col(col)).alias("_v"))
-    first = vec.first()
+    first = df.select(F.size(col).alias("d")).first()
     if first is None:
         return np.zeros((0, 0))
-    d = len(first["_v"])
-    n = vec.count()
+    d = int(first["d"])
+    n, cov = covariance(df, col)
     if n < 2 or d == 0:
         return np.zeros((d, 0))
-    model = PCA(k=d, inputCol="_v", outputCol="_p").fit(vec)
-    ratios = model.explainedVariance.toArray()
-    if not np.isfinite(ratios).all() or ratios.sum() <= 0:
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1]
+    values = np.maximum(values[order], 0.0)
+    if not np.isfinite(values).all() or values.sum() <= 0:
         return np.zeros((d, 0))
-    k = _choose_k(ratios, variance)
-    return model.pc.toArray()[:, :k]
+    k = _choose_k(values / values.sum(), variance)
+    return vectors[:, order[:k]]
 
 
 def project(df: DataFrame, components: np.ndarray, col: str = "z", out: str = "coords", keep: list[str] | None = None) -> DataFrame:

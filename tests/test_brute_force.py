@@ -257,3 +257,22 @@ def test_cluster_numbering_is_consistent(spark, data_root):
     for small, large in ((4.0, 5.0), (5.0, 6.0), (6.0, 8.0)):
         for f, g in ((f, g) for f in cuts[small] for g in cuts[small] if cuts[small][f] == cuts[small][g]):
             assert cuts[large][f] == cuts[large][g]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_pca_by_variance_matches_numpy(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    z = {r.filename: np.array(r.z) for r in jobs.standardize(spark, root).collect()}
+    names = sorted(z)
+    x = np.stack([z[f] for f in names])
+    values, vectors = np.linalg.eigh(np.cov(x, rowvar=False))
+    order = np.argsort(values)[::-1]
+    ratios = np.cumsum(values[order]) / values.sum()
+    k = int(np.searchsorted(ratios, 0.90, side="right") + 1)
+    proj = x @ vectors[:, order[:k]]
+    got = {r.filename: (r.k, np.array(r.coords)) for r in jobs.pca_by_variance(spark, root).collect()}
+    assert all(g[0] == k for g in got.values())
+    coords = np.stack([got[f][1] for f in names])
+    want_d = np.linalg.norm(proj[:, None, :] - proj[None, :, :], axis=2)
+    got_d = np.linalg.norm(coords[:, None, :] - coords[None, :, :], axis=2)
+    np.testing.assert_allclose(got_d, want_d, rtol=1e-6, atol=1e-9)
