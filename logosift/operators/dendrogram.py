@@ -21,22 +21,25 @@ from pyspark.sql import types as T
 
 from logosift.operators import hac
 from logosift.operators.agglomerative import DEFAULT_LOCAL_CAP, _components, _rac_rounds
-from logosift.operators.graph import connected_components
 from logosift.operators.ordering import with_global_rank
 from logosift.operators.radius import radius_pairs
 from logosift.session import materialize, ship_package
 
-_LEVEL_MERGES = T.StructType([
+_LEVEL_ROWS = T.StructType([
+    T.StructField("kind", T.IntegerType()),  # 0: a merge, 1: a node's cluster after the level
     T.StructField("left", T.StringType()),
     T.StructField("right", T.StringType()),
     T.StructField("height", T.DoubleType()),
     T.StructField("size", T.LongType()),
     T.StructField("made", T.StringType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("node", T.StringType()),
+    T.StructField("label", T.StringType()),
 ])
 
 
 def _local_ward(t: float):
+    """Ward merges below ``t`` inside one component, and each member's cluster label after them."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
         ids = pdf["id"].tolist()
@@ -48,8 +51,13 @@ def _local_ward(t: float):
             la, lb = smallest[a], smallest[b]
             smallest.append(min(la, lb))
             if h < t:
-                rows.append((min(la, lb), max(la, lb), h, int(n), min(la, lb), seq))
-        return pd.DataFrame(rows, columns=["left", "right", "height", "size", "made", "seq"])
+                rows.append((0, min(la, lb), max(la, lb), h, int(n), min(la, lb), seq, None, None))
+        roots = hac.labels_below(merges, len(ids), t)
+        first = {}
+        for leaf, r in enumerate(roots):
+            first.setdefault(int(r), ids[leaf])
+        rows.extend((1, None, None, None, None, None, None, ids[leaf], first[int(r)]) for leaf, r in enumerate(roots))
+        return pd.DataFrame(rows, columns=_LEVEL_ROWS.fieldNames())
     return run
 
 
@@ -67,38 +75,42 @@ def ward_tree(points: DataFrame, id_col: str = "filename", vec_col: str = "coord
         t0 = 4.0
     # Current clusters: (id = label, v = centroid, w = size).
     nodes = materialize(pts.select("id", "v", F.lit(1.0).alias("w")))
-    assign = pts.select("id", F.col("id").alias("label"))
     all_merges = None
     t = t0
     for level in range(max_levels):
-        if nodes.count() <= 1:
+        m = nodes.count()
+        if m <= 1:
             break
-        pairs = materialize(radius_pairs(nodes.select("id", "v"), t, id_col="id", vec_col="v"))
-        comp = _components(nodes.select("id"), pairs)
-        labelled = nodes.join(comp, "id")
+        if m <= local_cap:
+            # The remaining clusters fit one task: finish the tree there.
+            t = float("inf")
+            labelled = nodes.withColumn("component", F.lit("all")).withColumn("csize", F.lit(m))
+            pairs = None
+        else:
+            pairs = materialize(radius_pairs(nodes.select("id", "v"), t, id_col="id", vec_col="v"))
+            labelled = nodes.join(_components(nodes.select("id"), pairs), "id")
         small = labelled.where((F.col("csize") > 1) & (F.col("csize") <= local_cap))
-        level_merges = small.select("component", "id", "v", "w").groupBy("component").applyInPandas(
-            _local_ward(t), _LEVEL_MERGES)
+        out = materialize(small.select("component", "id", "v", "w").groupBy("component").applyInPandas(
+            _local_ward(t), _LEVEL_ROWS))
+        level_merges = out.where(F.col("kind") == 0).select("left", "right", "height", "size", "made", "seq")
+        relabel = out.where(F.col("kind") == 1).select(F.col("node").alias("id"), F.col("label").alias("new"))
         large = labelled.where(F.col("csize") > local_cap).select("id", "v", "w")
         if large.limit(1).count():
             large_pairs = pairs.join(large.select(F.col("id").alias("id_a")), "id_a")
-            _, rac = _rac_rounds(large, large_pairs, hac.WARD, t)
+            assign, rac = _rac_rounds(large, large_pairs, hac.WARD, t)
             level_merges = level_merges.unionByName(rac.withColumn("seq", F.lit(0).cast("long")))
-        level_merges = materialize(level_merges.withColumn("level", F.lit(level)))
+            relabel = relabel.unionByName(assign.select("id", F.col("label").alias("new")))
+        level_merges = level_merges.withColumn("level", F.lit(level))
         all_merges = level_merges if all_merges is None else all_merges.unionByName(level_merges)
-        # Re-label points and rebuild centroids of the merged clusters.
-        edges = level_merges.select(F.col("left").alias("src"), F.col("right").alias("dst"))
-        cc = connected_components(nodes.select(F.col("id").alias("node")), edges)
-        relabel = cc.select(F.col("node").alias("label"), F.col("component").alias("new"))
-        assign = materialize(assign.join(relabel, "label").select("id", F.col("new").alias("label")))
-        grouped = (nodes.join(relabel.withColumnRenamed("label", "id"), "id")
+        # Rebuild centroids of the merged clusters; nodes outside any merge keep their own label.
+        grouped = (nodes.join(relabel, "id", "left").withColumn("new", F.coalesce("new", "id"))
                    .withColumn("_x", array_to_vector("v"))
                    .groupBy("new").agg(F.sum("w").alias("w"), Summarizer.mean(F.col("_x"), F.col("w")).alias("_c")))
         nodes = materialize(grouped.select(F.col("new").alias("id"), vector_to_array("_c").alias("v"), "w"))
         t *= 2.0
     else:
         raise RuntimeError("merge tree did not finish")
-    return number_merges(all_merges, leaves, n)
+    return number_merges(materialize(all_merges), leaves, n)
 
 
 def number_merges(merges: DataFrame, leaves: DataFrame, n: int) -> DataFrame:

@@ -58,10 +58,11 @@ def test_cluster_below_matches_brute_force(spark, method, t, local_cap):
     assert got == want
 
 
-def test_ward_tree_heights_match_brute_force(spark):
+@pytest.mark.parametrize("local_cap", [3000, 3])
+def test_ward_tree_heights_match_brute_force(spark, local_cap):
     x, ids = _points(12, n=16)
     df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, coords array<double>")
-    rows = sorted(ward_tree(df).collect(), key=lambda r: r.step)
+    rows = sorted(ward_tree(df, local_cap=local_cap).collect(), key=lambda r: r.step)
     _, heights = _brute(x, ids, hac.WARD)
     assert len(rows) == len(ids) - 1
     np.testing.assert_allclose([r.height for r in rows], sorted(heights), rtol=1e-9)
