@@ -33,6 +33,21 @@ FEATURE_KINDS = ("dct", "hog", "histogram", "phash")
 FEATURE_WIDTHS = {"dct": 384, "hog": 1764, "histogram": 96}
 
 
+def spread_images(assets: DataFrame, rows_per_task: int = 2000, min_tasks_per_core: int = 3) -> DataFrame:
+    """Hash-partition image rows so that decoding and feature work, which is Python-bound, runs on every core.
+
+    Adaptive execution sizes partitions by bytes, which for compressed logos
+    puts thousands of images in one task.  Here the partition count follows the
+    row count (one count of ``assets``, which should be a stored table).
+    """
+    import math
+
+    n = assets.count()
+    tasks = max(assets.sparkSession.sparkContext.defaultParallelism * min_tasks_per_core,
+                math.ceil(n / rows_per_task))
+    return assets.repartition(tasks, F.xxhash64("filename"))
+
+
 def _decode_batches(batches):
     for batch in batches:
         names = batch.column("filename").to_pylist()

@@ -13,6 +13,7 @@ claimed to be bit-identical with any of them.
 
 from __future__ import annotations
 
+import functools
 import math
 import struct
 import zlib
@@ -222,8 +223,9 @@ def _lanczos(x: np.ndarray, a: float = 3.0) -> np.ndarray:
     return np.where(x < a, np.sinc(x) * np.sinc(x / a), 0.0)
 
 
+@functools.lru_cache(maxsize=512)
 def resize_weights(src: int, dst: int, kernel=_bicubic, support: float = 2.0) -> np.ndarray:
-    """(dst, src) matrix of normalized antialiased interpolation weights."""
+    """(dst, src) matrix of normalized antialiased interpolation weights (cached per worker; read-only)."""
     scale = src / dst
     filterscale = max(scale, 1.0)
     radius = support * filterscale
@@ -236,6 +238,7 @@ def resize_weights(src: int, dst: int, kernel=_bicubic, support: float = 2.0) ->
         k = kernel((xs + 0.5 - centre) / filterscale)
         total = k.sum()
         w[i, lo:hi] = k / total if total else 0.0
+    w.setflags(write=False)
     return w
 
 

@@ -28,6 +28,7 @@ from logosift.operators.radius import approx_radius_pairs as _approx_pairs
 from logosift.operators.radius import radius_pairs as _radius_pairs
 from logosift.plans import discover as dsc
 from logosift.plans import grouping as grp
+from logosift.plans import reports as rep
 from logosift.session import materialize
 from logosift.sources import tables as tb
 
@@ -124,6 +125,11 @@ def no_logo_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return dsc.no_logo_snapshots(_scrape_results(spark, root), tb.site_pages(spark, root))
 
 
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return rep.crawl_coverage(tb.domain_list(spark, root), tb.probe_log(spark, root), tb.site_pages(spark, root),
+                              tb.scrape_export(spark, root), tb.logo_fetches(spark, root))
+
+
 # ---- scrape export and downloads ---------------------------------------------
 
 def downloadable_scrapes(spark: SparkSession, root: str) -> DataFrame:
@@ -304,16 +310,20 @@ def write_cluster_folders(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- stored logo files: decoding and image features -----------------------------------
 
+def _stored_assets(spark: SparkSession, root: str) -> DataFrame:
+    return img.spread_images(materialize(download_logos(spark, root)))
+
+
 def decode_images(spark: SparkSession, root: str) -> DataFrame:
-    return img.decode_images(download_logos(spark, root))
+    return img.decode_images(_stored_assets(spark, root))
 
 
 def normalize_images(spark: SparkSession, root: str) -> DataFrame:
-    return img.normalize_images(materialize(decode_images(spark, root)))
+    return img.normalize_images(decode_images(spark, root))
 
 
 def _features(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> DataFrame:
-    return img.image_features(materialize(normalize_images(spark, root)), kinds)
+    return img.image_features(normalize_images(spark, root), kinds)
 
 
 def dct_features(spark: SparkSession, root: str) -> DataFrame:
@@ -333,11 +343,11 @@ def perceptual_hashes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def handcrafted_features(spark: SparkSession, root: str) -> DataFrame:
-    return img.handcrafted_features(materialize(normalize_images(spark, root)))
+    return img.handcrafted_features(normalize_images(spark, root))
 
 
 def group_logo_files(spark: SparkSession, root: str) -> DataFrame:
-    return grp.group_logo_files(materialize(download_logos(spark, root)))
+    return grp.group_logo_files(download_logos(spark, root))
 
 
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -276,3 +276,22 @@ def test_pca_by_variance_matches_numpy(spark, data_root, folder):
     want_d = np.linalg.norm(proj[:, None, :] - proj[None, :, :], axis=2)
     got_d = np.linalg.norm(coords[:, None, :] - coords[None, :, :], axis=2)
     np.testing.assert_allclose(got_d, want_d, rtol=1e-6, atol=1e-9)
+
+
+def test_crawl_coverage_agrees_with_stage_jobs(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    first = {}
+    for d in _rows(root, "domain_list"):
+        if d["domain"] is not None and (d["domain"] not in first or d["record_id"] < first[d["domain"]][0]):
+            first[d["domain"]] = (d["record_id"], d["added_at"].date())
+    probed = {p["domain"] for p in _rows(root, "probe_log")}
+    resolved = {r.domain for r in jobs.resolve_base_urls(spark, root).collect() if r.base_url is not None}
+    found = {r.domain for r in jobs.discover_logos(spark, root).collect() if r.status == "success"}
+    stored = {r.domain for r in jobs.download_logos(spark, root).collect()}
+    want = {}
+    for dom, (_, day) in first.items():
+        c = want.setdefault(day, [0, 0, 0, 0, 0])
+        for i, flag in enumerate((True, dom in probed, dom in resolved, dom in found, dom in stored)):
+            c[i] += int(flag)
+    got = {r.day: [r.listed, r.probed, r.resolved, r.logo_found, r.stored] for r in jobs.crawl_coverage(spark, root).collect()}
+    assert got == want
