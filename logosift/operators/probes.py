@@ -64,13 +64,13 @@ def classify_probes(probe_log: DataFrame) -> DataFrame:
 def chosen_probes(probe_log: DataFrame) -> DataFrame:
     """Per domain and variant the earliest probe (tie: smaller id), with its verdict.
 
-    The log is shuffled once by domain; every later step of base URL
-    resolution reuses that partitioning.  Exact copies pick the same row.
+    ``min_by`` aggregates partially before the shuffle, so a domain with very
+    many probe rows costs one row per task and variant.  Exact copies pick the
+    same row.
     """
-    by_domain = probe_log.repartition("domain")
     order = F.struct("fetched_at", "probe_id")
     cols = [c for c in probe_log.columns if c not in ("domain", "variant_rank")]
-    first = by_domain.groupBy("domain", "variant_rank").agg(
+    first = probe_log.groupBy("domain", "variant_rank").agg(
         F.min_by(F.struct(*cols), order).alias("p"))
     return with_verdict(first.select("domain", "variant_rank", "p.*"))
 
