@@ -10,6 +10,7 @@ import pytest
 
 from logosift.plans import jobs
 from logosift.plans.oracles import ORACLES
+from logosift.streaming import jobs as streaming
 
 
 def _norm(v):
@@ -47,7 +48,7 @@ def _duck(folder):
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_equals_statement(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
-    df = getattr(jobs, name)(spark, root)
+    df = getattr(streaming if name.startswith("stream_") else jobs, name)(spark, root)
     got = _sorted([tuple(_norm(x) for x in r) for r in df.collect()])
     rel = _duck(root).execute(ORACLES[name])
     assert [d[0] for d in rel.description] == df.columns
