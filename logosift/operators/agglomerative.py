@@ -92,13 +92,90 @@ def _components(points: DataFrame, pairs: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("id"), "component", "csize")
 
 
+def _reciprocal(link: DataFrame) -> DataFrame:
+    """Cluster pairs (c1, c2, d, n1, n2) that are each other's nearest candidate: (left, right, height, size, made)."""
+    both = link.select(F.col("c1").alias("c"), F.col("c2").alias("o"), "d").unionByName(
+        link.select(F.col("c2").alias("c"), F.col("c1").alias("o"), "d"))
+    best = both.groupBy("c").agg(F.min(F.struct("d", "o")).alias("b")).select("c", F.col("b.o").alias("o"))
+    return (link.join(best.select(F.col("c").alias("c1"), F.col("o").alias("b1")), "c1")
+            .join(best.select(F.col("c").alias("c2"), F.col("o").alias("b2")), "c2")
+            .where((F.col("b1") == F.col("c2")) & (F.col("b2") == F.col("c1")))
+            .select(F.col("c1").alias("left"), F.col("c2").alias("right"), F.col("d").alias("height"),
+                    (F.col("n1") + F.col("n2")).cast("long").alias("size"), F.col("c1").alias("made")))
+
+
+def _average_rounds(members: DataFrame, pairs: DataFrame, t: float, max_rounds: int = 100000):
+    """Average-linkage merging with joins, keeping each candidate pair's sum of cross distances.
+
+    A cluster pair is a candidate while some point pair between them is
+    closer than ``t``; no other pair can have an average below ``t``.  For
+    each candidate the exact sum of all cross distances is kept.  After a
+    merge the sums of the parts are added, and only a part pair that was not a
+    candidate before has its distances computed from the points, so each
+    point pair is measured at most once.
+    """
+    spark = members.sparkSession
+    vecs = members.select("id", "v")
+    assign = materialize(members.select("id", F.col("id").alias("label")))
+    sizes = materialize(members.select(F.col("id").alias("label"), F.lit(1).cast("long").alias("n")))
+    link = materialize(pairs.select(F.least("id_a", "id_b").alias("c1"), F.greatest("id_a", "id_b").alias("c2"),
+                                    F.col("distance").alias("s")))
+    merges = spark.createDataFrame([], MERGE_SCHEMA)
+    for _ in range(max_rounds):
+        n1 = sizes.select(F.col("label").alias("c1"), F.col("n").alias("n1"))
+        n2 = sizes.select(F.col("label").alias("c2"), F.col("n").alias("n2"))
+        cand = (link.join(n1, "c1").join(n2, "c2")
+                .select("c1", "c2", "n1", "n2", (F.col("s") / (F.col("n1") * F.col("n2"))).alias("d"))
+                .where(F.col("d") < t))
+        recip = materialize(_reciprocal(cand))
+        if recip.limit(1).count() == 0:
+            return assign, merges
+        merges = materialize(merges.unionByName(recip))
+        remap = recip.select(F.col("right").alias("label"), F.col("left").alias("new"))
+        parts = materialize(sizes.select("label").join(remap, "label", "left")
+                            .select(F.col("label").alias("old"), F.coalesce("new", "label").alias("new")))
+        old_assign = assign
+        assign = materialize(assign.join(remap, "label", "left").select("id", F.coalesce("new", "label").alias("label")))
+        sizes = materialize(sizes.join(parts.withColumnRenamed("old", "label"), "label")
+                            .groupBy("new").agg(F.sum("n").alias("n")).withColumnRenamed("new", "label"))
+        p1 = parts.select(F.col("old").alias("c1"), F.col("new").alias("m1"))
+        p2 = parts.select(F.col("old").alias("c2"), F.col("new").alias("m2"))
+        moved = (link.join(p1, "c1").join(p2, "c2").where(F.col("m1") != F.col("m2"))
+                 .select(F.least("m1", "m2").alias("k1"), F.greatest("m1", "m2").alias("k2"), "c1", "c2", "s"))
+        present = moved.groupBy("k1", "k2").agg(F.sum("s").alias("s"))
+        # Every part pair of a new candidate pair; at most two parts per cluster and round.
+        olds = parts.groupBy("new").agg(F.collect_list("old").alias("olds"))
+        expected = (present.select("k1", "k2")
+                    .join(olds.select(F.col("new").alias("k1"), F.col("olds").alias("o1")), "k1")
+                    .join(olds.select(F.col("new").alias("k2"), F.col("olds").alias("o2")), "k2")
+                    .select("k1", "k2", F.explode("o1").alias("x"), "o2")
+                    .select("k1", "k2", "x", F.explode("o2").alias("y"))
+                    .select("k1", "k2", F.least("x", "y").alias("c1"), F.greatest("x", "y").alias("c2")))
+        missing = expected.join(moved.select("c1", "c2"), ["c1", "c2"], "left_anti")
+        a = old_assign.select(F.col("label").alias("c1"), F.col("id").alias("p1")).join(
+            vecs.select(F.col("id").alias("p1"), F.col("v").alias("v1")), "p1")
+        b = old_assign.select(F.col("label").alias("c2"), F.col("id").alias("p2")).join(
+            vecs.select(F.col("id").alias("p2"), F.col("v").alias("v2")), "p2")
+        filled = (missing.join(a, "c1").join(b, "c2")
+                  .groupBy("k1", "k2").agg(F.sum(euclidean(F.col("v1"), F.col("v2"))).alias("extra")))
+        link = materialize(present.join(filled, ["k1", "k2"], "left")
+                           .select(F.col("k1").alias("c1"), F.col("k2").alias("c2"),
+                                   (F.col("s") + F.coalesce("extra", F.lit(0.0))).alias("s")))
+    raise RuntimeError("clustering rounds did not settle")
+
+
 def _rac_rounds(members: DataFrame, pairs: DataFrame, method: str, t: float, max_rounds: int = 100000):
     """Reciprocal-nearest-neighbour merging with joins, for large components.
 
-    ``members``: (id, v); ``pairs``: (id_a, id_b) point pairs closer than t.
-    Returns (assignment (id, label), merges (left, right, height, size, made)).
-    Every round is checkpointed; merges stay in a table, never on the driver.
+    ``members``: (id, v[, w]); ``pairs``: (id_a, id_b, distance) point pairs
+    closer than t.  Returns (assignment (id, label), merges (left, right,
+    height, size, made)).  Every round is written out; merges stay in a
+    table, never on the driver.  Ward distances need only cluster sizes and
+    centroids, recomputed each round; average linkage keeps sums of cross
+    distances (:func:`_average_rounds`).
     """
+    if method != hac.WARD:
+        return _average_rounds(members, pairs, t, max_rounds)
     spark = members.sparkSession
     if "w" not in members.columns:
         members = members.withColumn("w", F.lit(1.0))
@@ -110,39 +187,16 @@ def _rac_rounds(members: DataFrame, pairs: DataFrame, method: str, t: float, max
         b = assign.select(F.col("id").alias("id_b"), F.col("label").alias("cb"))
         edges = (pairs.join(a, "id_a").join(b, "id_b").where(F.col("ca") != F.col("cb"))
                  .select(F.least("ca", "cb").alias("c1"), F.greatest("ca", "cb").alias("c2")).distinct())
-        if method == hac.WARD:
-            cent = (assign.join(vecs, "id").withColumn("_x", array_to_vector("v")).groupBy("label")
-                    .agg(F.sum("w").alias("n"), Summarizer.mean(F.col("_x"), F.col("w")).alias("_c"))
-                    .select("label", "n", vector_to_array("_c").alias("c")))
-            c1 = cent.select(F.col("label").alias("c1"), F.col("n").alias("n1"), F.col("c").alias("x1"))
-            c2 = cent.select(F.col("label").alias("c2"), F.col("n").alias("n2"), F.col("c").alias("x2"))
-            link = (edges.join(c1, "c1").join(c2, "c2")
-                    .select("c1", "c2", "n1", "n2",
-                            (F.sqrt(F.lit(2.0) * F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2")))
-                             * euclidean(F.col("x1"), F.col("x2"))).alias("d")))
-        else:
-            sizes = assign.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-            m1 = assign.select(F.col("label").alias("c1"), F.col("id").alias("p1")).join(
-                vecs.select(F.col("id").alias("p1"), F.col("v").alias("v1")), "p1")
-            m2 = assign.select(F.col("label").alias("c2"), F.col("id").alias("p2")).join(
-                vecs.select(F.col("id").alias("p2"), F.col("v").alias("v2")), "p2")
-            # Exact average linkage needs every cross distance of a candidate cluster pair.
-            total = (edges.join(m1, "c1").join(m2, "c2")
-                     .groupBy("c1", "c2").agg(F.sum(euclidean(F.col("v1"), F.col("v2"))).alias("s")))
-            n1 = sizes.select(F.col("label").alias("c1"), F.col("n").alias("n1"))
-            n2 = sizes.select(F.col("label").alias("c2"), F.col("n").alias("n2"))
-            link = total.join(n1, "c1").join(n2, "c2").select(
-                "c1", "c2", "n1", "n2", (F.col("s") / (F.col("n1") * F.col("n2"))).alias("d"))
-        link = materialize(link.where(F.col("d") < t))
-        both = link.select(F.col("c1").alias("c"), F.col("c2").alias("o"), "d").unionByName(
-            link.select(F.col("c2").alias("c"), F.col("c1").alias("o"), "d"))
-        best = both.groupBy("c").agg(F.min(F.struct("d", "o")).alias("b")).select("c", F.col("b.o").alias("o"))
-        recip = (link.join(best.select(F.col("c").alias("c1"), F.col("o").alias("b1")), "c1")
-                 .join(best.select(F.col("c").alias("c2"), F.col("o").alias("b2")), "c2")
-                 .where((F.col("b1") == F.col("c2")) & (F.col("b2") == F.col("c1")))
-                 .select(F.col("c1").alias("left"), F.col("c2").alias("right"), F.col("d").alias("height"),
-                         (F.col("n1") + F.col("n2")).cast("long").alias("size"), F.col("c1").alias("made")))
-        recip = materialize(recip)
+        cent = (assign.join(vecs, "id").withColumn("_x", array_to_vector("v")).groupBy("label")
+                .agg(F.sum("w").alias("n"), Summarizer.mean(F.col("_x"), F.col("w")).alias("_c"))
+                .select("label", "n", vector_to_array("_c").alias("c")))
+        c1 = cent.select(F.col("label").alias("c1"), F.col("n").alias("n1"), F.col("c").alias("x1"))
+        c2 = cent.select(F.col("label").alias("c2"), F.col("n").alias("n2"), F.col("c").alias("x2"))
+        link = (edges.join(c1, "c1").join(c2, "c2")
+                .select("c1", "c2", "n1", "n2",
+                        (F.sqrt(F.lit(2.0) * F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2")))
+                         * euclidean(F.col("x1"), F.col("x2"))).alias("d")))
+        recip = materialize(_reciprocal(link.where(F.col("d") < t)))
         if recip.limit(1).count() == 0:
             return assign, merges
         merges = materialize(merges.unionByName(recip))

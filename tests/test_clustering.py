@@ -90,3 +90,14 @@ def test_radius_pairs_match_brute_force(spark, block_size):
     approx = approx_radius_pairs(df, 3.0, block_size=block_size).collect()
     keys = [(r.id_a, r.id_b) for r in approx]
     assert len(keys) == len(set(keys)) and set(keys) <= set(want)
+
+
+@pytest.mark.parametrize("local_cap", [3000, 4])
+def test_several_cuts_equal_separate_clusterings(spark, local_cap):
+    x, ids = _points(21, n=22)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, coords array<double>")
+    cuts = [3.0, 5.0, 8.0]
+    rows = cluster_below(df, max(cuts), hac.AVERAGE, thresholds=cuts, local_cap=local_cap).collect()
+    for i, t in enumerate(cuts):
+        want, _ = _brute(x, ids, hac.AVERAGE, t)
+        assert {r.filename: (r[f"label_{i}"], r[f"size_{i}"]) for r in rows} == want
