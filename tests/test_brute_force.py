@@ -295,3 +295,122 @@ def test_crawl_coverage_agrees_with_stage_jobs(spark, data_root):
             c[i] += int(flag)
     got = {r.day: [r.listed, r.probed, r.resolved, r.logo_found, r.stored] for r in jobs.crawl_coverage(spark, root).collect()}
     assert got == want
+
+
+def _current_rows(root, model="resnet34-avgpool"):
+    best = {}
+    for r in _rows(root, "logo_vectors"):
+        if r["vector"] is None or len(r["vector"]) != 512 or r["phash"] is None or r["model"] != model:
+            continue
+        k = r["filename"]
+        if k not in best or (r["extracted_at"], r["vector_id"]) > (best[k]["extracted_at"], best[k]["vector_id"]):
+            best[k] = r
+    return [best[k] for k in sorted(best)]
+
+
+def _average_labels(x, names, t):
+    clusters = [[i] for i in range(len(x))]
+    dist = np.linalg.norm(x[:, None, :] - x[None, :, :], axis=2)
+    while len(clusters) > 1:
+        best = None
+        for p in range(len(clusters)):
+            for q in range(p + 1, len(clusters)):
+                d = dist[np.ix_(clusters[p], clusters[q])].mean()
+                if best is None or d < best[0]:
+                    best = (d, p, q)
+        if best[0] >= t:
+            break
+        clusters[best[1]] += clusters.pop(best[2])
+    return {names[i]: min(names[j] for j in c) for c in clusters for i in c}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_group_logo_vectors_end_to_end(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    rows = _current_rows(root)
+    kept, rep = [], {}
+    for r in rows:
+        near = [k for k in kept if bin((k["phash"] ^ r["phash"]) & ((1 << 64) - 1)).count("1") <= 6]
+        if near:
+            rep[r["filename"]] = near[0]["filename"]
+        else:
+            kept.append(r)
+            rep[r["filename"]] = r["filename"]
+    bits = lambda h: [((h >> (63 - i)) & 1) for i in range(64)]
+    x = np.array([list(map(float, r["vector"])) + bits(r["phash"]) for r in kept])
+    sd = x.std(axis=0)
+    z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
+    values, vectors = np.linalg.eigh(np.cov(z, rowvar=False))
+    order = np.argsort(values)[::-1]
+    k = int(np.searchsorted(np.cumsum(values[order]) / values.sum(), 0.90, side="right") + 1)
+    labels = _average_labels(z @ vectors[:, order[:k]], [r["filename"] for r in kept], 5.0)
+    ids = {lab: i for i, lab in enumerate(sorted(set(labels.values())))}
+    want = {r["filename"]: (r["domain"], ids[labels[rep[r["filename"]]]], rep[r["filename"]] == r["filename"])
+            for r in rows}
+    got = {r.filename: (r.domain, r.cluster_id, r.kept) for r in jobs.group_logo_vectors(spark, root).collect()}
+    assert got == want
+    out = [(r.filename, r.domain, r.cluster_id) for r in jobs.write_assignments(spark, root).collect()]
+    assert out == sorted(((f, d if d is not None else f.split(".")[0].replace("_", ".").strip(), c)
+                          for f, (d, c, _) in want.items()), key=lambda r: (r[2], r[0]))
+    funnel = {r.stage: r.n for r in jobs.stage_funnel(spark, root).collect()}
+    assert funnel == {"downloaded": jobs.download_logos(spark, root).count(), "extracted": len(rows),
+                      "duplicates_removed": sum(1 for v in want.values() if not v[2]),
+                      "clusters": len({v[1] for v in want.values()})}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crawl_reports_agree_with_discovery(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    res = jobs.discover_logos(spark, root).collect()
+    reasons = {r.domain: r.reason for r in jobs.resolve_base_urls(spark, root).collect()}
+    counters = {r.counter: r.n for r in jobs.scrape_counters(spark, root).collect()}
+    assert counters == {
+        "base_url_found": sum(r.base_url is not None for r in res),
+        "base_url_not_found": sum(r.base_url is None for r in res),
+        "spa_suspected": sum(reasons.get(r.domain) == "spa_suspected" for r in res),
+        "logo_found": sum(r.status == "success" for r in res),
+        "logo_not_found": sum(r.status == "no_logo_found" for r in res),
+        "exception": sum(r.status == "exception" for r in res)}
+    mix = {}
+    for r in res:
+        if r.status in ("success", "no_logo_found"):
+            mix[r.logo_type or "none"] = mix.get(r.logo_type or "none", 0) + 1
+    assert {r.logo_type: r.domains for r in jobs.logo_type_mix(spark, root).collect()} == mix
+    pages = {p["page_id"]: p for p in _rows(root, "site_pages")}
+    latest = {}
+    for p in pages.values():
+        k = p["domain"]
+        if k not in latest or (p["fetched_at"], p["page_id"]) > (latest[k]["fetched_at"], latest[k]["page_id"]):
+            latest[k] = p
+    snaps = {}
+    import re
+    for r in res:
+        if r.status != "no_logo_found":
+            continue
+        page = latest[r.domain]
+        name = re.search(r"://([^/?#]*)", r.base_url).group(1).replace(".", "_") + ".html"
+        if name not in snaps or (page["fetched_at"], page["page_id"]) > snaps[name][0]:
+            snaps[name] = ((page["fetched_at"], page["page_id"]), r.domain, page["html"])
+    got = {r.name: (r.domain, r.html) for r in jobs.no_logo_snapshots(spark, root).collect()}
+    assert got == {k: (v[1], v[2]) for k, v in snaps.items()}
+
+
+def test_cluster_reports_agree_with_numbering(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    numbers = {r.filename: r.cluster_id for r in jobs.number_clusters(spark, root).collect()}
+    domains = {r.filename: r.domain for r in jobs.refresh_logo_vectors(spark, root).collect()}
+    members = {}
+    for f, c in numbers.items():
+        members.setdefault(c, []).append(f)
+    got = {r.cluster_id: (r.size, list(r.members), r.domains) for r in jobs.cluster_members(spark, root).collect()}
+    assert got == {c: (len(m), sorted(m), len({domains[f] for f in m if domains[f] is not None}))
+                   for c, m in members.items()}
+    profile = {}
+    for m in members.values():
+        profile[len(m)] = profile.get(len(m), 0) + 1
+    assert {r.size: (r.clusters, r.logos) for r in jobs.cluster_size_profile(spark, root).collect()} == {
+        s: (n, s * n) for s, n in profile.items()}
+    grouped = {r.filename: r.cluster_id for r in jobs.group_logo_vectors(spark, root).collect()}
+    stored = {r.filename: r.size for r in jobs.download_logos(spark, root).collect()}
+    folders = {r.filename: (r.cluster_id, r.size) for r in jobs.write_cluster_folders(spark, root).collect()}
+    assert folders == {f: (c, stored[f]) for f, c in grouped.items() if f in stored}
