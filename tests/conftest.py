@@ -20,3 +20,14 @@ def spark():
 def data_root():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def table_root(data_root):
+    """Path of one table folder (sf0.001, sf0.01, sf0.1 or odd); tests of a folder that is absent are skipped."""
+    def resolve(name):
+        path = os.path.join(data_root, name)
+        if not os.path.isdir(path):
+            pytest.skip(f"no {name} tables under {data_root}")
+        return path
+    return resolve

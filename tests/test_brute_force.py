@@ -45,8 +45,8 @@ def _ext(url):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_attempt_log(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_attempt_log(spark, table_root, folder):
+    root = table_root(folder)
     probes = {p["probe_id"]: p for p in _rows(root, "probe_log")}
     chosen = {}
     for p in probes.values():
@@ -80,8 +80,8 @@ def test_attempt_log(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_resolve_logo_urls_follow_urljoin(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_resolve_logo_urls_follow_urljoin(spark, table_root, folder):
+    root = table_root(folder)
     pages = {p["page_id"]: p["url"] for p in _rows(root, "site_pages")}
     picks = {r.page_id: r.ref for r in jobs.pick_logo(spark, root).collect() if r.ref is not None}
     got = {r.page_id: r.logo_url for r in jobs.resolve_logo_urls(spark, root).collect()}
@@ -94,8 +94,8 @@ def test_resolve_logo_urls_follow_urljoin(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_asset_checks(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_asset_checks(spark, table_root, folder):
+    root = table_root(folder)
     fetches = {f["fetch_id"]: f for f in _rows(root, "logo_fetches")}
     valid = {r.fetch_id: (r.ext, r.valid, r.reason) for r in jobs.validate_assets(spark, root).collect()}
     sniff = {r.fetch_id: (r.format, r.mismatch) for r in jobs.sniff_formats(spark, root).collect()}
@@ -165,10 +165,10 @@ def _download(scrapes, fetches):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_download_family(spark, data_root, folder):
+def test_download_family(spark, table_root, folder):
     import datetime
 
-    root = os.path.join(data_root, folder)
+    root = table_root(folder)
     scrapes = _rows(root, "scrape_export")
     fetches = {f["fetch_id"]: f for f in _rows(root, "logo_fetches")}
     store = _download(scrapes, fetches)
@@ -206,8 +206,8 @@ def test_download_family(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_approximate_jobs_within_bounds(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_approximate_jobs_within_bounds(spark, table_root, folder):
+    root = table_root(folder)
     doms = [d["domain"] for d in _rows(root, "domain_list") if d["domain"] is not None]
     exact_raw = len(set(doms))
     exact_canon = jobs.canonical_domains(spark, root).count()
@@ -228,8 +228,8 @@ def test_approximate_jobs_within_bounds(spark, data_root, folder):
             assert lo - 1 - 0.01 * n <= q * n <= hi + 0.01 * n + 1
 
 
-def test_nearest_logos_match_brute_force(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
+def test_nearest_logos_match_brute_force(spark, table_root):
+    root = table_root("sf0.001")
     z = {r.filename: np.array(r.z) for r in jobs.standardize(spark, root).collect()}
     names = sorted(z)
     got = {}
@@ -242,8 +242,8 @@ def test_nearest_logos_match_brute_force(spark, data_root):
         np.testing.assert_allclose([d for _, _, d in mine], [d for d, _ in dists], rtol=1e-9)
 
 
-def test_cluster_numbering_is_consistent(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+def test_cluster_numbering_is_consistent(spark, table_root):
+    root = table_root("sf0.01")
     labels = {r.filename: (r.label, r.size) for r in jobs.cluster_average(spark, root).collect()}
     numbers = {r.filename: r.cluster_id for r in jobs.number_clusters(spark, root).collect()}
     order = sorted({lab for lab, _ in labels.values()})
@@ -260,8 +260,8 @@ def test_cluster_numbering_is_consistent(spark, data_root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_pca_by_variance_matches_numpy(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_pca_by_variance_matches_numpy(spark, table_root, folder):
+    root = table_root(folder)
     z = {r.filename: np.array(r.z) for r in jobs.standardize(spark, root).collect()}
     names = sorted(z)
     x = np.stack([z[f] for f in names])
@@ -278,8 +278,8 @@ def test_pca_by_variance_matches_numpy(spark, data_root, folder):
     np.testing.assert_allclose(got_d, want_d, rtol=1e-6, atol=1e-9)
 
 
-def test_crawl_coverage_agrees_with_stage_jobs(spark, data_root):
-    root = os.path.join(data_root, "odd")
+def test_crawl_coverage_agrees_with_stage_jobs(spark, table_root):
+    root = table_root("odd")
     first = {}
     for d in _rows(root, "domain_list"):
         if d["domain"] is not None and (d["domain"] not in first or d["record_id"] < first[d["domain"]][0]):
@@ -325,8 +325,8 @@ def _average_labels(x, names, t):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_group_logo_vectors_end_to_end(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_group_logo_vectors_end_to_end(spark, table_root, folder):
+    root = table_root(folder)
     rows = _current_rows(root)
     kept, rep = [], {}
     for r in rows:
@@ -359,8 +359,8 @@ def test_group_logo_vectors_end_to_end(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_crawl_reports_agree_with_discovery(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
+def test_crawl_reports_agree_with_discovery(spark, table_root, folder):
+    root = table_root(folder)
     res = jobs.discover_logos(spark, root).collect()
     reasons = {r.domain: r.reason for r in jobs.resolve_base_urls(spark, root).collect()}
     counters = {r.counter: r.n for r in jobs.scrape_counters(spark, root).collect()}
@@ -395,8 +395,8 @@ def test_crawl_reports_agree_with_discovery(spark, data_root, folder):
     assert got == {k: (v[1], v[2]) for k, v in snaps.items()}
 
 
-def test_cluster_reports_agree_with_numbering(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+def test_cluster_reports_agree_with_numbering(spark, table_root):
+    root = table_root("sf0.01")
     numbers = {r.filename: r.cluster_id for r in jobs.number_clusters(spark, root).collect()}
     domains = {r.filename: r.domain for r in jobs.refresh_logo_vectors(spark, root).collect()}
     members = {}

@@ -14,8 +14,8 @@ def _key(rows):
     return sorted(map(tuple, rows), key=lambda r: tuple(str(x) for x in r))
 
 
-def test_compact_and_quarantine(spark, data_root):
-    root = os.path.join(data_root, "odd")
+def test_compact_and_quarantine(spark, table_root):
+    root = table_root("odd")
     out = tempfile.mkdtemp(prefix="upkeep-")
     counts = mt.run_compact_probe_log(spark, root, os.path.join(out, "probes"))
     log = tb.probe_log(spark, root)
@@ -27,8 +27,8 @@ def test_compact_and_quarantine(spark, data_root):
     assert accepted == q["valid"] and accepted + quarantined == tb.scrape_export(spark, root).count()
 
 
-def test_upserts_over_two_runs_equal_one_run(spark, data_root):
-    root = os.path.join(data_root, "odd")
+def test_upserts_over_two_runs_equal_one_run(spark, table_root):
+    root = table_root("odd")
     out = tempfile.mkdtemp(prefix="upsert-")
     scrapes = tb.scrape_export(spark, root)
     late, early = scrapes.where(F.col("row_no") % 2 == 0), scrapes.where(F.col("row_no") % 2 == 1)

@@ -46,8 +46,8 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_equals_statement(spark, data_root, folder, name):
-    root = os.path.join(data_root, folder)
+def test_job_equals_statement(spark, table_root, folder, name):
+    root = table_root(folder)
     df = getattr(streaming if name.startswith("stream_") else jobs, name)(spark, root)
     got = _sorted([tuple(_norm(x) for x in r) for r in df.collect()])
     rel = _duck(root).execute(ORACLES[name])

@@ -33,9 +33,9 @@ def _same(a, b):
 
 
 @pytest.fixture(scope="module")
-def split_root(spark, data_root):
+def split_root(spark, table_root):
     root = tempfile.mkdtemp(prefix="stream-src-")
-    src = os.path.join(data_root, "odd")
+    src = table_root("odd")
     for name in ("probe_log", "logo_fetches", "logo_vectors"):
         _split_table(spark, src, root, name)
     return src, root
