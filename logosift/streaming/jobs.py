@@ -112,6 +112,7 @@ def run_base_urls(spark: SparkSession, root: str, results: str, checkpoint: str,
 
 
 def stream_base_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Base URLs resolved from the probe log read as a stream; the final table equals the batch resolution."""
     results, checkpoint = scratch_path(spark, "base-urls"), scratch_path(spark, "base-urls-ckpt")
     upserts.start_table(spark, results, BASE_URLS)
     run_base_urls(spark, root, results, checkpoint)
@@ -136,6 +137,7 @@ def hourly_verdicts(probes: DataFrame) -> DataFrame:
 
 def run_probe_counts_hourly(spark: SparkSession, root: str, results: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True):
+    """Count probe verdicts per hour as records arrive; each batch upserts the hours it changed."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         upserts.write_batch(batch, results, batch_id)
 
@@ -145,6 +147,7 @@ def run_probe_counts_hourly(spark: SparkSession, root: str, results: str, checkp
 
 
 def stream_probe_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct probes per UTC hour and verdict from the probe log read as a stream."""
     results, checkpoint = scratch_path(spark, "hourly"), scratch_path(spark, "hourly-ckpt")
     upserts.start_table(spark, results, HOURLY)
     run_probe_counts_hourly(spark, root, results, checkpoint)
@@ -213,6 +216,7 @@ def read_asset_store(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def stream_store_assets(spark: SparkSession, root: str) -> DataFrame:
+    """The asset store built as fetch records stream in; the final store equals the batch download job."""
     paths = {name: scratch_path(spark, f"assets-{name}") for name in ("firsts", "bodies", "store")}
     for name, schema in (("firsts", FIRSTS), ("bodies", BODIES), ("store", STORE)):
         upserts.start_table(spark, paths[name], schema)
@@ -312,6 +316,7 @@ def read_logo_matches(spark: SparkSession, deltas_path: str) -> DataFrame:
 
 
 def stream_logo_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Per arriving valid embedding: earlier embeddings within 6 hash bits, and the earliest of them."""
     seen, deltas = scratch_path(spark, "matches-seen"), scratch_path(spark, "matches-deltas")
     upserts.start_table(spark, seen, SEEN)
     upserts.start_table(spark, deltas, MATCH_DELTAS)
