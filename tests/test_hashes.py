@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from logosift.operators.dedup import dedup_greedy
 from logosift.operators.hamming import near_duplicate_pairs
@@ -99,3 +101,30 @@ def test_hash_components_match_union_find(spark):
         groups.setdefault(find(f), []).append(f)
     want = {f: (min(g), len(g)) for g in groups.values() for f in g}
     assert got == want
+
+
+
+@st.composite
+def _hash_rows(draw):
+    """Small families of hashes: a few bases, each copied with up to 8 flipped bits, plus repeats."""
+    bases = draw(st.lists(st.integers(-(1 << 63), (1 << 63) - 1), min_size=1, max_size=4))
+    rows = []
+    for i in range(draw(st.integers(2, 25))):
+        base = draw(st.sampled_from(bases))
+        flips = draw(st.lists(st.integers(0, 63), max_size=8))
+        rows.append((f"f{i:03d}.png", _flip(base, flips)))
+    return rows
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_hash_rows())
+def test_dedup_property(spark, rows):
+    df = spark.createDataFrame(rows, "filename string, phash long")
+    got = {r.filename: r.kept for r in dedup_greedy(df).collect()}
+    kept = []
+    for f, h in sorted(rows):
+        if not any(_near(k, h) for k in kept):
+            kept.append(h)
+            assert got[f]
+        else:
+            assert not got[f]
