@@ -72,7 +72,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "filename", v
         return points.sparkSession.createDataFrame([], f"{id_col} string, rank int, neighbor string, distance double")
     blocks = max(1, math.ceil(n / block_size))
     numbered = with_global_rank(pts, ["id"], "_r").withColumn("block", (F.col("_r") % blocks).cast("int"))
-    others = F.array(*[F.lit(i) for i in range(blocks)])
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
     as_query = numbered.select("id", "v", F.col("block").alias("qb"), F.explode(others).alias("db"),
                                F.lit(0).alias("role"))
     as_data = numbered.select("id", "v", F.explode(others).alias("qb"), F.col("block").alias("db"),
