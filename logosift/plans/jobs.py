@@ -426,6 +426,16 @@ def group_logo_files(spark: SparkSession, root: str) -> DataFrame:
     return grp.group_logo_files(download_logos(spark, root))
 
 
+def multi_site_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of the embedding grouping that hold logos of at least two different sites."""
+    return rep.multi_site_clusters(group_logo_vectors(spark, root))
+
+
+def decode_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored logos per decoding outcome, to see which formats the image jobs can use."""
+    return rep.decode_outcomes(decode_images(spark, root))
+
+
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many logos remain after each stage: downloaded, extracted, duplicates removed, clusters."""
     return grp.stage_funnel(download_logos(spark, root), group_logo_vectors(spark, root))

@@ -30,3 +30,21 @@ def crawl_coverage(domain_list: DataFrame, probe_log: DataFrame, site_pages: Dat
         F.count_if(F.col("status") == "success").alias("logo_found"),
         F.count_if(F.coalesce("stored", F.lit(False))).alias("stored"),
     )
+
+
+def multi_site_clusters(grouped: DataFrame) -> DataFrame:
+    """Clusters of the grouping result that span at least two sites: the logos different websites share.
+
+    From (filename, domain, cluster_id) rows: one row per such cluster with its
+    file count, distinct non-null domains and first filename.
+    """
+    per = grouped.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("files"), F.countDistinct("domain").alias("domains"),
+        F.min("filename").alias("first_filename"))
+    return per.where(F.col("domains") >= 2)
+
+
+def decode_outcomes(decoded: DataFrame) -> DataFrame:
+    """Stored logos per decoding outcome: 'decoded' or the reason a body could not be decoded."""
+    outcome = F.coalesce(F.col("error"), F.lit("decoded"))
+    return decoded.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("files"))

@@ -414,3 +414,24 @@ def test_cluster_reports_agree_with_numbering(spark, table_root):
     stored = {r.filename: r.size for r in jobs.download_logos(spark, root).collect()}
     folders = {r.filename: (r.cluster_id, r.size) for r in jobs.write_cluster_folders(spark, root).collect()}
     assert folders == {f: (c, stored[f]) for f, c in grouped.items() if f in stored}
+
+
+def test_added_reports(spark, table_root):
+    root = table_root("sf0.01")
+    grouped = jobs.group_logo_vectors(spark, root).collect()
+    per = {}
+    for r in grouped:
+        c = per.setdefault(r.cluster_id, [0, set(), r.filename])
+        c[0] += 1
+        if r.domain is not None:
+            c[1].add(r.domain)
+        c[2] = min(c[2], r.filename)
+    want = {k: (v[0], len(v[1]), v[2]) for k, v in per.items() if len(v[1]) >= 2}
+    got = {r.cluster_id: (r.files, r.domains, r.first_filename) for r in jobs.multi_site_clusters(spark, root).collect()}
+    assert got == want
+    decoded = jobs.decode_images(spark, root).collect()
+    counts = {}
+    for r in decoded:
+        counts[r.error or "decoded"] = counts.get(r.error or "decoded", 0) + 1
+    assert {r.outcome: r.files for r in jobs.decode_outcomes(spark, root).collect()} == counts
+    assert sum(counts.values()) == jobs.download_logos(spark, root).count()
