@@ -65,24 +65,6 @@ def _local_labels(method: str, thresholds: list[float]):
     return run
 
 
-def _local_merges(method: str, t: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
-        ids = pdf["id"].tolist()
-        x = np.array([np.asarray(v, dtype=np.float64) for v in pdf["v"]])
-        m = len(ids)
-        merges = hac.nn_chain(x, method)
-        smallest = list(ids)
-        rows = []
-        for a, b, h, n in merges:
-            la, lb = smallest[a], smallest[b]
-            smallest.append(min(la, lb))
-            if h < t:
-                rows.append((la, lb, h, n, min(la, lb)))
-        return pd.DataFrame(rows, columns=["left", "right", "height", "size", "made"])
-    return run
-
-
 def _components(points: DataFrame, pairs: DataFrame) -> DataFrame:
     """(id, component, csize) for every point."""
     nodes = points.select(F.col("id").alias("node"))
@@ -248,24 +230,3 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
         sizes = out.groupBy(f"label_{i}").agg(F.count(F.lit(1)).alias(f"size_{i}"))
         out = out.join(sizes, f"label_{i}")
     return out.withColumnRenamed("id", id_col)
-
-
-def merges_below(points: DataFrame, t: float, method: str = hac.WARD, id_col: str = "filename",
-                 vec_col: str = "coords", grid_col: str | None = None,
-                 local_cap: int = DEFAULT_LOCAL_CAP) -> DataFrame:
-    """All merges with height below ``t``: (left, right, height, size, made) by member labels."""
-    ship_package(points.sparkSession)
-    gc = grid_col or vec_col
-    pts = materialize(points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), F.col(gc).alias("g")))
-    pairs = materialize(radius_pairs(pts, t, id_col="id", vec_col="v", grid_col="g"))
-    comp = materialize(_components(pts, pairs))
-    labelled = pts.join(comp, "id")
-    small = labelled.where((F.col("csize") > 1) & (F.col("csize") <= local_cap))
-    out = small.select("component", "id", "v").groupBy("component").applyInPandas(
-        _local_merges(method, t), MERGE_SCHEMA)
-    large = labelled.where(F.col("csize") > local_cap).select("id", "v")
-    if large.limit(1).count():
-        large_pairs = pairs.join(large.select(F.col("id").alias("id_a")), "id_a")
-        _, rac = _rac_rounds(large, large_pairs, method, t)
-        out = out.unionByName(rac)
-    return out

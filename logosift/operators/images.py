@@ -30,7 +30,6 @@ NORMALIZED = T.StructType([
     T.StructField("gray", T.BinaryType()),
 ])
 FEATURE_KINDS = ("dct", "hog", "histogram", "phash")
-FEATURE_WIDTHS = {"dct": 384, "hog": 1764, "histogram": 96}
 
 
 def spread_images(assets: DataFrame, rows_per_task: int = 2000, min_tasks_per_core: int = 3) -> DataFrame:

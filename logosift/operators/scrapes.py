@@ -41,11 +41,6 @@ def scrape_rerun_upsert(scrapes: DataFrame) -> DataFrame:
     return merged.select("domain", "row_no", "base_url", "logo_url", "status", "error", "html_length")
 
 
-def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """Merge ``incoming`` rows into ``current`` keeping the latest row per key."""
-    return latest_per_key(current.unionByName(incoming), key, order_cols)
-
-
 def shared_logo_urls(scrapes: DataFrame, min_domains: int = 2, top: int = 20) -> DataFrame:
     """Logo URLs used by many sites (a top-k report)."""
     used = scrapes.where((F.col("status") == "success") & F.col("logo_url").isNotNull())

@@ -103,8 +103,3 @@ def run_discover(spark: SparkSession, source_root: str, out_root: str) -> dict:
     finally:
         results.unpersist()
     return counters
-
-
-def discover_logos_job(spark: SparkSession, source_root: str) -> DataFrame:
-    return discover_logos(tables.domain_list(spark, source_root), tables.probe_log(spark, source_root),
-                          tables.site_pages(spark, source_root))

@@ -49,7 +49,3 @@ def run_download(spark: SparkSession, scrapes: DataFrame, logo_fetches: DataFram
     finally:
         new.unpersist()
     return n
-
-
-def download_logos_job(spark: SparkSession, source_root: str) -> DataFrame:
-    return asx.download_logos(tables.scrape_export(spark, source_root), tables.logo_fetches(spark, source_root))
