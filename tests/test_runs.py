@@ -56,7 +56,7 @@ def test_download_run_resumes_without_refetching(spark, table_root):
 def test_grouping_run_and_hex_law(spark, table_root):
     root = table_root("sf0.001")
     out = tempfile.mkdtemp(prefix="grouping-")
-    counts = run_grouping(spark, tb.logo_vectors(spark, root), jobs.download_logos(spark, root), out)
+    counts = run_grouping(spark, tb.logo_vectors(spark, root), jobs.download_logos(spark, root), out, loose_files=True)
     funnel = {r.stage: r.n for r in jobs.stage_funnel(spark, root).collect()}
     assert {k: counts[k] for k in funnel} == funnel
     rows = spark.read.option("header", True).csv(os.path.join(out, "assignments.csv")).collect()
@@ -64,5 +64,9 @@ def test_grouping_run_and_hex_law(spark, table_root):
         (r.filename, r.cluster_id) for r in jobs.write_assignments(spark, root).collect()]
     folders = spark.read.parquet(os.path.join(out, "clusters"))
     assert folders.count() == jobs.write_cluster_folders(spark, root).count()
+    stored = {r.filename: bytes(r.content) for r in jobs.download_logos(spark, root).collect()}
+    for r in jobs.write_cluster_folders(spark, root).collect():
+        with open(os.path.join(out, "cluster_files", f"cluster_{r.cluster_id}", r.filename), "rb") as fh:
+            assert fh.read() == stored[r.filename]
     hashes = jobs.refresh_logo_vectors(spark, root).select("phash")
     assert hashes.where(from_hex(to_hex(F.col("phash"))) != F.col("phash")).count() == 0
