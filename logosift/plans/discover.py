@@ -30,7 +30,10 @@ def scrape_results(domain_list: DataFrame, probe_log: DataFrame, site_pages: Dat
                          F.when(F.col("ref").isNotNull(), pg.resolve_logo_url(F.col("url"), F.col("ref")))
                          .alias("logo_url"))
     page_facts = latest.join(facts, "page_id")
-    d = domains.join(resolved, "domain", "left").withColumn("reason", F.coalesce("reason", F.lit(pr.REASON_NONE)))
+    # A listed domain without probe rows counts as having no working variant; a probed one keeps its reason.
+    d = (domains.join(resolved.withColumn("_probed", F.lit(True)), "domain", "left")
+         .withColumn("reason", F.when(F.col("_probed").isNull(), F.lit(pr.REASON_NONE)).otherwise(F.col("reason")))
+         .drop("_probed"))
     d = d.join(page_facts, "domain", "left")
     has_base = F.col("base_url").isNotNull()
     has_page = has_base & F.col("page_id").isNotNull()

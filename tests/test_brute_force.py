@@ -435,3 +435,40 @@ def test_added_reports(spark, table_root):
         counts[r.error or "decoded"] = counts.get(r.error or "decoded", 0) + 1
     assert {r.outcome: r.files for r in jobs.decode_outcomes(spark, root).collect()} == counts
     assert sum(counts.values()) == jobs.download_logos(spark, root).count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_discover_logos_composes_the_stages(spark, table_root, folder):
+    from logosift.operators.htmlscan import pick, scan_candidates
+
+    root = table_root(folder)
+    domains = {d["domain"] for d in _rows(root, "domain_list") if d["domain"] is not None}
+    resolved = {r.domain: (r.base_url, r.reason) for r in jobs.resolve_base_urls(spark, root).collect()}
+    latest = {}
+    for p in _rows(root, "site_pages"):
+        k = p["domain"]
+        if k not in latest or (p["fetched_at"], p["page_id"]) > (latest[k]["fetched_at"], latest[k]["page_id"]):
+            latest[k] = p
+    want, open_rows = {}, set()
+    for d in domains:
+        base, reason = resolved.get(d, (None, "no_working_variant"))
+        page = latest.get(d) if base is not None else None
+        logo_type = logo_url = html_length = None
+        if base is None:
+            status, error = "fail", reason
+        elif page is None:
+            status, error = "exception", None
+        else:
+            logo_type, ref = pick(scan_candidates(page["html"]))
+            if ref is not None:
+                logo_url = ref if ref.startswith("http") else urljoin(page["url"], ref)
+                if ref != ref.strip():
+                    open_rows.add(d)  # resolution of refs with surrounding white space is left open
+            status, error = ("success" if logo_url is not None else "no_logo_found"), None
+            html_length = len(page["html"])
+        want[d] = (base, logo_type, logo_url, status, error, html_length)
+    got = {r.domain: (r.base_url, r.logo_type, r.logo_url, r.status, r.error, r.html_length)
+           for r in jobs.discover_logos(spark, root).collect()}
+    diff = {d for d in want if want[d] != got.get(d) and d not in open_rows}
+    assert set(got) == set(want)
+    assert not diff, [(d, want[d], got[d]) for d in list(diff)[:3]]
