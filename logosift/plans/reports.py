@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logosift.operators.assets import download_logos
+from logosift.operators.logo_hashes import feature_summary
+from logosift.operators.vectors import refresh_logo_vectors
 from logosift.plans.discover import scrape_results
+from logosift.sources import tables
+from logosift.sources.files import write_csv
 
 
 def crawl_coverage(domain_list: DataFrame, probe_log: DataFrame, site_pages: DataFrame, scrape_export: DataFrame,
@@ -48,3 +52,13 @@ def decode_outcomes(decoded: DataFrame) -> DataFrame:
     """Stored logos per decoding outcome: 'decoded' or the reason a body could not be decoded."""
     outcome = F.coalesce(F.col("error"), F.lit("decoded"))
     return decoded.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("files"))
+
+
+def run_feature_summary(spark: SparkSession, root: str, path: str) -> int:
+    """Write the embedding summary as CSV (header, overwrite; ``head`` as JSON text); return its row count."""
+    summary = feature_summary(refresh_logo_vectors(tables.logo_vectors(spark, root))).persist()
+    try:
+        write_csv(summary, path)
+        return summary.count()
+    finally:
+        summary.unpersist()

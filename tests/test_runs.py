@@ -70,3 +70,19 @@ def test_grouping_run_and_hex_law(spark, table_root):
             assert fh.read() == stored[r.filename]
     hashes = jobs.refresh_logo_vectors(spark, root).select("phash")
     assert hashes.where(from_hex(to_hex(F.col("phash"))) != F.col("phash")).count() == 0
+
+
+def test_feature_summary_csv(spark, table_root):
+    import json
+
+    from logosift.plans.reports import run_feature_summary
+
+    root = table_root("odd")
+    path = os.path.join(tempfile.mkdtemp(prefix="summary-"), "summary.csv")
+    n = run_feature_summary(spark, root, path)
+    rows = spark.read.option("header", True).option("escape", '"').csv(path).collect()
+    want = {r.filename: r for r in jobs.feature_summary(spark, root).collect()}
+    assert n == len(rows) == len(want)
+    for r in rows:
+        w = want[r.filename]
+        assert (int(r.dims), r.phash_hex, json.loads(r.head)) == (w.dims, w.phash_hex, list(w.head))
