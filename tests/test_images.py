@@ -171,3 +171,15 @@ def test_deep_features_with_stand_in_model(spark):
     row = deep_features(normalize_images(decode_images(assets)), path).first()
     want = (np.array([1.0, 0.0, 0.0]) - np.array(imaging.IMAGENET_MEAN)) / np.array(imaging.IMAGENET_STD)
     np.testing.assert_allclose(row.vector, want, rtol=1e-3)  # float32 arithmetic
+
+
+def test_svg_without_declaration_passes_only_when_not_strict(spark):
+    from logosift.operators.assets import validate_assets
+
+    # Made-up download rows for the test.
+    rows = [(1, "a.example", "https://a.example/logo.svg", 200, b'<svg xmlns="http://www.w3.org/2000/svg"/>'),
+            (2, "b.example", "https://b.example/logo.svg", 200, b"  <?XML version='1.0'?><SVG/>")]
+    df = spark.createDataFrame(rows, "fetch_id long, domain string, logo_url string, status_code int, content binary")
+    strict = {r.fetch_id: r.valid for r in validate_assets(df).collect()}
+    loose = {r.fetch_id: r.valid for r in validate_assets(df, strict=False).collect()}
+    assert strict == {1: False, 2: True} and loose == {1: True, 2: True}
