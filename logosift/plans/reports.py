@@ -13,6 +13,11 @@ from logosift.sources import tables
 from logosift.sources.files import write_csv
 
 
+def utc_day(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def crawl_coverage(domain_list: DataFrame, probe_log: DataFrame, site_pages: DataFrame, scrape_export: DataFrame,
                    logo_fetches: DataFrame) -> DataFrame:
     """Per UTC day on which domains were first listed: how many got probed, resolved, a logo found and stored.
@@ -22,7 +27,7 @@ def crawl_coverage(domain_list: DataFrame, probe_log: DataFrame, site_pages: Dat
     """
     listed = (domain_list.where(F.col("domain").isNotNull()).groupBy("domain")
               .agg(F.min(F.struct("record_id", "added_at")).alias("f"))
-              .select("domain", F.to_date(F.col("f.added_at")).alias("day")))
+              .select("domain", utc_day(F.col("f.added_at")).alias("day")))
     results = scrape_results(domain_list, probe_log, site_pages).select("domain", "base_url", "status")
     probed = probe_log.select("domain").distinct().withColumn("probed", F.lit(True))
     stored = download_logos(scrape_export, logo_fetches).select("domain").distinct().withColumn("stored", F.lit(True))
