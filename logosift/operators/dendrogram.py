@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,9 +123,8 @@ def number_merges(merges: DataFrame, leaves: DataFrame, n: int) -> DataFrame:
                                         F.lit("r").alias("side")))
             .unionByName(ordered.select(F.col("made").alias("label"), "step", F.lit(1).alias("kind"),
                                         F.lit("m").alias("side"))))
-    w = Window.partitionBy("label").orderBy("step", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    last_made = refs.withColumn("prev", F.last(F.when(F.col("kind") == 1, F.col("step")), ignorenulls=True).over(w))
-    resolved = (last_made.where(F.col("kind") == 0)
+    last_made = previous_make(refs)
+    resolved = (last_made
                 .join(leaves.select(F.col("id").alias("label"), "leaf"), "label", "left")
                 .select("step", "side",
                         F.when(F.col("prev").isNotNull(), F.col("prev") + F.lit(n))
@@ -136,3 +135,57 @@ def number_merges(merges: DataFrame, leaves: DataFrame, n: int) -> DataFrame:
     out = ordered.select("step", "height", "size").join(sides, "step")
     return out.select("step", F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"),
                       "height", F.col("size").cast("long").alias("size"))
+
+
+_PREV = T.StructType([
+    T.StructField("label", T.StringType()), T.StructField("step", T.LongType()),
+    T.StructField("side", T.StringType()), T.StructField("prev", T.LongType()),
+    T.StructField("open", T.BooleanType()), T.StructField("part", T.IntegerType()),
+])
+
+
+def _prev_in_partition(frames):
+    """Within one sorted range partition: each reference's latest earlier make of its label.
+
+    Emits references (``open`` when no make of the label precedes it in this
+    partition) and one summary row per partition (side None): its last
+    label and that label's last make here.
+    """
+    label, last, part, rows = None, None, None, []
+    for pdf in frames:
+        for lab, step, kind, side, prt in zip(pdf["label"], pdf["step"], pdf["kind"], pdf["side"], pdf["part"]):
+            part = int(prt)
+            if lab != label:
+                label, last = lab, None
+            if kind == 1:
+                last = int(step)
+            else:
+                rows.append((lab, int(step), side, last, last is None, part))
+    if part is not None:
+        rows.append((label, None, None, last, False, part))
+    yield pd.DataFrame(rows, columns=_PREV.fieldNames())
+
+
+def previous_make(refs: DataFrame) -> DataFrame:
+    """(label, step, side, prev) for each reference row (kind 0): the latest make (kind 1) of its label at a smaller step.
+
+    Rows are range-partitioned by (label, step, kind) and scanned in order
+    inside each partition, so a label with very many merges spreads over many
+    tasks.  A reference whose label's earlier makes lie in earlier partitions
+    takes the last make of the nearest earlier partition that ends with that
+    label and made it; those summaries are one row per partition.
+    """
+    ship_package(refs.sparkSession)
+    n = int(refs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (refs.repartitionByRange(n, "label", "step", "kind").sortWithinPartitions("label", "step", "kind")
+              .withColumn("part", F.spark_partition_id()))
+    scanned = materialize(ranged.mapInPandas(_prev_in_partition, _PREV))
+    rows = scanned.where(F.col("side").isNotNull())
+    # One row per partition: bounded by the partition count.
+    ends = scanned.where(F.col("side").isNull() & F.col("prev").isNotNull()).select(
+        F.col("label").alias("end_label"), F.col("part").alias("end_part"), F.col("prev").alias("end_prev"))
+    pending = rows.where("open").select("label", "step", "side", "part")
+    carried = (pending.join(F.broadcast(ends), (F.col("end_label") == F.col("label")) & (F.col("end_part") < F.col("part")))
+               .groupBy("label", "step", "side").agg(F.max_by("end_prev", "end_part").alias("carried")))
+    return (rows.join(carried, ["label", "step", "side"], "left")
+            .select("label", "step", "side", F.coalesce("prev", "carried").alias("prev")))

@@ -101,3 +101,26 @@ def test_several_cuts_equal_separate_clusterings(spark, local_cap):
     for i, t in enumerate(cuts):
         want, _ = _brute(x, ids, hac.AVERAGE, t)
         assert {r.filename: (r[f"label_{i}"], r[f"size_{i}"]) for r in rows} == want
+
+
+def test_previous_make_across_partitions(spark):
+    import random
+
+    from logosift.operators.dendrogram import previous_make
+
+    rng = random.Random(8)
+    rows, step = [], 0
+    for label, n in (("a", 3), ("hot", 400), ("m", 5), ("z", 2)):  # "hot" spreads over several partitions
+        for _ in range(n):
+            kind = rng.choice([0, 0, 1])
+            rows.append((label, step, kind, "l" if kind == 0 else "m"))
+            step += 1
+    refs = spark.createDataFrame(rows, "label string, step long, kind int, side string")
+    got = {(r.label, r.step): r.prev for r in previous_make(refs).collect()}
+    want, last = {}, {}
+    for label, st, kind, _ in rows:
+        if kind == 0:
+            want[(label, st)] = last.get(label)
+        else:
+            last[label] = st
+    assert got == want
