@@ -21,7 +21,7 @@ from logosift.functions.hashes import max_bits_for
 from logosift.functions.urls import URL_VARIANT_PREFIXES
 from logosift.operators import assets as asx
 from logosift.operators import probes as pr
-from logosift.operators.hamming import hash_pairs
+from logosift.operators.hamming import cross_hash_pairs
 from logosift.operators.vectors import is_valid_vector_row
 from logosift.session import scratch_path
 from logosift.sources import tables as tb
@@ -264,10 +264,11 @@ def match_deltas(new: DataFrame, seen: DataFrame, threshold: float = 0.90) -> Da
     bits = max_bits_for(threshold)
     hn = new.select(F.col("phash").alias("h")).distinct()
     hs = seen.select(F.col("phash").alias("h")).distinct()
-    hp = hash_pairs(hn.unionByName(hs).distinct().withColumnRenamed("h", "phash"), bits)
-    links = (hp.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b"))
-             .unionByName(hp.select(F.col("hash_b").alias("a"), F.col("hash_a").alias("b")))
-             .unionByName(hs.select(F.col("h").alias("a"), F.col("h").alias("b"))))
+    # Near pairs between new and seen hashes only, in both directions (a pair of two new hashes is found
+    # both ways, hence the distinct), plus each new hash with itself.
+    hp = cross_hash_pairs(hn.withColumnRenamed("h", "phash"), hs.withColumnRenamed("h", "phash"), bits)
+    links = (hp.unionByName(hp.select(F.col("b").alias("a"), F.col("a").alias("b")))
+             .unionByName(hn.select(F.col("h").alias("a"), F.col("h").alias("b"))).distinct())
     # New rows against every seen row.
     q_new = new.select(F.col("vector_id").alias("qid"), F.col("phash").alias("own"), F.col("extracted_at").alias("at"),
                        F.col("vector_id").alias("vid")).join(links.withColumnRenamed("a", "own"), "own") \

@@ -128,3 +128,15 @@ def test_dedup_property(spark, rows):
             assert got[f]
         else:
             assert not got[f]
+
+
+def test_cross_hash_pairs_match_brute_force(spark):
+    from logosift.operators.hamming import cross_hash_pairs
+
+    rows = _rows(6)
+    new = rows[:15]
+    left = spark.createDataFrame(new, "filename string, phash long")
+    right = spark.createDataFrame(rows, "filename string, phash long")
+    got = {(r.a, r.b) for r in cross_hash_pairs(left, right).collect()}
+    want = {(a, b) for a in {h for _, h in new} for b in {h for _, h in rows} if a != b and _near(a, b)}
+    assert got == want
