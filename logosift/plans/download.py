@@ -7,10 +7,8 @@ stored yet and appends the new assets without rewriting stored ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logosift.operators import assets as asx
-from logosift.sources import tables
 
 ASSET_COLUMNS = ["filename", "domain", "ext", "logo_url", "content", "size"]
 
