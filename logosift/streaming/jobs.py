@@ -173,8 +173,8 @@ def run_store_assets(spark: SparkSession, root: str, scrapes: DataFrame, paths:
         batch = batch.persist()
         try:
             new = asx.first_fetch_rows(batch)
-            current = upserts.read_latest(spark, paths["firsts"], FIRSTS, keys, before=batch_id)
-            merged = (current.join(new.select(*keys).distinct(), keys, "left_semi").unionByName(new)
+            current = upserts.read_latest(spark, paths["firsts"], FIRSTS, keys, before=batch_id, only=new)
+            merged = (current.unionByName(new)
                       .groupBy(*keys).agg(F.min(F.struct("fetched_at", "fetch_id", "storable", "reject_reason")).alias("f"))
                       .select(*keys, "f.*"))
             changed = merged.join(current, [*keys, "fetch_id"], "left_anti")
@@ -184,15 +184,16 @@ def run_store_assets(spark: SparkSession, root: str, scrapes: DataFrame, paths:
                       .select("fetch_id", "content").dropDuplicates(["fetch_id"]))
             upserts.write_batch(bodies, paths["bodies"], batch_id)
             touched = targets.join(changed.select(*keys), keys, "left_semi").select("filename").distinct()
-            firsts = upserts.read_latest(spark, paths["firsts"], FIRSTS, keys)
-            cands = targets.join(touched, "filename").join(firsts, keys, "left")
+            touched_targets = targets.join(touched, "filename")
+            firsts = upserts.read_latest(spark, paths["firsts"], FIRSTS, keys, only=touched_targets)
+            cands = touched_targets.join(firsts, keys, "left")
             winners = (cands.where(F.col("storable")).groupBy("filename")
                        .agg(F.min(F.struct("row_no", "domain", "logo_url", "ext", "fetch_id")).alias("w"))
                        .select("filename", "w.domain", "w.ext", "w.logo_url", "w.fetch_id"))
             rows = (touched.join(winners, "filename", "left")
                     .withColumn("deleted", F.col("fetch_id").isNull()))
             stored = upserts.read_latest(spark, paths["store"], STORE, ["filename"], drop_deleted=False,
-                                         before=batch_id).select(
+                                         before=batch_id, only=touched).select(
                 "filename", F.col("fetch_id").alias("sf"), F.col("deleted").alias("sd"))
             cmp = rows.join(stored, "filename", "left")
             known = F.col("sd").isNotNull()

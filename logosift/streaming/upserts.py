@@ -38,15 +38,19 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                drop_deleted: bool = True, before: int | None = None) -> DataFrame:
+                drop_deleted: bool = True, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """The latest row per key over all batches, or over batches before ``before``.
 
     A batch reads the table as it was before itself, so a retried batch
-    computes the same rows as its first attempt.
+    computes the same rows as its first attempt.  ``only`` (a frame of key
+    columns) restricts the result to those keys before anything is shuffled,
+    so a micro-batch touching few keys aggregates only their rows.
     """
     t = _read(spark, path, schema)
     if before is not None:
         t = t.where(F.col("batch") < before)
+    if only is not None:
+        t = t.join(only.select(*keys).distinct(), keys, "left_semi")
     values = [c for c in t.columns if c not in keys and c != "batch"]
     latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v")).select(*keys, "_v.*")
     if drop_deleted and "deleted" in values:
