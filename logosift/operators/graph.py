@@ -2,8 +2,9 @@
 
 Each round a node takes the smallest label among itself and its neighbours,
 then jumps to its label's label (pointer jumping), which roughly halves the
-remaining distance to the component minimum.  Each round is checkpointed to
-cut lineage; the driver only sees the number of changed labels.
+remaining distance to the component minimum.  Each round is written to the
+checkpoint folder to cut lineage, and the round before it is deleted; the
+driver only sees whether a label changed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logosift.session import materialize
+from logosift.session import discard, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -21,20 +22,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     same ids, in either or both directions.  Isolated nodes are their own component.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = materialize(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    e = materialize(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    # The first round needs no join: a node's neighbours are still their own labels.
+    own = nodes.select("node", F.col("node").alias("label"), F.col("node").alias("old"))
+    near = e.select(F.col("src").alias("node"), F.col("dst").alias("label"), F.lit(None).alias("old"))
+    labels = None
     for _ in range(max_rounds):
-        neighbour_min = (e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-                         .groupBy("src").agg(F.min("nl").alias("nmin")))
-        step = (labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        jumped = (step.alias("s").join(step.select(F.col("node").alias("lnode"), F.col("label").alias("ll")).alias("j"),
-                                       F.col("s.label") == F.col("j.lnode"), "left")
-                  .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = jumped.where(F.col("old") != F.col("label")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        step = materialize(own.unionByName(near).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old")).where(F.col("old").isNotNull()), "labels")
+        after = step.select(F.col("node").alias("_at"), F.col("label").alias("_next"))
+        jumped = materialize(step.join(after, step["label"] == after["_at"], "left").select(
+            "node", "old", F.least("label", F.coalesce("_next", "label")).alias("label")), "labels")
+        discard(step, *([labels] if labels is not None else []))
+        labels = jumped
+        if not labels.where(F.col("old") != F.col("label")).limit(1).count():
+            discard(e)
+            return labels.select("node", F.col("label").alias("component"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        near = e.join(labels.select(F.col("node").alias("dst"), "label"), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(None).alias("old"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

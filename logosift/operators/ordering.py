@@ -3,7 +3,7 @@
 ``Window.orderBy`` without a partition moves every row into one task.  Here
 rows are range-partitioned on the order key, numbered inside each partition,
 and shifted by the row counts of the partitions before them.  Only one count
-per partition reaches the driver.
+per partition is gathered.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logosift.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -19,24 +21,26 @@ def with_global_rank(df: DataFrame, order_cols: list[str], name: str = "rank", p
 
     The order columns should identify rows uniquely; ties get distinct,
     arbitrary positions.
+
+    The numbered partitions are written once, and both the rows and the counts
+    are read from that table.  Range boundaries come from a sample, so sorting a
+    second time could cut the rows differently.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-    ranged = ranged.withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_mid", _LOCAL_BITS)
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
     # One row per partition: its size is bounded by the partition count.
-    ranked = ranged.join(F.broadcast(offsets), "_part", "left")
+    ranked = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part", "left")
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return ranked.withColumn(
-        name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("long")
-    ).drop("_mid", "_part", "_local", "_offset")
+        name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + F.lit(1)).cast("long")
+    ).drop("_mid", "_part", "_offset")
 
 
 def dense_ids(df: DataFrame, key_col: str, name: str, start: int = 0) -> DataFrame:
