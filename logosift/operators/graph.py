@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from logosift.session import discard, materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component): the smallest node id of each node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` over the
     same ids, in either or both directions.  Isolated nodes are their own component.
+    Without ``nodes``, the result has the nodes with an edge.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = materialize(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    nodes = e.select(F.col("src").alias("node")).distinct() if nodes is None else nodes
     # The first round needs no join: a node's neighbours are still their own labels.
     own = nodes.select("node", F.col("node").alias("label"), F.col("node").alias("old"))
     near = e.select(F.col("src").alias("node"), F.col("dst").alias("label"), F.lit(None).alias("old"))
