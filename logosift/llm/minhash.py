@@ -168,15 +168,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, chunk: i
     agreeing = scan_groups(deal(met, "doc_id", F.col("n"), chunk).select(
         "band", "bucket", "low", "high", "doc_id", "signature"), ["band", "bucket", "low", "high"],
         "src long, dst long", _agreeing)
-    candidates = components(agreeing.distinct())
+    candidates = connected_components(None, agreeing)
     groups = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     members = candidates.join(groups, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("part"), "n")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = _shingle_sets(members.join(texts, "doc_id").select("doc_id", "part", "n", "text"), width)
+    # Near-duplicates can be a large share of a corpus, so their ids aren't broadcast.
+    sets = _shingle_sets(members.join(texts.hint("merge"), "doc_id").select("doc_id", "part", "n", "text"), width)
     links = scan_groups(deal(sets, "doc_id", F.col("n"), chunk).select("part", "low", "high", "doc_id", "hashes"),
                         ["part", "low", "high"], "src long, dst long", _similar(percent))
-    linked = components(links.distinct())
+    linked = connected_components(None, links)
     named = classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component"))
     out = found.join(named, "set_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
@@ -184,13 +185,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, chunk: i
                       F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for the ends of ``links`` (src, dst); the component is its smallest node."""
-    links = materialize(links, "links")
-    ends = links.select(F.col("src").alias("node")).union(links.select("dst"))
-    return connected_components(ends, links)
-
-
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns: one document of each group.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logosift.llm.groups import deal, forest, scan_groups
-from logosift.llm.minhash import components
+from logosift.operators.graph import connected_components
 from logosift.session import materialize, ship_package
 
 FILTERS_PER_VECTOR = 40
@@ -146,7 +146,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
     met = deal(placed.join(shared, "filter"), "rep", F.col("members"), chunk).drop("members")
     found = materialize(scan_groups(met, ["filter", "low", "high"], "dst long, src long, n long", _compare(least)), "found")
     counts = found.groupBy(F.col("dst").alias("rep")).agg(F.sum("n").alias("n"))
-    reached = components(found.where("src != dst").select("src", "dst").distinct())
+    reached = connected_components(None, found.where("src != dst"))
     named = (classes.select("same", "rep", "copies").join(counts, "rep", "left")
              .join(reached.withColumnRenamed("node", "rep"), "rep", "left")
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
