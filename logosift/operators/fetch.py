@@ -8,9 +8,9 @@ rerun a task, so callers write the responses before anything branches from
 them (``probe_sites`` does so after each round).
 
 The network call is a *transport*: a function ``(method, url, connect_timeout,
-read_timeout, max_body) -> dict`` with the keys of :data:`RESPONSE_FIELDS`.
-:func:`urllib_transport` uses the standard library; tests pass recorded
-responses instead.
+read_timeout) -> dict`` with the keys of :data:`RESPONSE_FIELDS`.
+:func:`http_transport` makes one from the standard library, with the caller's
+headers; tests pass recorded responses instead.
 """
 
 from __future__ import annotations
@@ -20,17 +20,20 @@ import time
 import urllib.error
 import urllib.request
 from datetime import datetime, timezone
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logosift.functions.text import utf8_text
 from logosift.functions.urls import URL_VARIANT_PREFIXES, authority
-from logosift.operators.probes import with_verdict
+from logosift.operators.probes import HTML_MARKER, with_verdict
 from logosift.session import materialize, ship_package
 
 PROBE_TIMEOUTS = (3.0, 7.0)  # connect and read seconds of a probe
+PAGE_TIMEOUTS = (5.0, 10.0)  # connect and read seconds of a home page
 DOWNLOAD_TIMEOUT = 10.0  # seconds of a logo download, no retry
 BODY_HEAD = 1024  # bytes of a probe body kept
 
@@ -52,12 +55,12 @@ RESPONSE_FIELDS = [f.name for f in RESPONSE.fields if f.name != "url"]
 
 
 class _Redirects(urllib.request.HTTPRedirectHandler):
-    def __init__(self, chain):
-        self.chain = chain
+    def __init__(self, chain, most):
+        self.chain, self.most = chain, most
 
     def redirect_request(self, req, fp, code, msg, headers, newurl):
         self.chain.append(newurl)
-        if len(self.chain) > 30:
+        if len(self.chain) > self.most:
             raise urllib.error.HTTPError(newurl, code, "too_many_redirects", headers, fp)
         return super().redirect_request(req, fp, code, msg, headers, newurl)
 
@@ -77,21 +80,22 @@ def _error_kind(e: BaseException) -> str:
     return "http_error"
 
 
-def urllib_transport(method: str, url: str, connect_timeout: float, read_timeout: float, max_body: int) -> dict:
-    """One request with the standard library, following redirects."""
+def request(method: str, url: str, connect_timeout: float, read_timeout: float, headers: dict[str, str] | None = None,
+            max_redirects: int = 30) -> dict:
+    """One request with the standard library, following redirects; bodies arrive whole."""
     chain = [url]
-    opener = urllib.request.build_opener(_Redirects(chain))
+    opener = urllib.request.build_opener(_Redirects(chain, max_redirects))
     start = time.monotonic()
     out = {k: None for k in RESPONSE_FIELDS}
     try:
-        req = urllib.request.Request(url, method=method)
+        req = urllib.request.Request(url, method=method, headers=headers or {})
         try:
             resp = opener.open(req, timeout=connect_timeout + read_timeout)
         except urllib.error.HTTPError as e:
             resp = e
         body = resp.read() if method != "HEAD" else b""
         out.update(status_code=resp.status if hasattr(resp, "status") else resp.code, final_url=resp.geturl(),
-                   redirect_chain=chain if len(chain) > 1 else None, body=body[:max_body],
+                   redirect_chain=chain if len(chain) > 1 else None, body=body,
                    body_length=len(body), content_type=resp.headers.get("Content-Type"))
     except Exception as e:  # every failure is data, not a task error
         out.update(error_kind=_error_kind(e), error=f"{type(e).__name__}: {e}")
@@ -100,7 +104,15 @@ def urllib_transport(method: str, url: str, connect_timeout: float, read_timeout
     return out
 
 
-def _requests(transport, head_first: bool, timeouts: tuple[float, float], max_body: int):
+def http_transport(headers: dict[str, str] | None = None, max_redirects: int = 30):
+    """A transport that sends ``headers`` with every request."""
+    return partial(request, headers=headers, max_redirects=max_redirects)
+
+
+urllib_transport = http_transport()
+
+
+def _requests(transport, head_first: bool, timeouts: tuple[float, float]):
     def run(frames):
         for pdf in frames:
             rows = []
@@ -108,7 +120,7 @@ def _requests(transport, head_first: bool, timeouts: tuple[float, float], max_bo
                 start = time.monotonic()
                 head_status = None
                 if head_first:
-                    head = transport("HEAD", url, timeouts[0], timeouts[1], 0)
+                    head = transport("HEAD", url, timeouts[0], timeouts[1])
                     head_status = head["status_code"]
                     if head["error_kind"] is not None or (head_status is not None and head_status >= 400):
                         # A failed or rejected HEAD ends the attempt without a GET.
@@ -118,7 +130,7 @@ def _requests(transport, head_first: bool, timeouts: tuple[float, float], max_bo
                                    elapsed_s=time.monotonic() - start, fetched_at=head["fetched_at"])
                         rows.append(row)
                         continue
-                row = dict(transport("GET", url, timeouts[0], timeouts[1], max_body), url=url, head_status=head_status)
+                row = dict(transport("GET", url, timeouts[0], timeouts[1]), url=url, head_status=head_status)
                 if head_first:
                     row["elapsed_s"] = time.monotonic() - start
                 rows.append(row)
@@ -127,8 +139,7 @@ def _requests(transport, head_first: bool, timeouts: tuple[float, float], max_bo
 
 
 def fetch_urls(urls: DataFrame, transport=urllib_transport, head_first: bool = False,
-               timeouts: tuple[float, float] = (DOWNLOAD_TIMEOUT, 0.0), max_body: int = 50_000_000,
-               per_host: int = 4) -> DataFrame:
+               timeouts: tuple[float, float] = (DOWNLOAD_TIMEOUT, 0.0), per_host: int = 4) -> DataFrame:
     """One response row per distinct ``url``: status, final URL, redirect chain, body and error columns.
 
     With ``head_first`` a HEAD request goes first and the GET only follows
@@ -138,7 +149,7 @@ def fetch_urls(urls: DataFrame, transport=urllib_transport, head_first: bool = F
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     host = F.lower(authority(F.col("url")))
     spread = distinct.repartition(host, F.pmod(F.xxhash64("url"), F.lit(per_host)))
-    return spread.mapInPandas(_requests(transport, head_first, timeouts, max_body), RESPONSE)
+    return spread.mapInPandas(_requests(transport, head_first, timeouts), RESPONSE)
 
 
 def probe_sites(domains: DataFrame, transport=urllib_transport, timeouts: tuple[float, float] = PROBE_TIMEOUTS,
@@ -154,9 +165,10 @@ def probe_sites(domains: DataFrame, transport=urllib_transport, timeouts: tuple[
     for rank, prefix in enumerate(URL_VARIANT_PREFIXES):
         asked = pending.select("domain", F.lit(rank).alias("variant_rank"),
                                F.concat(F.lit(prefix), F.col("domain")).alias("url"))
-        answers = fetch_urls(asked, transport, head_first=True, timeouts=timeouts, max_body=BODY_HEAD,
-                             per_host=per_host)
-        got = materialize(asked.join(answers, "url").withColumnRenamed("body", "body_head"), f"probe-round-{rank}")
+        answers = fetch_urls(asked, transport, head_first=True, timeouts=timeouts, per_host=per_host)
+        # Whether a page is HTML is decided on the whole body, of which the log keeps the head.
+        got = materialize(asked.join(answers, "url").withColumn("has_html", F.col("body").contains(F.lit(HTML_MARKER)))
+                          .withColumn("body_head", F.substring("body", 1, BODY_HEAD)).drop("body"), f"probe-round-{rank}")
         rounds.append(got)
         settled = with_verdict(got).where("terminal").select("domain")
         pending = materialize(pending.join(settled, "domain", "left_anti"), f"probe-pending-{rank}")
@@ -165,7 +177,7 @@ def probe_sites(domains: DataFrame, transport=urllib_transport, timeouts: tuple[
         out = out.unionByName(r)
     return out.withColumn("probe_id", F.xxhash64("domain", "variant_rank", "fetched_at")).select(
         "probe_id", "domain", "variant_rank", "url", "head_status", "status_code", "final_url", "redirect_chain",
-        "body_head", "body_length", "error_kind", "error", "elapsed_s", "fetched_at")
+        "body_head", "has_html", "body_length", "error_kind", "error", "elapsed_s", "fetched_at")
 
 
 def fetch_logos(targets: DataFrame, transport=urllib_transport, timeout: float = DOWNLOAD_TIMEOUT,
@@ -179,3 +191,15 @@ def fetch_logos(targets: DataFrame, transport=urllib_transport, timeout: float =
     got = asked.join(answers, "url")
     return got.select("domain", F.col("url").alias("logo_url"), "status_code", "content_type",
                       F.col("body").alias("content"), "error", "fetched_at")
+
+
+def fetch_pages(sites: DataFrame, transport=urllib_transport, timeouts: tuple[float, float] = PAGE_TIMEOUTS,
+                per_host: int = 4) -> DataFrame:
+    """The home page of each site of ``sites`` (domain, base_url) that has a base URL.
+
+    Returns site_pages-shaped rows: (page_id, domain, url, status_code, html, fetched_at); html is null on an error.
+    """
+    asked = sites.select("domain", F.col("base_url").alias("url")).where(F.col("url").isNotNull())
+    got = asked.join(fetch_urls(asked, transport, timeouts=timeouts, per_host=per_host), "url")
+    return got.select(F.xxhash64("domain", "url", "fetched_at").alias("page_id"), "domain", "url", "status_code",
+                      utf8_text(F.col("body")).alias("html"), "fetched_at")

@@ -36,9 +36,9 @@ def compact_probe_log(probe_log: DataFrame) -> DataFrame:
 
 
 def verdict(error_kind: Column, head_status: Column, status_code: Column,
-            body_head: Column, body_length: Column) -> Column:
+            has_html: Column, body_length: Column) -> Column:
     """The first matching rule: error, head_rejected, ok, broken, spa, not_html."""
-    has_html = F.coalesce(body_head.contains(F.lit(HTML_MARKER)), F.lit(False))
+    has_html = F.coalesce(has_html, F.lit(False))
     is_200 = F.coalesce(status_code == 200, F.lit(False))
     return (F.when(error_kind.isNotNull(), F.lit("error"))
             .when(F.coalesce(head_status >= 400, F.lit(False)), F.lit("head_rejected"))
@@ -48,16 +48,24 @@ def verdict(error_kind: Column, head_status: Column, status_code: Column,
             .otherwise(F.lit("not_html")))
 
 
+def _html_columns(probes: DataFrame) -> list[str]:
+    return ["body_head"] + ["has_html"] * ("has_html" in probes.columns)
+
+
 def with_verdict(probes: DataFrame) -> DataFrame:
-    v = verdict(F.col("error_kind"), F.col("head_status"), F.col("status_code"),
-                F.col("body_head"), F.col("body_length"))
+    """Add ``verdict`` and ``terminal``; ``has_html``, where the log has it, speaks for the whole body."""
+    html = F.col("body_head").contains(F.lit(HTML_MARKER))
+    if "has_html" in probes.columns:
+        html = F.coalesce("has_html", html)
+    v = verdict(F.col("error_kind"), F.col("head_status"), F.col("status_code"), html, F.col("body_length"))
     return probes.withColumn("verdict", v).withColumn("terminal", F.col("verdict").isin(*TERMINAL_VERDICTS))
 
 
 def classify_probes(probe_log: DataFrame) -> DataFrame:
     """One verdict per distinct probe."""
     probes = compact_probe_log(probe_log.select(
-        "probe_id", "domain", "variant_rank", "error_kind", "head_status", "status_code", "body_head", "body_length"))
+        "probe_id", "domain", "variant_rank", "error_kind", "head_status", "status_code", "body_length",
+        *_html_columns(probe_log)))
     return with_verdict(probes).select("probe_id", "domain", "variant_rank", "verdict", "terminal")
 
 
@@ -93,7 +101,7 @@ def resolve_from_chosen(chosen: DataFrame) -> DataFrame:
 def resolve_base_urls(probe_log: DataFrame) -> DataFrame:
     """(domain, base_url, reason, decided_rank) for every crawled domain string."""
     probes = probe_log.select("probe_id", "domain", "variant_rank", "final_url", "error_kind", "head_status",
-                              "status_code", "body_head", "body_length", "fetched_at")
+                              "status_code", "body_length", "fetched_at", *_html_columns(probe_log))
     return resolve_from_chosen(chosen_probes(probes))
 
 

@@ -6,6 +6,7 @@ stored yet and appends the new assets without rewriting stored ones.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logosift.operators import assets as asx
@@ -19,9 +20,12 @@ def store_assets(assets: DataFrame, store_path: str) -> None:
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The store, or None if there is none yet; any other failure to read it is an error."""
     try:
         return spark.read.parquet(store_path)
-    except Exception:  # no store yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -4,13 +4,16 @@ from datetime import datetime
 
 import pytest
 
-from logosift.operators.fetch import fetch_logos, probe_sites
+from logosift.operators.fetch import fetch_logos, fetch_pages, probe_sites
+from logosift.operators.pages import resolve_logo_urls
+from logosift.operators.probes import resolve_base_urls
 
 T0 = datetime(2026, 3, 1)
 
 # Made-up responses for made-up domains; no request leaves the process.
 PAGES = {
     "https://www.alpha.example": (200, 200, b"<html><body>hi</body></html>"),
+    "https://www.late.example": (200, 200, b"<!--" + b"x" * 3000 + b"--><html><link rel=icon href=/f.ico></html>"),
     "https://www.beta.example": (405, None, None),
     "https://beta.example": (200, 200, b'{"api": true, "data": [1, 2, 3], "more": "stuff stuff stuff"}'),
     "http://beta.example": (200, 200, b"tiny"),
@@ -25,7 +28,7 @@ def ship_this_module(spark):
     spark.sparkContext.addPyFile(__file__)
 
 
-def fake_transport(method, url, connect_timeout, read_timeout, max_body):
+def fake_transport(method, url, connect_timeout, read_timeout):
     out = dict(head_status=None, status_code=None, final_url=None, redirect_chain=None, body=None,
                body_length=None, content_type=None, error_kind=None, error=None, elapsed_s=0.01, fetched_at=T0)
     if url not in PAGES:
@@ -35,7 +38,7 @@ def fake_transport(method, url, connect_timeout, read_timeout, max_body):
     if method == "HEAD":
         out.update(status_code=head if head is not None else 200, final_url=url)
     else:
-        out.update(status_code=get, final_url=url, body=body[:max_body] if max_body else b"", body_length=len(body))
+        out.update(status_code=get, final_url=url, body=body, body_length=len(body))
     return out
 
 
@@ -63,3 +66,13 @@ def test_fetch_logos_once_per_url(spark):
     assert rows["a.example"].status_code == 200 and bytes(rows["a.example"].content) == PAGES["https://cdn.example/a.png"][2]
     assert rows["b.example"].content == rows["a.example"].content
     assert rows["c.example"].status_code is None and rows["c.example"].error
+
+
+def test_from_domains_to_logo_urls(spark):
+    """The verdict needs the whole body: this page starts with a long comment."""
+    domains = spark.createDataFrame([("late.example",), ("nowhere.example",)], "domain string")
+    probes = probe_sites(domains, fake_transport)
+    assert all(len(r.body_head or b"") <= 1024 for r in probes.collect())
+    pages = fetch_pages(resolve_base_urls(probes), fake_transport)
+    assert [(r.domain, r.status_code) for r in pages.collect()] == [("late.example", 200)]
+    assert resolve_logo_urls(pages).first().logo_url == "https://www.late.example/f.ico"
