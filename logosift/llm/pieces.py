@@ -73,11 +73,28 @@ class PieceCodec(dict):
         return np.frombuffer(b"".join(marked), dtype=np.int32)
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = b"".join(self.search(stretch))
-        if len(stretch) <= 48:
-            self[stretch] = ids
+        if len(stretch) > 48:
+            return b"".join(self.search(stretch))
+        ids = self[stretch] = self._search_whole(stretch)
         return ids
 
+    def _search_whole(self, text: str) -> bytes:
+        """The best path over a text that fits the window."""
+        score, back, piece = [0.0], [0], [-1]
+        for last, (length, value, i) in self.matches.iter(text):
+            while len(score) <= last + 1:
+                back.append(len(score) - 1)
+                score.append(score[-1] + self.unknown)
+                piece.append(-1)
+            value += score[last + 1 - length]
+            if value > score[last + 1]:
+                score[last + 1], back[last + 1], piece[last + 1] = value, last + 1 - length, i
+        while len(score) <= len(text):
+            back.append(len(score) - 1)
+            score.append(0.0)
+            piece.append(-1)
+        return self._path(text, 0, len(text), back, piece)
+
     def _bytes(self, char: str) -> bytes:
         return np.array([self.byte_ids[b] for b in char.encode()], dtype=np.int32).tobytes()
 
