@@ -50,9 +50,8 @@ def grade_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives the text back."""
-    encoded = pieces.decode(pieces.encode(_table(spark, root, "documents", "doc_id", "text")))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = pieces.encode(_table(spark, root, "documents", "doc_id", "text"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ start before it.  Whenever the backpointers of all positions in the window run
 through one boundary, the ids up to there are final and leave the window.
 
 A boundary that no piece spans is always such a point.  Pieces hold a space only
-at their start, so a word and the spaces before it are a stretch of their own,
-and the ids of short stretches are remembered.
+at their start, and mostly either letters or other characters.  So a run of one
+kind and the spaces before it are a stretch of their own, and the ids of short
+stretches are remembered.
 
 Encoding is lossless: characters without a piece become bytes, as does the
 character that stands for a space in pieces when a text itself holds it.
@@ -28,20 +29,23 @@ from logosift.llm.tokens import vocabulary
 from logosift.session import ship_package
 
 SPACE = "▁"
-_STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_LETTER = r"[^\W\d_²³¹]"
+#: A run of letters or of other characters, with the spaces before it; and a whole word, for models whose pieces mix both.
+_RUN = re.compile(f"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}+")
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceCodec(dict):
     """Encoder and decoder for one model file; the mapping holds the ids of the stretches met so far."""
 
-    def __init__(self, model: bytes, remember: int = 500_000) -> None:
+    def __init__(self, model: bytes, remember: int = 300_000) -> None:
         super().__init__()
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.remember = remember
         self.matches = ahocorasick.Automaton()
         self.byte_ids = [0] * 256
         self.raw: list[bytes] = []
-        lengths = []
+        pieces = []
         for i in range(loaded.get_piece_size()):
             piece = loaded.id_to_piece(i)
             if loaded.is_byte(i):
@@ -52,48 +56,54 @@ class PieceCodec(dict):
                 self.raw.append(b"")
             else:
                 # Pieces are numbered by falling frequency, which Zipf's law turns into log-probabilities.
-                self.matches.add_word(piece, (len(piece), -math.log(i + 1.0), i))
+                self.matches.add_word(piece, (len(piece), -math.log(i + 1.0), i.to_bytes(4, "little")))
                 self.raw.append(piece.replace(SPACE, " ").encode())
-                lengths.append(len(piece))
+                pieces.append(piece)
         self.matches.make_automaton()
-        self.longest = max(lengths)
+        self.longest = max(map(len, pieces))
+        self.single = {piece for piece in pieces if len(piece) == 1}
+        self.stretches = (_RUN if all(map(_RUN.fullmatch, pieces)) else _WORD).findall
         self.unknown = -math.log(len(self.raw)) - 10.0
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of the whole text, which starts with an added space; none for null or empty text."""
+        return np.frombuffer(self.encode_bytes(text), dtype=np.int32)
+
+    def encode_bytes(self, text: str | None) -> bytes:
+        """The same ids as little-endian 32-bit numbers."""
         if not text:
-            return np.empty(0, dtype=np.int32)
+            return b""
         if len(self) > self.remember:
             self.clear()
         marked = []
         for i, part in enumerate((" " + text).split(SPACE)):
             if i:
                 marked.append(self._bytes(SPACE))
-            marked += map(self.__getitem__, _STRETCH.findall(part.replace(" ", SPACE)))
-        return np.frombuffer(b"".join(marked), dtype=np.int32)
+            marked += map(self.__getitem__, self.stretches(part.replace(" ", SPACE)))
+        return b"".join(marked)
 
     def __missing__(self, stretch: str) -> bytes:
         if len(stretch) > 48:
             return b"".join(self.search(stretch))
-        ids = self[stretch] = self._search_whole(stretch)
+        known = self.single.issuperset(stretch)
+        ids = self[stretch] = self._search_known(stretch) if known else b"".join(self.search(stretch))
         return ids
 
-    def _search_whole(self, text: str) -> bytes:
-        """The best path over a text that fits the window."""
-        score, back, piece = [0.0], [0], [-1]
-        for last, (length, value, i) in self.matches.iter(text):
-            while len(score) <= last + 1:
-                back.append(len(score) - 1)
-                score.append(score[-1] + self.unknown)
-                piece.append(-1)
-            value += score[last + 1 - length]
-            if value > score[last + 1]:
-                score[last + 1], back[last + 1], piece[last + 1] = value, last + 1 - length, i
-        while len(score) <= len(text):
-            back.append(len(score) - 1)
-            score.append(0.0)
-            piece.append(-1)
-        return self._path(text, 0, len(text), back, piece)
+    def _search_known(self, text: str) -> bytes:
+        """The best path over a short text whose characters are all pieces, so that none is taken as unknown."""
+        score = [-math.inf] * len(text) + [0.0]  # by last character; the start of the text is entry -1
+        best = [None] * len(text)
+        for last, found in self.matches.iter(text):
+            value = score[last - found[0]] + found[1]
+            if value > score[last]:
+                score[last], best[last] = value, found
+        ids, last = [], len(text) - 1
+        while last >= 0:
+            length, _, piece = best[last]
+            ids.append(piece)
+            last -= length
+        ids.reverse()
+        return b"".join(ids)
 
     def _bytes(self, char: str) -> bytes:
         return np.array([self.byte_ids[b] for b in char.encode()], dtype=np.int32).tobytes()
@@ -102,7 +112,7 @@ class PieceCodec(dict):
         """Ids of the best path over ``text``, yielded as soon as they are final."""
         window = max(window or 0, self.longest)
         first, limit = 0, 4 * window  # position of the first entry below, and entries to hold before looking
-        score, back, piece = [0.0], [0], [-1]
+        score, back, piece = [0.0], [0], [b""]
         for last, (length, value, i) in self.matches.iter(text):
             while first + len(score) <= last + 1:
                 first, limit = self._grow(text, first, limit, window, score, back, piece, out := [])
@@ -135,14 +145,14 @@ class PieceCodec(dict):
                 limit *= 2
         score.append(score[-1] + self.unknown)
         back.append(first + len(back) - 1)
-        piece.append(-1)
+        piece.append(b"")
         return first, limit
 
     def _path(self, text, first, end, back, piece) -> bytes:
         ids = []
         while end > first:
             start, i = back[end - first], piece[end - first]
-            ids.append(self._bytes(text[start:end]) if i < 0 else i.to_bytes(4, "little"))
+            ids.append(i or self._bytes(text[start:end]))
             end = start
         return b"".join(reversed(ids))
 
@@ -166,12 +176,26 @@ def _codecs(df: DataFrame, path: str | None):
 
 
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(doc_id, text, ids) for each document; null and empty texts have no ids.  Other columns are left out."""
+    """(doc_id, text, ids, restored) for each document.  Other columns are left out.
+
+    Null and empty texts have no ids.  ``restored`` tells whether decoding the
+    ids gave the text back (empty for null).
+    """
     codec = _codecs(docs, model_path)
 
     def convert(texts: pa.Array) -> pa.Array:
-        return pa.array([codec().encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
-    return docs.select("doc_id", "text", F.arrow_udf(convert, "array<int>")(F.col("text")).alias("ids"))
+        ids, ends, restored = bytearray(), [0], []
+        for text in texts:  # one by one: a batch may hold many long texts
+            text = text.as_py() or ""
+            found = codec().encode_bytes(text)
+            restored.append(codec().decode(np.frombuffer(found, dtype=np.int32).tolist()) == text)
+            ids += found
+            ends.append(len(ids) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["ids", "restored"])
+    found = F.arrow_udf(convert, "ids array<int>, restored boolean")(F.col("text"))
+    return docs.select("doc_id", "text", found.alias("found")).select("doc_id", "text", "found.ids", "found.restored")
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -179,5 +203,5 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     codec = _codecs(encoded, model_path)
 
     def convert(rows: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else codec().decode(ids) for ids in rows.to_pylist()], pa.string())
+        return pa.array((None if ids is None else codec().decode(ids) for ids in (row.as_py() for row in rows)), pa.string())
     return encoded.withColumn("decoded", F.arrow_udf(convert, "string")(F.col("ids")))

@@ -165,6 +165,15 @@ def test_pieces_round_trip_and_best_path():
         assert told + codec.unknown * sum(c not in known for c in text) == pytest.approx(best[-1])
 
 
+def test_pieces_of_odd_texts(spark, no_docs):
+    rows = [(1, None), (2, ""), (3, "a▁b  c"), (4, "x" * 5000), (4, "x" * 5000)]
+    encoded = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = pieces.decode(encoded).orderBy("doc_id").collect()
+    assert [r.decoded for r in found] == [t or "" for _, t in rows]
+    assert all(r.restored for r in found) and found[0].ids == found[1].ids == []
+    assert pieces.encode(no_docs).count() == 0
+
+
 def vectors(rng, n, dims=24):
     x = rng.standard_normal((n, dims))
     x[n // 2:] = x[:n - n // 2] + 0.05 * rng.standard_normal((n - n // 2, dims))
