@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from logosift.functions.urls import authority
 from logosift.operators import pages as pg
 from logosift.operators import probes as pr
+from logosift.plans.maintenance import upsert_snapshots
+from logosift.session import discard, materialize
 from logosift.sources import tables
-from logosift.sources.files import write_csv, write_snapshots
+from logosift.sources.files import write_csv
 
 SCRAPE_COLUMNS = ["domain", "base_url", "logo_type", "logo_url", "status", "error", "html_length"]
 COUNTERS = ("base_url_found", "base_url_not_found", "spa_suspected", "logo_found", "logo_not_found", "exception")
@@ -87,22 +89,24 @@ def no_logo_snapshots(results: DataFrame, site_pages: DataFrame) -> DataFrame:
     return chosen.join(site_pages.select("page_id", "html"), "page_id").select("name", "domain", "html")
 
 
-def run_discover(spark: SparkSession, source_root: str, out_root: str) -> dict:
-    """Run the crawl job and write its outputs under ``out_root``.
+def write_results(results: DataFrame, probe_log: DataFrame, site_pages: DataFrame, out_root: str) -> dict:
+    """Write a crawl's outputs under ``out_root`` and return its counters.
 
-    Writes ``scrapes.csv`` (overwritten), appends ``attempt_log``, writes one
-    snapshot per host into ``no_logo_pages`` (replacing earlier ones), and
-    returns the scrape counters.
+    Writes ``scrapes.csv`` (overwritten), appends ``attempt_log``, and stores one
+    snapshot per host in ``no_logo_pages``, replacing that host's earlier one.
+    ``results`` is read several times, so pass a written table.
     """
-    dl = tables.domain_list(spark, source_root)
+    write_csv(results.select(*SCRAPE_COLUMNS), f"{out_root}/scrapes.csv")
+    pr.attempt_log(probe_log).write.mode("append").parquet(f"{out_root}/attempt_log")
+    upsert_snapshots(no_logo_snapshots(results, site_pages), f"{out_root}/no_logo_pages")
+    return {r["counter"]: r["n"] for r in scrape_counters(results).collect()}
+
+
+def run_discover(spark: SparkSession, source_root: str, out_root: str) -> dict:
+    """Run the crawl job, write its outputs under ``out_root`` and return the scrape counters."""
     pl = tables.probe_log(spark, source_root)
     sp = tables.site_pages(spark, source_root)
-    results = scrape_results(dl, pl, sp).cache()
-    try:
-        write_csv(results.select(*SCRAPE_COLUMNS), f"{out_root}/scrapes.csv")
-        pr.attempt_log(pl).write.mode("append").parquet(f"{out_root}/attempt_log")
-        write_snapshots(no_logo_snapshots(results, sp), f"{out_root}/no_logo_pages")
-        counters = {r["counter"]: r["n"] for r in scrape_counters(results).collect()}
-    finally:
-        results.unpersist()
+    results = materialize(scrape_results(tables.domain_list(spark, source_root), pl, sp), "scrapes")
+    counters = write_results(results, pl, sp, out_root)
+    discard(results)
     return counters

@@ -44,7 +44,7 @@ def run_download(spark: SparkSession, scrapes: DataFrame, logo_fetches: DataFram
     new = asx.attach_content(winners, logo_fetches).cache()
     try:
         n = new.count()
-        if n:
+        if n or store is None:
             store_assets(new, store_path)
         if rejects_path:
             rejects.write.mode("append").parquet(rejects_path)

@@ -64,6 +64,17 @@ def _scrape_schema() -> T.StructType:
     return T.StructType([fields[n] for n in order])
 
 
+def upsert_snapshots(snapshots: DataFrame, path: str, run_id: int | None = None) -> None:
+    """Add one run's page snapshots to the store keyed by name; those of other hosts stay."""
+    upserts.write_batch(snapshots.select("name", "domain", "html"), path, run_id or _run_id())
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot (name, domain, html) of each host."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("name", "domain", "html")])
+    return upserts.read_latest(spark, path, schema, ["name"])
+
+
 def upsert_vectors(spark: SparkSession, incoming: DataFrame, current_path: str, quarantine_path: str,
                    run_id: int | None = None) -> None:
     """Quarantine invalid embedding rows and add the valid ones to the current-vectors table."""

@@ -3,13 +3,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logosift.functions.hashes import from_hex, to_hex
-from logosift.plans import jobs
+from logosift.plans import jobs, runs
 from logosift.plans.discover import run_discover
 from logosift.plans.download import run_download
 from logosift.plans.grouping import run_grouping
+from logosift.plans.maintenance import read_snapshots, upsert_snapshots
 from logosift.sources import tables as tb
 from logosift.sources.files import read_scrape_csv
 
@@ -30,7 +32,12 @@ def test_discover_run_writes_its_outputs(spark, table_root):
     attempts = spark.read.parquet(os.path.join(out, "attempt_log")).count()
     run_discover(spark, root, out)
     assert spark.read.parquet(os.path.join(out, "attempt_log")).count() == 2 * attempts  # appended, not replaced
-    assert spark.read.parquet(os.path.join(out, "no_logo_pages")).count() == jobs.no_logo_snapshots(spark, root).count()
+    pages = os.path.join(out, "no_logo_pages")
+    wanted = jobs.no_logo_snapshots(spark, root).count()
+    assert read_snapshots(spark, pages).count() == wanted
+    # Made-up page of another host: a run leaves the snapshots of other hosts alone.
+    upsert_snapshots(spark.createDataFrame([("other_example.html", "other.example", "<p>")], "name string, domain string, html string"), pages)
+    assert read_snapshots(spark, pages).count() == wanted + 1
 
 
 def test_download_run_resumes_without_refetching(spark, table_root):
@@ -86,3 +93,16 @@ def test_feature_summary_csv(spark, table_root):
     for r in rows:
         w = want[r.filename]
         assert (int(r.dims), r.phash_hex, json.loads(r.head)) == (w.dims, w.phash_hex, list(w.head))
+
+
+@pytest.mark.parametrize("name", [
+    "compact_probe_log", "attempt_log", "discover_logos", "no_logo_snapshots", "scan_scrape_export",
+    "scrape_rerun_upsert", "download_logos", "resume_downloads", "refresh_logo_vectors", "feature_summary",
+    "group_logo_vectors", "write_assignments", "write_cluster_folders"])
+def test_runs_write_what_they_return(spark, table_root, name):
+    root = table_root("odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
+    got, want = getattr(runs, name)(spark, root, out), getattr(jobs, name)(spark, root)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert any(files for _, _, files in os.walk(out))
