@@ -4,8 +4,9 @@ A filter is a direction on the sphere, and a vector belongs to every filter
 whose cap it lies in.  Close vectors share caps; others rarely do.  The directions
 are a random product code: one codeword from each half of the (randomly
 rotated) dimensions, so that all caps of a vector are list-decoded from two short
-tables instead of being tried one by one.  Vectors that share a filter are then
-compared exactly.
+tables instead of being tried one by one.  Several independent codes keep the share
+of close vectors without a common filter the same at every table size.  Vectors that
+share a filter are then compared exactly.
 
 A filter's members are compared in pieces of bounded size.  Each pair is counted
 only in the first filter it shares, and what leaves a task is one row per
@@ -25,24 +26,35 @@ from logosift.llm.groups import deal, forest, scan_groups
 from logosift.operators.graph import connected_components
 from logosift.session import materialize, ship_package
 
-FILTERS_PER_VECTOR = 40
-VECTORS_PER_FILTER = 80  # the code grows with the table, so that a cap's share of unrelated vectors doesn't
+FILTERS_PER_VECTOR = 20  # of each code, on average
+VECTORS_PER_FILTER = 80  # a code grows with the table, so that a cap's share of unrelated vectors doesn't
+MISSED = 0.005  # the share of pairs right at the least cosine that may have no filter in common
+TRIALS = 2000
 CHUNK = 1024
 
 
 class ProductCode:
-    """Filter directions for vectors of ``dims`` components in a table of ``rows`` vectors."""
+    """Filter directions for vectors of ``dims`` components, from ``words`` codewords for each half."""
 
-    def __init__(self, dims: int, rows: int, seed: int = 17) -> None:
-        random = np.random.default_rng(seed)
+    def __init__(self, dims: int, words: int, random: np.random.Generator) -> None:
         self.half = dims // 2
         self.turn = np.linalg.qr(random.standard_normal((dims, dims)))[0]
-        words = max(16, math.ceil(math.sqrt(FILTERS_PER_VECTOR * rows / VECTORS_PER_FILTER)))
         self.codes = [self._unit(random.standard_normal((words, d))) for d in (self.half, dims - self.half) if d]
-        # The least product of a cap, from the products of random directions with the codewords.
-        trial = self._unit(random.standard_normal((256, dims)))
-        products = [random.choice(part.ravel(), 400_000) for part in self._products(trial)]
-        self.least = float(np.quantile(sum(products), 1 - min(0.5, FILTERS_PER_VECTOR / words ** len(self.codes))))
+        self.size = words ** len(self.codes)
+        self.least = self._cap(self._unit(random.standard_normal((128, dims)))) if words > 1 else -math.inf
+
+    def _cap(self, trial: np.ndarray) -> float:
+        """The least product of a cap, so that the trial vectors lie in FILTERS_PER_VECTOR caps on average."""
+        products = [np.sort(part, axis=1) for part in self._products(trial)]
+        if len(products) == 1:
+            products.append(np.zeros((len(trial), 1)))
+        wanted = len(trial) * min(FILTERS_PER_VECTOR, self.size / 2)
+        low, high = -2.0, 2.0
+        for _ in range(30):
+            middle = (low + high) / 2
+            caps = sum(len(right) * len(left) - np.searchsorted(right, middle - left).sum() for left, right in zip(*products))
+            low, high = (middle, high) if caps >= wanted else (low, middle)
+        return low
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -68,6 +80,48 @@ class ProductCode:
         return found
 
 
+class CapFilters:
+    """Independent product codes, as many as it takes to bring close vectors together.
+
+    The larger a code, the more often two close vectors share none of its caps.  So
+    codes are added until at most MISSED of random pairs with a cosine of ``least``
+    share no filter.  Where caps would be too narrow for such pairs, as in few
+    dimensions, the codes are smaller.
+    """
+
+    def __init__(self, dims: int, rows: int, least: float, seed: int = 17) -> None:
+        random = np.random.default_rng(seed)
+        words = max(16, math.ceil(math.sqrt(FILTERS_PER_VECTOR * rows / VECTORS_PER_FILTER)))
+        self.codes: list[ProductCode] = []
+        one, other = close_pairs(TRIALS, dims, least, random)
+        while len(one) > MISSED * TRIALS:
+            code = ProductCode(dims, words, random)
+            apart = [not np.intersect1d(a, b, assume_unique=True).size for a, b in zip(code.decode(one), code.decode(other))]
+            if not self.codes and words > 1 and np.mean(apart) > 0.75:
+                words //= 2
+                continue
+            self.codes.append(code)
+            one, other = one[apart], other[apart]
+
+    def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The sorted numbers of the filters of each unit vector, over all codes."""
+        found, first = [], 0
+        for code in self.codes:
+            found.append([own + first for own in code.decode(vectors)])
+            first += code.size
+        return [np.concatenate(own) for own in zip(*found)]
+
+
+def close_pairs(n: int, dims: int, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` random unit vectors, and for each another one at the given cosine (the same one if there is one dimension)."""
+    one, side = (random.standard_normal((n, dims)) for _ in range(2))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-9)
+    other = cosine * one + math.sqrt(max(0.0, 1 - cosine * cosine)) * side
+    return one, other / np.linalg.norm(other, axis=1, keepdims=True)
+
+
 def usable(vector: str) -> Column:
     """Whether a vector is non-null, finite in every component and not zero."""
     values = F.col(vector)
@@ -122,7 +176,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding).
 
     Two vectors are linked when a filter brings them together and their cosine is
-    at least ``least``.  ``n_links`` counts the other rows a row is linked with, and
+    at least ``least``.  Of isolated pairs right at ``least``, about 1 in 200 is missed
+    whatever the number of rows; closer pairs are missed less.  ``n_links`` counts the other rows a row is linked with, and
     ``component_id`` is the smallest vec_id that links reach.
 
     Vectors that are null, zero, or hold null or non-finite components have no
@@ -139,7 +194,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
     classes = materialize(keyed.groupBy(same).agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
                                                   F.first("v").alias("v")).select(
         "same", "rep", "copies", F.transform("v", lambda x: x / norm).alias("unit")), "classes")
-    code = vectors.sparkSession.sparkContext.broadcast(ProductCode(max(dims, 1), classes.count()))
+    code = vectors.sparkSession.sparkContext.broadcast(CapFilters(max(dims, 1), classes.count(), least))
     decoded = materialize(_filters(classes.select("rep", "copies", "unit"), code), "filters")
     placed = decoded.select("rep", "copies", "unit", "filters", F.explode("filters").alias("filter"))
     shared = placed.groupBy("filter").agg(F.count(F.lit(1)).alias("members")).where("members > 1")

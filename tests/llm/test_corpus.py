@@ -195,6 +195,14 @@ def test_near_vectors_match_brute_force(spark):
     assert spherical.near_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [2_000, 200_000, 20_000_000])
+def test_isolated_close_vectors_share_a_filter_at_every_table_size(rows):
+    one, other = spherical.close_pairs(1500, 64, 0.95, np.random.default_rng(8))
+    filters = spherical.CapFilters(64, rows, 0.95)
+    missed = [not set(a) & set(b) for a, b in zip(filters.decode(one), filters.decode(other))]
+    assert np.mean(missed) <= 0.01
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROW_BLOCK", 40)
     rng = np.random.default_rng(4)
