@@ -102,6 +102,7 @@ class CapFilters:
                 continue
             self.codes.append(code)
             one, other = one[apart], other[apart]
+        self.size = sum(code.size for code in self.codes)
 
     def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The sorted numbers of the filters of each unit vector, over all codes."""
@@ -129,13 +130,30 @@ def usable(vector: str) -> Column:
                       & F.exists(values, lambda x: x != 0), F.lit(False))
 
 
-def _filters(classes: DataFrame, code) -> DataFrame:
+def _codes(classes: DataFrame, least: float, chunk: int) -> dict[int, tuple[int, CapFilters | None]]:
+    """For each length of vectors its first filter number and its filters; few vectors share a single filter."""
+    found, first = {}, 0
+    for dims, rows in sorted(classes.groupBy(F.size("unit")).count().collect()):
+        filters = CapFilters(dims, rows, least) if rows > chunk else None
+        found[dims] = first, filters
+        first += filters.size if filters else 1
+    return found
+
+
+def _filters(classes: DataFrame, codes) -> DataFrame:
     def decode(batches):
         for batch in batches:
-            x = np.array(batch.column("unit").to_pylist(), dtype=np.float64).reshape(batch.num_rows, -1)
-            own = code.value.decode(x) if batch.num_rows else []
+            units = [np.array(v, dtype=np.float64) for v in batch.column("unit").to_pylist()]
+            own = [np.zeros(1, dtype=np.int64)] * len(units)
+            lengths = np.array([len(v) for v in units])
+            for dims in np.unique(lengths).tolist():
+                first, filters = codes.value[dims]
+                at = np.flatnonzero(lengths == dims).tolist()
+                decoded = filters.decode(np.array([units[i] for i in at])) if filters else [own[i] for i in at]
+                for i, numbers in zip(at, decoded):
+                    own[i] = numbers + first
             yield pa.RecordBatch.from_arrays(
-                [batch.column("rep"), batch.column("copies"), pa.array([v.tobytes() for v in x], pa.binary()),
+                [batch.column("rep"), batch.column("copies"), pa.array([v.tobytes() for v in units], pa.binary()),
                  pa.array([f.astype(np.int64) for f in own], pa.list_(pa.int64()))], ["rep", "copies", "unit", "filters"])
     return classes.mapInArrow(decode, "rep long, copies long, unit binary, filters array<long>")
 
@@ -181,21 +199,21 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
     ``component_id`` is the smallest vec_id that links reach.
 
     Vectors that are null, zero, or hold null or non-finite components have no
-    links, and neither have vectors of a length other than the longest.
+    links.  Vectors of different lengths are never linked.
     Equal vectors, repeated rows included, are linked with each other.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.transform("embedding", lambda x: x.cast("double")).alias("v"))
-    dims = rows.where(usable("v")).agg(F.max(F.size("v")).alias("d")).first()["d"] or 0
-    keyed = rows.where(usable("v") & (F.size("v") == dims) & F.col("vec_id").isNotNull())
+    takes_part = usable("v") & F.col("vec_id").isNotNull()
+    keyed = rows.where(takes_part)
     same = F.struct(F.xxhash64("v"), F.xxhash64(F.lit(1), "v")).alias("same")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     classes = materialize(keyed.groupBy(same).agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
                                                   F.first("v").alias("v")).select(
         "same", "rep", "copies", F.transform("v", lambda x: x / norm).alias("unit")), "classes")
-    code = vectors.sparkSession.sparkContext.broadcast(CapFilters(max(dims, 1), classes.count(), least))
-    decoded = materialize(_filters(classes.select("rep", "copies", "unit"), code), "filters")
+    codes = vectors.sparkSession.sparkContext.broadcast(_codes(classes, least, chunk))
+    decoded = materialize(_filters(classes.select("rep", "copies", "unit"), codes), "filters")
     placed = decoded.select("rep", "copies", "unit", "filters", F.explode("filters").alias("filter"))
     shared = placed.groupBy("filter").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = deal(placed.join(shared, "filter"), "rep", F.col("members"), chunk).drop("members")
@@ -207,7 +225,6 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "rep").alias("component")))
     # Vectors that take no part keep a null key, which joins with nothing.
-    takes_part = usable("v") & (F.size("v") == dims) & F.col("vec_id").isNotNull()
     out = rows.select("vec_id", F.when(takes_part, same).alias("same")).join(named, "same", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

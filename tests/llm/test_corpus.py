@@ -195,6 +195,17 @@ def test_near_vectors_match_brute_force(spark):
     assert spherical.near_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_within_each_length(spark):
+    x = vectors(np.random.default_rng(9), 60, 8)
+    # Made up: a table of 8 components with one malformed row and a few rows of another length.
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)] + [(100, [1.0] * 9), (200, [1.0, 2.0]), (201, [2.0, 4.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for chunk in (16, 1024):
+        found = {r.vec_id: (r.n_links, r.component_id) for r in spherical.near_vectors(df, chunk=chunk).collect()}
+        assert found[100] == (0, 100) and found[200] == found[201] == (1, 200)
+        assert np.mean([found[i][0] > 0 for i in range(60)]) > 0.9
+
+
 @pytest.mark.parametrize("rows", [2_000, 200_000, 20_000_000])
 def test_isolated_close_vectors_share_a_filter_at_every_table_size(rows):
     one, other = spherical.close_pairs(1500, 64, 0.95, np.random.default_rng(8))
