@@ -1,7 +1,9 @@
 """Removal of passages that occur in several documents, by hashing lines and sentences.
 
-Texts are cut into units at line ends and sentence ends.  Units of enough words
-are normalised and hashed, and equal hashes are grouped over the whole corpus.
+Texts are cut into units at line ends and sentence ends.  A unit of enough words is
+a passage of its own.  A shorter one is joined with those after it, and with those
+before it, until there are enough.  Passages are normalised and hashed, and equal
+hashes are grouped over the whole corpus.
 The earliest occurrence, by doc_id and then place in the text, stays, and all
 others are removed.  The offsets of what was removed refer to the original text.
 """
@@ -18,13 +20,18 @@ from pyspark.sql import functions as F
 from logosift.session import materialize, ship_package
 
 MIN_WORDS = 8
+CHARS_PER_WORD = 3  # in scripts that put no spaces between words
 _BORDER = re.compile(r"(?:\s*\n\s*)|(?<=[.!?])\s+")
+_PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"  # Thai, Lao, Burmese and Khmer put spaces between phrases
+_UNSPACED = re.compile(f"[{_PHRASED}\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: The same borders, and those of scripts without spaces between words.
+_ANY_BORDER = re.compile(_BORDER.pattern + rf"|(?<=[。！？｡])(?![」』])\s*|(?<=[。！？｡][」』])\s*|(?<=[{_PHRASED}])\s+")
 
 
 def units(text: str) -> list[tuple[int, int]]:
     """(start, end) of each line or sentence of ``text``, without the white space between them."""
     found, at = [], 0
-    for border in _BORDER.finditer(text):
+    for border in (_BORDER if text.isascii() else _ANY_BORDER).finditer(text):
         if border.start() > at:
             found.append((at, border.start()))
         at = border.end()
@@ -33,15 +40,32 @@ def units(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def _hashed_units(docs: DataFrame, min_words: int) -> DataFrame:
+def passages(text: str, min_words: int) -> list[tuple[int, int, str]]:
+    """(start, end, normalised text) of each unit, or run of units where one is short, of at least ``min_words`` words."""
+    places = units(text)
+    plain = [" ".join(text[start:end].lower().split()) for start, end in places]
+    sizes = [p.count(" ") + (p != "") for p in plain]
+    if not text.isascii():
+        sizes = [n + len(_UNSPACED.findall(p)) // CHARS_PER_WORD for n, p in zip(sizes, plain)]
+    runs = {}
+    for i, size in enumerate(sizes):
+        for step in (1, -1) if size < min_words else (1,):
+            total, end = size, i
+            while total < min_words and 0 <= end + step < len(sizes):
+                end += step
+                total += sizes[end]
+            if total >= min_words:
+                runs[min(i, end), max(i, end)] = None
+    return [(places[a][0], places[b][1], " ".join(plain[a:b + 1])) for a, b in runs]
+
+
+def _hashed_passages(docs: DataFrame, min_words: int) -> DataFrame:
     def split(batches):
         for batch in batches:
             rows = []
             for doc_id, text_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_id", "text"))):
-                for start, end in units(text or ""):
-                    words = text[start:end].lower().split()
-                    if len(words) >= min_words:
-                        rows.append((doc_id, text_id, start, end, blake2b(" ".join(words).encode(), digest_size=16).digest()))
+                for start, end, plain in passages(text or "", min_words):
+                    rows.append((doc_id, text_id, start, end, blake2b(plain.encode(), digest_size=16).digest()))
             columns = list(zip(*rows)) if rows else [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
@@ -50,14 +74,11 @@ def _hashed_units(docs: DataFrame, min_words: int) -> DataFrame:
         split, "doc_id long, text_id long, start int, end int, digest binary")
 
 
-def cut(text: str, spans: list[tuple[int, int]], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without ``spans``, and what was removed.
-
-    A stretch between two spans that is too short to have been hashed goes with them.
-    """
+def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without ``spans``, and what was removed: spans that overlap or have only white space between them are one."""
     joined: list[list[int]] = []
     for start, end in sorted(spans):
-        if joined and (start <= joined[-1][1] or len(text[joined[-1][1]:start].split()) < min_words):
+        if joined and (start <= joined[-1][1] or text[joined[-1][1]:start].isspace()):
             joined[-1][1] = max(end, joined[-1][1])
         else:
             joined.append([start, end])
@@ -76,26 +97,30 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     All rows and other columns stay; a column named ``removed`` is replaced.  A
     null text stays null and a text may become empty.  Rows without a doc_id
     stay as they are and don't count as occurrences.  Repeated rows with the same
-    doc_id and text are one document.  Nothing is removed where only shorter
-    lines or sentences than ``min_words`` repeat.
+    doc_id and text are one document.  Nothing is removed where fewer than
+    ``min_words`` words in a row repeat; in scripts without spaces between words,
+    CHARS_PER_WORD characters count as one.
     """
     ship_package(docs.sparkSession)
     text_id = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id.alias("text_id"), "text").where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    found = materialize(_hashed_units(keyed, min_words), "units")
-    place = F.struct("doc_id", "text_id", "start")
+    found = materialize(_hashed_passages(keyed, min_words), "passages")
+    place = F.struct("doc_id", "text_id", "start", "end")
     # Counted before the shuffle, so a line that a third of all documents share is a few rows here.
     repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         F.col("first") != F.col("last")).select("digest", "first")
-    extra = found.join(repeated, "digest").where(place != F.col("first"))
+    # Runs of units overlap, so where a text repeats itself at once, what overlaps the first occurrence stays with it.
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_id") != F.col("first.text_id")) | (
+        F.col("start") >= F.col("first.end"))
+    extra = found.join(repeated, "digest").where(apart)
     spans = extra.groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
 
     def remove(texts: pa.Array, rows: pa.Array) -> pa.Array:
         new, removed = [], []
         for text, own in zip(texts.to_pylist(), rows.to_pylist()):
-            kept, gone = cut(text, [(s["start"], s["end"]) for s in own], min_words) if own else (text, [])
+            kept, gone = cut(text, [(s["start"], s["end"]) for s in own]) if own else (text, [])
             new.append(kept)
             removed.append([{"start": a, "end": b} for a, b in gone])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))

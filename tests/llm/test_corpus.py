@@ -87,6 +87,27 @@ def test_repeated_passages_keep_the_earliest(spark, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_short_lines_repeat_together_and_unique_ones_stay(spark):
+    rng = random.Random(12)
+    long, other = sentence(rng, 12), sentence(rng, 12)
+    lines = "\n".join(sentence(rng, 3) for _ in range(20))
+    chinese = "今天的天气非常好我们一起去公园散步吧。湖边有很多人在拍照也有人在安静地看书。"
+    thai = "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะกัน มีคนมากมายถ่ายรูปอยู่ริมทะเลสาบ"
+    rows = [(1, f"{long} {other}"), (2, f"{long} Only here. {other}"), (3, f"First one.\n{lines}\nLast one."),
+            (4, f"Other start.\n{lines}\nOther end."), (5, f"他说。{chinese}"), (6, f"我们听。{chinese}再见。"),
+            (7, thai), (8, f"สวัสดี {thai} ลาก่อน"), (9, "\n".join(["Yes."] * 20))]
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2].text.strip() == "Only here."
+    assert found[4].text == "Other start.\nOther end." and found[6].text == "我们听。再见。" and found[8].text == "สวัสดี ลาก่อน"
+    assert found[9].text.split() == ["Yes."] * 8
+    assert all(found[i].text == dict(rows)[i] for i in (1, 3, 5, 7))
+    for i, text in rows:
+        kept = text
+        for span in reversed(found[i].removed):
+            kept = kept[:span.start] + kept[span.end:]
+        assert kept.split() == found[i].text.split()
+
+
 def test_personal_data_matches_plain_patterns():
     def plain(text):
         found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
