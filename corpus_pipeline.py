@@ -15,8 +15,13 @@ from logosift.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language, labelled with it; those without any letters go."""
+    """Documents in a recognised language, labelled with it; those without any letters go.
+
+    Where no document has a label to learn from, all with letters stay, without a language.
+    """
     model = language.fit_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -297,3 +297,9 @@ def test_pipeline_stages_chain(spark, docs, table_root):
         df = stage(spark, df, "")
         assert df.columns == docs.columns, name
     assert df.count() > 0 and corpus_pipeline.run(spark, table_root("odd")).count() > 0
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None, None, 11), (2, "日本語", None, None, 3), (3, "1 2 3", None, None, 5), (4, None, "en", None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None)]
