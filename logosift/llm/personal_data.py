@@ -33,6 +33,15 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@]{1,256}@[^\s/<>\"']++")
 _VALUE = re.compile(r"(?:\s?(?:number|no\.?|id|key))?[\s:=#\"']{1,8}([A-Za-z0-9](?:[A-Za-z0-9_-]*[A-Za-z0-9])?)")
 
+#: Identifiers in printed groups: letters and then digits, or digits in several groups, the first of them short.
+_GROUPS = re.compile(r"(?:[A-Z]{1,3}[\x20\xA0-][0-9]{2,}(?:[\x20\xA0-][0-9]+)*(?:[\x20\xA0-][A-Z])?"
+                     r"|[A-Z]{0,3}[0-9]{1,7}(?:[\x20\xA0-][0-9]+)+)(?![A-Za-z0-9_])")
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL",
+    29: "BR EG PS QA UA", 30: "JO KW YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 
 def luhn(digits: str) -> bool:
     """Whether a digit string passes the Luhn checksum."""
@@ -40,6 +49,29 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the IBAN at ``start`` ends, in one piece or in groups; None if its length or checksum is wrong."""
+    length = _IBAN_LENGTHS.get(text[start:start + 2].upper())
+    if not length:
+        return None
+    m = re.compile(rf"[A-Za-z]{{2}}(?:[\x20\xA0-]?[A-Za-z0-9]){{{length - 2}}}(?![A-Za-z0-9])").match(text, start)
+    if not m:
+        return None
+    joined = re.sub(r"[\x20\xA0-]", "", m.group())
+    return m.end() if int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1 else None
+
+
+def _account_end(text: str, value: re.Match) -> int | None:
+    """Where the identifier that starts with ``value`` ends, or None if it is none."""
+    start, end = value.span(1)
+    if whole := iban_end(text, start):
+        return whole
+    m = _GROUPS.match(text, start)
+    if m and m.end() > end and sum(c.isdigit() for c in m.group()) >= 5 and sum(c.isalnum() for c in m.group()) >= 6:
+        return m.end()
+    return end if end - start >= 6 and sum(c.isdigit() for c in value.group(1)) >= 4 else None
+
+
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -97,10 +129,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         else:
             first = last + 1 - int(anchor[3:])
             if (first == 0 or not text[first - 1].isalnum()) and (m := _VALUE.match(text, last + 1)):
-                value = m.group(1)
-                if m.start(1) >= free["account"] and len(value) >= 6 and sum(c.isdigit() for c in value) >= 4:
-                    spans.append(("account", m.start(1), m.end(1)))
-                    free["account"] = m.end(1)
+                if m.start(1) >= free["account"] and (end := _account_end(text, m)):
+                    spans.append(("account", m.start(1), end))
+                    free["account"] = end
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return spans
 

@@ -128,6 +128,17 @@ def test_personal_data_matches_plain_patterns():
         assert [s for s in personal_data.find_spans(text) if s[0] in personal_data.BASE_KINDS] == plain(text)
 
 
+@pytest.mark.parametrize("before, value, after", [
+    # Made-up identifiers and published sample IBANs.
+    ("IBAN ", "DE89 3704 0044 0532 0130 00", " 12 times"), ("iban: ", "GB29 NWBK 6016 1331 9268 19", "."),
+    ("IBAN ", "DE89370400440532013000", " today"), ("account number ", "1234 5678 9012", " was closed"),
+    ("account ", "12-34-56 12345678", ", please"), ("passport number ", "AB 1234567", " expires"),
+    ("ssn ", "123 45 6789", ""), ("account ", "12345678", " 2 times")])
+def test_accounts_in_printed_groups(before, value, after):
+    found = [s for s in personal_data.find_spans(before + value + after) if s[0] == "account"]
+    assert found == [("account", len(before), len(before + value))]
+
+
 def test_personal_data_columns(spark, docs, no_docs):
     # Made-up personal data.
     text = "write to jo@mail.example or +1 (555) 010-9999, token = \"ab12cd34ef56\", https://me:pw@host.example/x"
