@@ -9,6 +9,9 @@ at their start, and mostly either letters or other characters.  So a run of one
 kind and the spaces before it are a stretch of their own, and the ids of short
 stretches are remembered.
 
+The scores are those of a unigram model.  A BPE model has none, so its pieces get
+scores by rank, and the ids can differ from those that its merges would give.
+
 Encoding is lossless: characters without a piece become bytes, as does the
 character that stands for a space in pieces when a text itself holds it.
 """
@@ -46,7 +49,14 @@ class PieceCodec(dict):
         self.byte_ids = [0] * 256
         self.raw: list[bytes] = []
         pieces = []
-        for i in range(loaded.get_piece_size()):
+        scores = [loaded.get_score(i) for i in range(loaded.get_piece_size())]
+        self.unknown = min(scores) - 10.0
+        if all(score == int(score) for score in scores):
+            # A BPE model holds ranks of merges, not log-probabilities.  Its pieces are numbered by falling
+            # frequency, which Zipf's law turns into log-probabilities.
+            scores = [-math.log(i + 1.0) for i in range(len(scores))]
+            self.unknown = -math.log(len(scores)) - 10.0
+        for i in range(len(scores)):
             piece = loaded.id_to_piece(i)
             if loaded.is_byte(i):
                 value = int(piece[1:-1], 16)
@@ -55,15 +65,13 @@ class PieceCodec(dict):
             elif loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i):
                 self.raw.append(b"")
             else:
-                # Pieces are numbered by falling frequency, which Zipf's law turns into log-probabilities.
-                self.matches.add_word(piece, (len(piece), -math.log(i + 1.0), i.to_bytes(4, "little")))
+                self.matches.add_word(piece, (len(piece), scores[i], i.to_bytes(4, "little")))
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 pieces.append(piece)
         self.matches.make_automaton()
         self.longest = max(map(len, pieces))
         self.single = {piece for piece in pieces if len(piece) == 1}
         self.stretches = (_RUN if all(map(_RUN.fullmatch, pieces)) else _WORD).findall
-        self.unknown = -math.log(len(self.raw)) - 10.0
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of the whole text, which starts with an added space; none for null or empty text."""

@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions, exact round trips and held-out accuracy, on small made-up rows."""
 
 import hashlib
+import io
 import os
 import random
 import re
@@ -8,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -197,6 +199,18 @@ def test_pieces_round_trip_and_best_path():
         assert told + codec.unknown * sum(c not in known for c in text) == pytest.approx(best[-1])
 
 
+def test_unigram_ids_equal_the_library():
+    rng, model = random.Random(13), io.BytesIO()
+    lines = [sentence(rng, 12) for _ in range(400)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_writer=model, model_type="unigram", vocab_size=400, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
+    codec = pieces.PieceCodec(model.getvalue())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+    for text in [sentence(rng, 30) for _ in range(50)] + ["kabanlodor 日本 ruso"]:
+        assert codec.encode(text).tolist() == library.encode(text)
+
+
 def test_pieces_of_odd_texts(spark, no_docs):
     rows = [(1, None), (2, ""), (3, "a▁b  c"), (4, "x" * 5000), (4, "x" * 5000)]
     encoded = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string"))
