@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logosift.llm import language, minhash, packing, personal_data, pieces, quality, repeats, spherical, topk
+from logosift.llm import language, minhash, packing, personal_data, pieces, quality, repeats, spherical, topk, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -72,3 +72,8 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return minhash.near_duplicates(_table(spark, root, "documents", "doc_id", "text"), width=4, percent=80)
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, its values as whole 64ths."""
+    return whitening.whiten(_table(spark, root, "embeddings", "vec_id", whitening.fixed_point("embedding").alias("x")))
