@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logosift.llm.groups import deal, forest, scan_groups
 from logosift.operators.graph import connected_components
-from logosift.session import materialize, ship_package
+from logosift.session import discard, materialize, ship_package
 
 FILTERS_PER_VECTOR = 20  # of each code, on average
 VECTORS_PER_FILTER = 80  # a code grows with the table, so that a cap's share of unrelated vectors doesn't
@@ -130,43 +130,53 @@ def usable(vector: str) -> Column:
                       & F.exists(values, lambda x: x != 0), F.lit(False))
 
 
-def _codes(classes: DataFrame, least: float, chunk: int) -> dict[int, tuple[int, CapFilters | None]]:
-    """For each length of vectors its first filter number and its filters; few vectors share a single filter."""
-    found, first = {}, 0
-    for dims, rows in sorted(classes.groupBy(F.size("unit")).count().collect()):
-        filters = CapFilters(dims, rows, least) if rows > chunk else None
-        found[dims] = first, filters
-        first += filters.size if filters else 1
-    return found
+class Filters(dict):
+    """The filters of all vectors: for each length of vectors its first filter number and its filters."""
 
+    def __init__(self, rows_by_length: list[tuple[int, int]], least: float) -> None:
+        super().__init__()
+        first = 0
+        for dims, rows in sorted(rows_by_length):
+            self[dims] = first, CapFilters(dims, rows, least)
+            first += self[dims][1].size
 
-def _filters(classes: DataFrame, codes) -> DataFrame:
+    def decode(self, units: np.ndarray) -> list[np.ndarray]:
+        """The sorted filter numbers of unit vectors of one length."""
+        first, filters = self[units.shape[1]]
+        return [own + first for own in filters.decode(units)]
+
+
+def _units(raw: list[bytes], kind: str) -> np.ndarray:
+    """Stored vectors of one length as unit vectors in double precision."""
+    x = np.frombuffer(b"".join(raw), kind).reshape(len(raw), -1).astype(np.float64)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _place(classes: DataFrame, codes, kind: str) -> DataFrame:
+    """Each vector of ``classes`` (rep, copies, v) in its stored form, with the numbers of its filters."""
     def decode(batches):
         for batch in batches:
-            units = [np.array(v, dtype=np.float64) for v in batch.column("unit").to_pylist()]
-            own = [np.zeros(1, dtype=np.int64)] * len(units)
-            lengths = np.array([len(v) for v in units])
-            for dims in np.unique(lengths).tolist():
-                first, filters = codes.value[dims]
-                at = np.flatnonzero(lengths == dims).tolist()
-                decoded = filters.decode(np.array([units[i] for i in at])) if filters else [own[i] for i in at]
-                for i, numbers in zip(at, decoded):
-                    own[i] = numbers + first
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("rep"), batch.column("copies"), pa.array([v.tobytes() for v in units], pa.binary()),
-                 pa.array([f.astype(np.int64) for f in own], pa.list_(pa.int64()))], ["rep", "copies", "unit", "filters"])
-    return classes.mapInArrow(decode, "rep long, copies long, unit binary, filters array<long>")
-
-
-def _compare(least: float):
+            raw = [np.array(v, dtype=kind).tobytes() for v in batch.column("v").to_pylist()]
+            lengths = np.array([len(v) for v in raw])
+            own = [b""] * len(raw)
+            for length in np.unique(lengths).tolist():
+                at = np.flatnonzero(lengths == length).tolist()
+                for i, numbers in zip(at, codes.value.decode(_units([raw[i] for i in at], kind))):
+                    own[i] = numbers
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("copies"), pa.array(raw, pa.binary()),
+                                              pa.array(own, pa.list_(pa.int64()))], ["rep", "copies", "v", "filters"])
+    return classes.mapInArrow(decode, "rep long, copies long, v binary, filters array<long>")
+
+
+def _compare(least: float, codes, kind: str):
     def compare(group: pa.Table) -> pa.RecordBatch | None:
         ids = group.column("rep").to_numpy()
         if len(ids) < 2:
             return None
         order = np.argsort(ids, kind="stable")
         ids = ids[order]
-        units = group.column("unit").to_pylist()
-        x = np.array([np.frombuffer(units[i], np.float64) for i in order])
+        raw = group.column("v").to_pylist()
+        x = _units([raw[i] for i in order], kind)
         linked = x @ x.T >= least
         np.fill_diagonal(linked, False)
         side = group.column("side").to_numpy()[order]
@@ -176,13 +186,15 @@ def _compare(least: float):
         if not len(near):
             return None
         linked, ids = linked[np.ix_(near, near)], ids[near]
+        # Found anew for the few vectors with links, so that no list of filters has to travel with every vector.
         current = group.column("filter")[0].as_py()
-        filters = group.column("filters").to_pylist()
-        earlier = [[f for f in filters[i] if f < current] for i in order[near]]
+        earlier = [own[:np.searchsorted(own, current)] for own in codes.value.decode(x[near])]
         owner = np.repeat(np.arange(len(near)), [len(e) for e in earlier])
-        names, column = np.unique(np.array([f for e in earlier for f in e], dtype=np.int64), return_inverse=True)
-        member = np.zeros((len(near), len(names)), dtype=np.float32)
-        member[owner, column] = 1
+        _, column, seen = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
+        shared = seen[column] > 1
+        number = np.cumsum(seen > 1) - 1
+        member = np.zeros((len(near), int((seen > 1).sum())), dtype=np.float32)
+        member[owner[shared], number[column[shared]]] = 1
         counted = linked & (member @ member.T == 0)
         copies = group.column("copies").to_numpy()[order][near]
         return pa.RecordBatch.from_arrays(
@@ -203,21 +215,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, chunk: int = CHUNK) ->
     Equal vectors, repeated rows included, are linked with each other.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.transform("embedding", lambda x: x.cast("double")).alias("v"))
+    single = vectors.schema["embedding"].dataType.elementType.typeName() == "float"
+    kind, stored = ("<f4", "array<float>") if single else ("<f8", "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(stored).alias("v"))
     takes_part = usable("v") & F.col("vec_id").isNotNull()
-    keyed = rows.where(takes_part)
     same = F.struct(F.xxhash64("v"), F.xxhash64(F.lit(1), "v")).alias("same")
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    classes = materialize(keyed.groupBy(same).agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                                  F.first("v").alias("v")).select(
-        "same", "rep", "copies", F.transform("v", lambda x: x / norm).alias("unit")), "classes")
-    codes = vectors.sparkSession.sparkContext.broadcast(_codes(classes, least, chunk))
-    decoded = materialize(_filters(classes.select("rep", "copies", "unit"), codes), "filters")
-    placed = decoded.select("rep", "copies", "unit", "filters", F.explode("filters").alias("filter"))
-    shared = placed.groupBy("filter").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = deal(placed.join(shared, "filter"), "rep", F.col("members"), chunk).drop("members")
-    found = materialize(scan_groups(met, ["filter", "low", "high"], "dst long, src long, n long", _compare(least)), "found")
+    classes = materialize(rows.where(takes_part).groupBy(same).agg(
+        F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v")), "classes")
+    lengths = [(r[0], r[1]) for r in classes.groupBy(F.size("v")).count().collect()]
+    codes = vectors.sparkSession.sparkContext.broadcast(Filters(lengths, least))
+    decoded = materialize(_place(classes.select("rep", "copies", "v"), codes, kind), "filters")
+    # Only filters with more members than a task compares need their size; there are few of them.
+    crowded = materialize(decoded.select(F.explode("filters").alias("filter")).groupBy("filter").agg(
+        F.count(F.lit(1)).alias("members")).where(F.col("members") > chunk), "crowded")
+    placed = decoded.select("rep", "copies", "v", F.explode("filters").alias("filter")).join(crowded, "filter", "left")
+    met = deal(placed, "rep", F.coalesce("members", F.lit(1)), chunk).drop("members")
+    found = materialize(scan_groups(met, ["filter", "low", "high"], "dst long, src long, n long",
+                                    _compare(least, codes, kind)), "found")
+    discard(decoded, crowded)
     counts = found.groupBy(F.col("dst").alias("rep")).agg(F.sum("n").alias("n"))
     reached = connected_components(None, found.where("src != dst"))
     named = (classes.select("same", "rep", "copies").join(counts, "rep", "left")
