@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import itertools
 import os
 import random
 import re
@@ -80,7 +81,7 @@ def test_repeated_passages_keep_the_earliest(spark, no_docs):
     own = [sentence(rng, 20) for _ in range(6)]
     rows = [(3, f"{own[0]} {passage} {own[1]}"), (1, f"{own[2]}\n{passage}\n{own[3]}"), (2, own[4]), (4, None), (5, ""),
             (None, passage), (2, own[4]), (6, "Too short. Too short.")]
-    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as removed", "2 as start")
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as removed", "2 as unit", "3 as row")
     result = {r.doc_id: r for r in repeats.remove_repeats(df).collect()}
     assert result[1].text == rows[1][1] and result[2].text == own[4] and result[6].text == rows[7][1]
     assert result[3].text == f"{own[0]} {own[1]}" and result[None].text == passage and result[4].text is None
@@ -89,25 +90,56 @@ def test_repeated_passages_keep_the_earliest(spark, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
-def test_short_lines_repeat_together_and_unique_ones_stay(spark):
+def without_repeats(rows, min_words):
+    """The kept units of each text, from all units of all texts in order."""
+    parts = {i: [p for p in re.split(r"\s*\n\s*|(?<=[.!?])\s+", text) if p] for i, text in rows}
+    seen, kept = set(), {}
+    for i in sorted(parts):
+        marks = []
+        for part in parts[i]:
+            marks.append(" ".join(part.lower().split()) in seen)
+            seen.add(" ".join(part.lower().split()))
+        kept[i], at = [], 0
+        for again, run in itertools.groupby(marks):
+            own = parts[i][at:(at := at + len(list(run)))]
+            kept[i] += [] if again and len(" ".join(own).split()) >= min_words else own
+    return kept
+
+
+@pytest.mark.parametrize("common", [1, 1000])
+def test_repeats_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    rng = random.Random(21)
+    pool = [sentence(rng, rng.randint(1, 9)) for _ in range(40)]
+    rows = []
+    for i in range(60):
+        own = [rng.choice(pool) if rng.random() < 0.3 else sentence(rng, 6) for _ in range(8)]
+        at = rng.randrange(30)
+        own[4:4] = [p.upper() if rng.random() < 0.2 else p for p in pool[at:at + rng.randint(2, 7)]]
+        rows.append((i, "".join(p + rng.choice([" ", "\n", "\n\n "]) for p in own).strip()))
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 15).collect()}
+    expected = without_repeats(rows, 15)
+    assert sum(bool(r.removed) for r in found.values()) > 20
+    for i, text in rows:
+        assert found[i].text.split() == " ".join(expected[i]).split()
+        for span in reversed(found[i].removed):
+            text = text[:span.start] + text[span.end:]
+        assert text.split() == found[i].text.split()
+
+
+def test_single_sentences_stay_and_short_lines_count_together(spark):
     rng = random.Random(12)
     long, other = sentence(rng, 12), sentence(rng, 12)
     lines = "\n".join(sentence(rng, 3) for _ in range(20))
-    chinese = "今天的天气非常好我们一起去公园散步吧。湖边有很多人在拍照也有人在安静地看书。"
+    chinese = "今天的天气非常好我们一起去公园散步吧。湖边有很多人在拍照也有人在安静地看书。" * 2
     thai = "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะกัน มีคนมากมายถ่ายรูปอยู่ริมทะเลสาบ"
     rows = [(1, f"{long} {other}"), (2, f"{long} Only here. {other}"), (3, f"First one.\n{lines}\nLast one."),
             (4, f"Other start.\n{lines}\nOther end."), (5, f"他说。{chinese}"), (6, f"我们听。{chinese}再见。"),
-            (7, thai), (8, f"สวัสดี {thai} ลาก่อน"), (9, "\n".join(["Yes."] * 20))]
+            (7, thai), (8, f"สวัสดี {thai} ลาก่อน"), (9, "\n".join(["Yes."] * 40))]
     found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found[2].text.strip() == "Only here."
     assert found[4].text == "Other start.\nOther end." and found[6].text == "我们听。再见。" and found[8].text == "สวัสดี ลาก่อน"
-    assert found[9].text.split() == ["Yes."] * 8
-    assert all(found[i].text == dict(rows)[i] for i in (1, 3, 5, 7))
-    for i, text in rows:
-        kept = text
-        for span in reversed(found[i].removed):
-            kept = kept[:span.start] + kept[span.end:]
-        assert kept.split() == found[i].text.split()
+    assert found[9].text.split() == ["Yes."]
+    assert all(found[i].text == dict(rows)[i] for i in (1, 2, 3, 7)) and found[5].text.startswith("他说。今天")
 
 
 def test_personal_data_matches_plain_patterns():
