@@ -29,12 +29,17 @@ UNDETERMINED = "und"
 DIMS = 1 << 14
 PER_LANGUAGE = 600  # training documents of each language: a fixed sample however large the corpus is
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERLIKE = re.compile(r"[^\W\d_]")  # letters, and number signs such as one half
 _PIECE = 1 << 20
 _FOLD = np.arange(128, dtype=np.uint32)
 _FOLD[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
 
+def has_letters(text: str) -> bool:
+    """Whether any character is a letter in Unicode."""
+    return any(m.group().isalpha() for m in _LETTERLIKE.finditer(text))
+
+
 def letter_ngrams(text: str) -> np.ndarray:
     """Counts of hashed sequences of two and three letters over the whole text; other ASCII characters act as spaces."""
     counts = np.zeros(DIMS, dtype=np.int64)
@@ -95,7 +100,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a score from 0 to 1; ``und`` and 0 if there are no letters or no languages were learned."""
-        if not text or not self.families or not _LETTER.search(text):
+        if not text or not self.families or not has_letters(text):
             return UNDETERMINED, 0.0
         margins = _unit(text) @ self.weights
         family, sure = svm.vote(margins[:len(self.families) * (len(self.families) - 1) // 2], len(self.families))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logosift.llm.batches import pieces
 from logosift.llm.groups import deal, forest, scan_groups
 from logosift.llm.words import shingles
 from logosift.operators.graph import connected_components
@@ -58,7 +59,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     ``set_id`` is a 128-bit digest of the shingle set, null when it is empty.
     """
     def sketch(batches):
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, width)
@@ -94,29 +95,37 @@ def _agreeing(group: pa.Table) -> pa.RecordBatch | None:
     return _links(ids[order], same >= LEAST_AGREEMENT * rows.shape[1])
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """The matrix of intersection sizes of sorted distinct arrays."""
-    n = len(sets)
+def common_counts(sets: list[np.ndarray], held: int = 1 << 20) -> np.ndarray:
+    """The matrix of intersection sizes of sorted distinct arrays, found in slices of about ``held`` elements."""
     sizes = np.array([len(s) for s in sets])
-    if n == 2:
-        both = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
-        return np.array([[sizes[0], both], [both, sizes[1]]])
+    common = np.zeros((len(sets), len(sets)))
+    edges = [np.zeros(len(sets), dtype=np.int64)]
+    slices = int(sizes.sum()) // held + 1
+    edges += [np.array([np.searchsorted(s, np.uint64(k * (1 << 64) // slices)) for s in sets]) for k in range(1, slices)]
+    edges.append(sizes)
+    for first, last in zip(edges, edges[1:]):
+        _add_common([s[a:b] for s, a, b in zip(sets, first, last)], common)
+    common[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return common.astype(np.int64)
+
+
+def _add_common(sets: list[np.ndarray], common: np.ndarray) -> None:
+    if len(sets) == 2:
+        common += len(np.intersect1d(sets[0], sets[1], assume_unique=True))
+        return
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shared = seen[column] > 1
     number = np.cumsum(seen > 1) - 1  # elements of one set alone need no column
     column, owner = number[column[shared]], owner[shared]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    common = np.zeros((n, n), dtype=np.float64)
     step = 8192
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         a, b = np.searchsorted(column, [first, first + step])
-        part = np.zeros((n, step), dtype=np.float32)
+        part = np.zeros((len(sets), step), dtype=np.float32)
         part[owner[a:b], column[a:b] - first] = 1
         common += part @ part.T
-    common[np.arange(n), np.arange(n)] = sizes
-    return common.astype(np.int64)
 
 
 def _similar(percent: int):
@@ -137,7 +146,7 @@ def _similar(percent: int):
 def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """``docs`` (doc_id, part, n, text) with the text replaced by its sorted shingle hashes."""
     def convert(batches):
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             sets = [shingles(t, width).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "part", "n")),
                                               pa.array(sets, pa.binary())], ["doc_id", "part", "n", "hashes"])

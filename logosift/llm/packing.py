@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logosift.llm.batches import pieces as slices
 from logosift.llm.tokens import ChunkEncoder, vocabulary
 from logosift.operators.ordering import with_global_rank
 from logosift.session import discard, materialize, ship_package
@@ -85,7 +86,7 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary_pa
 
     def tokenize(batches):
         encoder = ChunkEncoder(shared.value)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = encoder.ids(text) + end

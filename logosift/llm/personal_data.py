@@ -99,7 +99,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 continue  # only the first digit of a run starts a number
             if last >= free["ip"] and (m := _IP.match(text, last)):
                 free["ip"] = m.end()
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()):
+                if all(len(p) <= 3 and int(p or 0) <= 255 for p in (g.lstrip("0") for g in m.groups())):
                     spans.append(("ip", last, m.end()))
             if last >= free["card"] and (m := _CARD.match(text, last)):
                 free["card"] = m.end()

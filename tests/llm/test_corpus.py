@@ -162,6 +162,25 @@ def test_personal_data_matches_plain_patterns():
         assert [s for s in personal_data.find_spans(text) if s[0] in personal_data.BASE_KINDS] == plain(text)
 
 
+def test_numbers_with_thousands_of_zeros():
+    text = "0" * 5000 + ".1.1.1 and " + "0" * 5000 + "999.1.1.1"
+    assert personal_data.find_spans(text) == [("ip", 0, 5006)]
+
+
+def test_number_signs_are_not_letters():
+    assert not language.has_letters("½ ² ٣ Ⅷ 12_") and language.has_letters("½ é") and language.has_letters("文")
+
+
+def test_common_counts_do_not_depend_on_slices():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 64, 300, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (200, 100, 1, 250, 0)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for held in (7, 1 << 20):
+        assert minhash.common_counts(sets, held).tolist() == expected
+        assert minhash.common_counts(sets[:2], held).tolist() == [row[:2] for row in expected[:2]]
+
+
 @pytest.mark.parametrize("before, value, after", [
     # Made-up identifiers and published sample IBANs.
     ("IBAN ", "DE89 3704 0044 0532 0130 00", " 12 times"), ("iban: ", "GB29 NWBK 6016 1331 9268 19", "."),
