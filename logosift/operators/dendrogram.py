@@ -1,144 +1,117 @@
-"""The full Ward merge tree over many points, by levels of doubling cuts.
-
-Level j clusters the clusters left by level j-1 with all merges below
-``t_j = t0 * 2^j``.  Two clusters can only be closer than ``t`` in Ward
-distance if their centroids are, so each level is a centroid radius join,
-connected components and exact per-component clustering on weighted
-centroids; the Lance-Williams argument of :mod:`agglomerative` makes every
-level exact.  Merges are then ordered by height and numbered the way SciPy's
-linkage matrices are: leaves 0..n-1, the cluster made at step s is n+s.
+"""The full Ward merge tree over many points, by rounds of reciprocal nearest clusters.
+
+Two clusters that are each other's nearest are merged sooner or later whatever happens
+elsewhere, so each round finds the exact nearest cluster of every cluster and merges all
+such pairs at once.  A round writes one row for each cluster, never the pairs.  Once
+few clusters are left, the same rounds go on within one task.  Merges are then ordered
+by height and numbered the way SciPy's linkage matrices are: leaves 0..n-1, the
+cluster made at step s is n+s.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logosift.operators import hac
-from logosift.operators.agglomerative import DEFAULT_LOCAL_CAP, _components, _rac_rounds
+from logosift.operators.neighbors import closest, nearest
 from logosift.operators.ordering import with_global_rank
-from logosift.operators.radius import radius_pairs
-from logosift.session import materialize, ship_package
-
-_LEVEL_ROWS = T.StructType([
-    T.StructField("kind", T.IntegerType()),  # 0: a merge, 1: a node's cluster after the level
-    T.StructField("left", T.StringType()),
-    T.StructField("right", T.StringType()),
-    T.StructField("height", T.DoubleType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("made", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("node", T.StringType()),
-    T.StructField("label", T.StringType()),
-])
+from logosift.session import discard, materialize, ship_package
+
+IN_ONE_TASK = 3000
+_MERGES = "left long, right long, height double, size long, round int"
 
 
-def _local_ward(t: float):
-    """Ward merges below ``t`` inside one component, and each member's cluster label after them."""
+def _finish(first_round: int):
+    """All remaining merges of the clusters (id, v, w, h) of one group."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
-        ids = pdf["id"].tolist()
-        x = np.array([np.asarray(v, dtype=np.float64) for v in pdf["v"]])
-        merges = hac.nn_chain(x, hac.WARD, sizes=pdf["w"].to_numpy(dtype=np.float64))
-        smallest = list(ids)
-        rows = []
-        for seq, (a, b, h, n) in enumerate(merges):
-            la, lb = smallest[a], smallest[b]
-            smallest.append(min(la, lb))
-            if h < t:
-                rows.append((0, min(la, lb), max(la, lb), h, int(n), min(la, lb), seq, None, None))
-        roots = hac.labels_below(merges, len(ids), t)
-        first = {}
-        for leaf, r in enumerate(roots):
-            first.setdefault(int(r), ids[leaf])
-        rows.extend((1, None, None, None, None, None, None, ids[leaf], first[int(r)]) for leaf, r in enumerate(roots))
-        return pd.DataFrame(rows, columns=_LEVEL_ROWS.fieldNames())
+        pdf = pdf.sort_values("id")
+        ids, w, h = pdf["id"].to_numpy(), pdf["w"].to_numpy(), pdf["h"].to_numpy()
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["v"]])
+        found, number = [], first_round
+        while len(ids) > 1:
+            _, other, distance = closest(ids, x, w, ids, x, w, 1)
+            at = np.arange(len(ids))
+            a = np.flatnonzero((other[other] == at) & (at < other))
+            b = other[a]
+            height = np.maximum(distance[a], np.maximum(h[a], h[b]))
+            total = w[a] + w[b]
+            found.append(pd.DataFrame({"left": ids[a], "right": ids[b], "height": height, "size": total.astype(np.int64),
+                                       "round": number}))
+            x[a] = (x[a] * w[a, None] + x[b] * w[b, None]) / total[:, None]
+            w[a], h[a] = total, height
+            stays = np.ones(len(ids), dtype=bool)
+            stays[b] = False
+            ids, x, w, h = ids[stays], x[stays], w[stays], h[stays]
+            number += 1
+        return pd.concat(found)
     return run
 
 
-def ward_tree(points: DataFrame, id_col: str = "filename", vec_col: str = "coords", t0: float | None = None,
-              local_cap: int = DEFAULT_LOCAL_CAP, max_levels: int = 200) -> DataFrame:
-    """(step, left_id, right_id, height, size): all n-1 Ward merges of ``points``."""
+def _round(clusters: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """(merges, clusters after them) of one round over ``clusters`` (id, v, w, h)."""
+    best = nearest(clusters.select("id", "v", "w"))
+    back = best.select(F.col("id").alias("other"), F.col("other").alias("id"))
+    pairs = materialize(best.join(back, ["id", "other"]).where("id < other"), "pairs")
+    left = pairs.join(clusters, "id")
+    right = clusters.select(F.col("id").alias("other"), F.col("v").alias("v2"), F.col("w").alias("w2"), F.col("h").alias("h2"))
+    total = F.col("w") + F.col("w2")
+    merged = materialize(left.join(right, "other").select(
+        "id", "other", F.zip_with("v", "v2", lambda a, b: (a * F.col("w") + b * F.col("w2")) / total).alias("v"),
+        total.alias("w"), F.greatest("distance", "h", "h2").alias("h")), "merged")
+    gone = pairs.select(F.explode(F.array("id", "other")).alias("id"))
+    after = materialize(clusters.join(gone, "id", "left_anti").unionByName(merged.select("id", "v", "w", "h")), "clusters")
+    discard(best, pairs)
+    return merged.select(F.col("id").alias("left"), F.col("other").alias("right"), F.col("h").alias("height"),
+                         F.col("w").cast("long").alias("size"), F.lit(number).alias("round")), after
+
+
+def ward_tree(points: DataFrame, id_col: str = "filename", vec_col: str = "coords", in_one_task: int = IN_ONE_TASK) -> DataFrame:
+    """(step, left_id, right_id, height, size): all n-1 Ward merges of ``points``, in order of height.
+
+    Leaves are numbered in the order of ``id_col``.  Of equally near clusters the one with the smallest leaf counts
+    as nearest.  The result doesn't depend on ``in_one_task``, the number of clusters that a single task finishes.
+    """
     ship_package(points.sparkSession)
-    pts = materialize(points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v")))
-    n = pts.count()
-    leaves = with_global_rank(pts.select("id"), ["id"], "leaf")
-    if n < 2:
-        return pts.sparkSession.createDataFrame(
-            [], "step long, left_id long, right_id long, height double, size long")
-    if t0 is None:
-        t0 = 4.0
-    # Current clusters: (id = label, v = centroid, w = size).
-    nodes = materialize(pts.select("id", "v", F.lit(1.0).alias("w")))
-    all_merges = None
-    t = t0
-    for level in range(max_levels):
-        m = nodes.count()
-        if m <= 1:
-            break
-        if m <= local_cap:
-            # The remaining clusters fit one task: finish the tree there.
-            t = float("inf")
-            labelled = nodes.withColumn("component", F.lit("all")).withColumn("csize", F.lit(m))
-            pairs = None
-        else:
-            pairs = materialize(radius_pairs(nodes.select("id", "v"), t, id_col="id", vec_col="v"))
-            labelled = nodes.join(_components(nodes.select("id"), pairs), "id")
-        small = labelled.where((F.col("csize") > 1) & (F.col("csize") <= local_cap))
-        out = materialize(small.select("component", "id", "v", "w").groupBy("component").applyInPandas(
-            _local_ward(t), _LEVEL_ROWS))
-        level_merges = out.where(F.col("kind") == 0).select("left", "right", "height", "size", "made", "seq")
-        relabel = out.where(F.col("kind") == 1).select(F.col("node").alias("id"), F.col("label").alias("new"))
-        large = labelled.where(F.col("csize") > local_cap).select("id", "v", "w")
-        if large.limit(1).count():
-            large_pairs = pairs.join(large.select(F.col("id").alias("id_a")), "id_a")
-            assign, rac = _rac_rounds(large, large_pairs, hac.WARD, t)
-            level_merges = level_merges.unionByName(rac.withColumn("seq", F.lit(0).cast("long")))
-            relabel = relabel.unionByName(assign.select("id", F.col("label").alias("new")))
-        level_merges = level_merges.withColumn("level", F.lit(level))
-        all_merges = level_merges if all_merges is None else all_merges.unionByName(level_merges)
-        # Rebuild centroids of the merged clusters; nodes outside any merge keep their own label.
-        grouped = (nodes.join(relabel, "id", "left").withColumn("new", F.coalesce("new", "id"))
-                   .withColumn("_x", array_to_vector("v"))
-                   .groupBy("new").agg(F.sum("w").alias("w"), Summarizer.mean(F.col("_x"), F.col("w")).alias("_c")))
-        nodes = materialize(grouped.select(F.col("new").alias("id"), vector_to_array("_c").alias("v"), "w"))
-        t *= 2.0
-    else:
-        raise RuntimeError("merge tree did not finish")
-    return number_merges(materialize(all_merges), leaves, n)
-
-
-def number_merges(merges: DataFrame, leaves: DataFrame, n: int) -> DataFrame:
-    """SciPy-style numbering of merges given by member labels."""
-    ordered = with_global_rank(merges, ["height", "level", "seq", "made"], "_r").withColumn(
-        "step", F.col("_r") - 1).drop("_r")
-    ordered = materialize(ordered)
+    ranked = with_global_rank(points.select(F.col(id_col).alias("name"), F.col(vec_col).cast("array<double>").alias("v")),
+                              ["name"], "rank")
+    clusters = materialize(ranked.select((F.col("rank") - 1).alias("id"), "v", F.lit(1.0).alias("w"), F.lit(0.0).alias("h")),
+                           "clusters")
+    left = n = clusters.count()
+    merges = points.sparkSession.createDataFrame([], _MERGES)
+    number = 0
+    while left > max(1, in_one_task):
+        made, after = _round(clusters, number)
+        merges = merges.unionByName(made)
+        discard(clusters)
+        clusters, left, number = after, after.count(), number + 1
+    if left > 1:
+        merges = merges.unionByName(clusters.groupBy().applyInPandas(_finish(number), _MERGES))
+    return number_merges(materialize(merges, "merges"), n)
+
+
+def number_merges(merges: DataFrame, n: int) -> DataFrame:
+    """SciPy-style numbering of merges (left, right, height, size, round), clusters named by their smallest leaf."""
+    ordered = materialize(with_global_rank(merges, ["height", "round", "left"], "_r").withColumn("step", F.col("_r") - 1))
     refs = (ordered.select(F.col("left").alias("label"), "step", F.lit(0).alias("kind"), F.lit("l").alias("side"))
             .unionByName(ordered.select(F.col("right").alias("label"), "step", F.lit(0).alias("kind"),
                                         F.lit("r").alias("side")))
-            .unionByName(ordered.select(F.col("made").alias("label"), "step", F.lit(1).alias("kind"),
+            .unionByName(ordered.select(F.col("left").alias("label"), "step", F.lit(1).alias("kind"),
                                         F.lit("m").alias("side"))))
-    last_made = previous_make(refs)
-    resolved = (last_made
-                .join(leaves.select(F.col("id").alias("label"), "leaf"), "label", "left")
-                .select("step", "side",
-                        F.when(F.col("prev").isNotNull(), F.col("prev") + F.lit(n))
-                        .otherwise(F.col("leaf") - 1).alias("cid")))
+    # A cluster that no earlier merge made is a leaf.
+    resolved = previous_make(refs).select("step", "side", F.coalesce(F.col("prev") + F.lit(n), F.col("label")).alias("cid"))
     sides = resolved.groupBy("step").agg(
         F.max(F.when(F.col("side") == "l", F.col("cid"))).alias("a"),
         F.max(F.when(F.col("side") == "r", F.col("cid"))).alias("b"))
     out = ordered.select("step", "height", "size").join(sides, "step")
     return out.select("step", F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"),
-                      "height", F.col("size").cast("long").alias("size"))
+                      "height", "size")
 
 
 _PREV = T.StructType([
-    T.StructField("label", T.StringType()), T.StructField("step", T.LongType()),
+    T.StructField("label", T.LongType()), T.StructField("step", T.LongType()),
     T.StructField("side", T.StringType()), T.StructField("prev", T.LongType()),
     T.StructField("open", T.BooleanType()), T.StructField("part", T.IntegerType()),
 ])

@@ -1,83 +1,194 @@
-"""Exact k nearest neighbours by blocked matrix products.
+"""Exact nearest neighbours of every point, by blocks that the triangle inequality can skip.
 
-In high dimension pairwise distances concentrate, so no grid prunes a dense
-family of near-copies.  Points are split into blocks of bounded size; each
-task takes one (query block, data block) pair, computes the distance block
-with NumPy and keeps only the k best per query row.  No pair table is ever
-materialized: per query, k rows per block survive, and a final window keeps k.
+Points are sorted by their first coordinate and cut into blocks.  Each is first
+compared with its own block.  Its k-th best distance there rules out every block whose
+bounding box is farther away, so only to the others does a point travel.
+What leaves a task is at most k rows for each point it was asked about, and a
+task holds one block, however many points ask.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logosift.operators.ordering import with_global_rank
-from logosift.session import ship_package
-
-_OUT = "query string, neighbor string, distance double"
-
-
-def _block_topk(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        d = pdf[pdf["role"] == 1]
-        if q.empty or d.empty:
-            return pd.DataFrame({"query": [], "neighbor": [], "distance": []})
-        xq = np.array([np.asarray(v, dtype=np.float64) for v in q["v"]])
-        xd = np.array([np.asarray(v, dtype=np.float64) for v in d["v"]])
-        qid = q["id"].to_numpy(dtype=object)
-        did = d["id"].to_numpy(dtype=object)
-        diff_ok = len(xq) * len(xd) * max(xq.shape[1], 1) <= 20_000_000
-        if diff_ok:
-            diff = xq[:, None, :] - xd[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        else:
-            d2 = (np.einsum("ij,ij->i", xq, xq)[:, None] + np.einsum("ij,ij->i", xd, xd)[None, :]
-                  - 2.0 * xq @ xd.T)
-            dist = np.sqrt(np.maximum(d2, 0.0))
-        same = qid[:, None] == did[None, :]
-        dist[same] = np.inf
-        rows_q, rows_n, rows_d = [], [], []
-        order_names = np.argsort(did, kind="stable")
-        for i in range(len(qid)):
-            di = dist[i, order_names]
-            keep = np.isfinite(di)
-            idx = order_names[keep]
-            vals = di[keep]
-            if len(vals) == 0:
+from logosift.session import discard, materialize, ship_package
+
+BLOCK_ROWS = 2048
+_AXES = 3  # leading coordinates that a block's box covers, next to the distance from the origin
+_STEP = 1 << 22  # matrix entries at a time
+
+
+def _matrix(values: pa.ListArray) -> np.ndarray:
+    flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(values), -1)
+
+
+def _scale(a, b):
+    """The square of what turns a centroid distance into a Ward distance; 1 for two single points."""
+    return 2.0 * a * b / (a + b)
+
+
+def closest(ids, x, w, other_ids, others, other_w, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, other, distance) of the ``k`` nearest others of each row of ``x``, nearest first, ties to the smaller id.
+
+    ``other_ids`` ascend.  A matrix product finds the candidates; their distances are then computed from differences,
+    so results don't depend on how points are dealt into blocks.
+    """
+    found = []
+    norm, other_norm = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", others, others)
+    step = max(1, _STEP // max(len(others), 1))
+    for at in range(0, len(x), step):
+        rows = slice(at, at + step)
+        total = norm[rows, None] + other_norm[None, :]
+        scale = _scale(w[rows, None], other_w[None, :])
+        near = scale * (total - 2.0 * (x[rows] @ others.T))
+        slack = scale * total * 1e-12 + 1e-12
+        near[ids[rows, None] == other_ids[None, :]] = np.inf
+        last = min(k, len(others)) - 1
+        limit = np.partition(near + slack, last, axis=1)[:, last]
+        i, j = np.nonzero((near - slack <= limit[:, None]) & np.isfinite(near))
+        distance = np.empty(len(i))
+        for part in range(0, len(i), 1 << 16):
+            a, b = i[part:part + (1 << 16)], j[part:part + (1 << 16)]
+            apart = x[at + a] - others[b]
+            distance[part:part + (1 << 16)] = np.sqrt(scale[a, b] * np.einsum("ij,ij->i", apart, apart))
+        order = np.lexsort((j, distance, i))
+        i, j, distance = i[order], j[order], distance[order]
+        place = np.arange(len(i)) - np.searchsorted(i, i)
+        found.append((i[place < k] + at, j[place < k], distance[place < k]))
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+
+
+def _box_columns(x: np.ndarray) -> np.ndarray:
+    """Functions of a point that differ by no more than the distance of two points."""
+    return np.concatenate([x[:, :_AXES], np.linalg.norm(x, axis=1, keepdims=True)], axis=1)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(block, ids, x, w) of the points of each block, ids ascending, and then (block, ids, x, w) of those that ask."""
+    held, current = [], None
+    for batch in batches:
+        numbers = batch.column("block").to_numpy()
+        asks = batch.column("asks").to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for a, b in zip([0, *edges], [*edges, len(numbers)]):
+            if a == b:
                 continue
-            top = np.argsort(vals, kind="stable")[:k]  # names pre-sorted, so ties go to the smaller name
-            rows_q.extend([qid[i]] * len(top))
-            rows_n.extend(did[idx[top]].tolist())
-            rows_d.extend(vals[top].tolist())
-        return pd.DataFrame({"query": rows_q, "neighbor": rows_n, "distance": rows_d})
-    return run
+            part = batch.slice(a, b - a)
+            if held and (asks[a] or numbers[a] != current):
+                yield current, False, *_points(pa.Table.from_batches(held).combine_chunks())
+                held = []
+            current = int(numbers[a])
+            if asks[a]:
+                yield current, True, *_points(pa.Table.from_batches([part]))
+            else:
+                held.append(part)
+    if held:
+        yield current, False, *_points(pa.Table.from_batches(held).combine_chunks())
 
 
-def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "filename", vec_col: str = "z",
-                      block_size: int = 512) -> DataFrame:
-    """(id_col, rank, neighbor, distance): the k nearest other points of every point.
+def _points(table: pa.Table):
+    ids = table.column("id").to_numpy()
+    order = np.argsort(ids, kind="stable")
+    return ids[order], _matrix(table.column("v").combine_chunks())[order], table.column("w").to_numpy()[order]
+
 
-    Ties are broken by the neighbour id.
+_FOUND = "id long, other long, distance double, block long, v array<double>, w double"
+
+
+def nearest(points: DataFrame, k: int = 1, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, other, distance): the ``k`` nearest others of each of ``points`` (id long, v, w), ties to the smaller id.
+
+    Distances are Ward's between clusters with centroid ``v`` and ``w`` members, so those between points of weight 1
+    are Euclidean.  All vectors have one length.
     """
     ship_package(points.sparkSession)
-    pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
-    n = pts.count()
-    if n == 0:
-        return points.sparkSession.createDataFrame([], f"{id_col} string, rank int, neighbor string, distance double")
-    blocks = max(1, math.ceil(n / block_size))
-    numbered = with_global_rank(pts, ["id"], "_r").withColumn("block", (F.col("_r") % blocks).cast("int"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    as_query = numbered.select("id", "v", F.col("block").alias("qb"), F.explode(others).alias("db"),
-                               F.lit(0).alias("role"))
-    as_data = numbered.select("id", "v", F.explode(others).alias("qb"), F.col("block").alias("db"),
-                              F.lit(1).alias("role"))
-    partial = as_query.unionByName(as_data).groupBy("qb", "db").applyInPandas(_block_topk(k), _OUT)
-    w = Window.partitionBy("query").orderBy("distance", "neighbor")
-    ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("query").alias(id_col), F.col("rank").cast("int").alias("rank"), "neighbor", "distance")
+    ranked = with_global_rank(points.select("id", F.col("v").cast("array<double>").alias("v"), F.col("w").cast("double").alias("w"),
+                                            F.get("v", F.lit(0)).alias("_first")), ["_first", "id"], "_rank")
+    dealt = materialize(ranked.select("id", "v", "w", F.floor((F.col("_rank") - 1) / block_rows).alias("block"),
+                                      F.lit(False).alias("asks")), "blocks")
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    sides = [*[F.get("v", F.lit(i)) for i in range(_AXES)], norm]
+    # One row for each block.
+    boxes = dealt.groupBy("block").agg(F.min("w"), *[f(c) for c in sides for f in (F.min, F.max)]).collect()
+    table = np.array([[np.nan if c is None else c for c in row] for row in boxes], dtype=np.float64).reshape(-1, 2 + 2 * len(sides))
+    shared = points.sparkSession.sparkContext.broadcast(table)
+
+    def own(batches):
+        boxes = shared.value
+        for block, _, ids, x, w in _blocks(batches):
+            i, j, distance = closest(ids, x, w, ids, x, w, k)
+            yield _result(ids[i], ids[j], distance)
+            last = np.zeros(len(ids))
+            np.maximum.at(last, i, distance)
+            bound = np.where(np.bincount(i, minlength=len(ids)) == k, last, np.inf)
+            place = _box_columns(x)
+            sides = [*range(place.shape[1] - 1), _AXES]
+            for box in boxes:
+                if box[0] == block:
+                    continue
+                low, high = box[2::2][sides], box[3::2][sides]
+                apart = np.maximum(np.maximum(low - place, place - high), 0.0)
+                far = np.maximum(np.sqrt((apart[:, :-1] ** 2).sum(axis=1)), apart[:, -1])
+                open_rows = np.flatnonzero(np.sqrt(_scale(w, box[1])) * far * (1 - 1e-9) <= bound)
+                if len(open_rows):
+                    yield _question(int(box[0]), ids[open_rows], x[open_rows], w[open_rows])
+
+    def others(batches):
+        block = None
+        for number, asks, ids, x, w in _blocks(batches):
+            if not asks:
+                block = ids, x, w
+            else:
+                i, j, distance = closest(ids, x, w, *block, k)
+                yield _result(ids[i], block[0][j], distance)
+
+    def by_block(df: DataFrame) -> DataFrame:
+        return df.repartition("block").sortWithinPartitions("block", "asks")
+    first = materialize(by_block(dealt).mapInArrow(own, _FOUND), "own")
+    asked = first.where(F.col("block").isNotNull()).select("id", "v", "w", "block", F.lit(True).alias("asks"))
+    second = by_block(dealt.unionByName(asked)).mapInArrow(others, _FOUND)
+    found = first.where(F.col("block").isNull()).unionByName(second).select("id", "other", "distance")
+    if k == 1:
+        best = materialize(found.groupBy("id").agg(F.min(F.struct("distance", "other")).alias("b")).select(
+            "id", F.col("b.other").alias("other"), F.col("b.distance").alias("distance")), "nearest")
+    else:
+        order = Window.partitionBy("id").orderBy("distance", "other")
+        best = materialize(found.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).drop("_n"), "nearest")
+    discard(dealt, first)
+    return best
+
+
+def _record(n: int, **columns) -> pa.RecordBatch:
+    kinds = {"id": pa.int64(), "other": pa.int64(), "distance": pa.float64(), "block": pa.int64(),
+             "v": pa.list_(pa.float64()), "w": pa.float64()}
+    return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(n, kind)) for name, kind in kinds.items()], list(kinds))
+
+
+def _result(ids: np.ndarray, others: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
+    return _record(len(ids), id=pa.array(ids), other=pa.array(others), distance=pa.array(distance))
+
+
+def _question(block: int, ids: np.ndarray, x: np.ndarray, w: np.ndarray) -> pa.RecordBatch:
+    ends = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * x.shape[1])
+    return _record(len(ids), id=pa.array(ids), block=pa.array(np.full(len(ids), block)),
+                   v=pa.ListArray.from_arrays(ends, pa.array(x.ravel())), w=pa.array(w))
+
+
+def nearest_neighbors(points: DataFrame, k: int = 5, id_col: str = "filename", vec_col: str = "z",
+                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id_col, rank, neighbor, distance): the k nearest other points of every point; ties go to the smaller id."""
+    numbered = materialize(with_global_rank(points.select(F.col(id_col).alias("name"), F.col(vec_col).alias("v")), ["name"], "id"),
+                           "numbered")
+    found = nearest(numbered.select("id", "v", F.lit(1.0).alias("w")), k, block_rows)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other")).alias("rank")
+    names = numbered.select("id", "name")
+    return (found.select("id", rank, "other", "distance").join(names.withColumnRenamed("name", id_col), "id")
+            .join(names.select(F.col("id").alias("other"), F.col("name").alias("neighbor")), "other")
+            .select(id_col, "rank", "neighbor", "distance"))

@@ -58,20 +58,43 @@ def test_cluster_below_matches_brute_force(spark, method, t, local_cap):
     assert got == want
 
 
-@pytest.mark.parametrize("local_cap", [3000, 3])
-def test_ward_tree_heights_match_brute_force(spark, local_cap):
-    x, ids = _points(12, n=16)
+def _tree(spark, x, ids, in_one_task):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, coords array<double>")
-    rows = sorted(ward_tree(df, local_cap=local_cap).collect(), key=lambda r: r.step)
+    return sorted(map(tuple, ward_tree(df, in_one_task=in_one_task).collect()))
+
+
+@pytest.mark.parametrize("ties", [False, True])
+def test_ward_tree_matches_brute_force(spark, ties):
+    """The same rows whether rounds run as joins or within a task; with ties, points lie on a small grid."""
+    x, ids = _points(12, n=18)
+    if ties:
+        x = np.round(x / 4.0)
+    rows = _tree(spark, x, ids, 3000)
+    assert rows == _tree(spark, x, ids, 5)
     _, heights = _brute(x, ids, hac.WARD)
-    assert len(rows) == len(ids) - 1
-    np.testing.assert_allclose([r.height for r in rows], sorted(heights), rtol=1e-9)
-    assert rows[-1].size == len(ids)
-    made = set(range(len(ids)))
-    for s, r in enumerate(rows):
-        assert r.left_id in made and r.right_id in made and r.left_id < r.right_id
-        made -= {r.left_id, r.right_id}
-        made.add(len(ids) + s)
+    assert [r[0] for r in rows] == list(range(len(ids) - 1))
+    if not ties:
+        np.testing.assert_allclose([r[3] for r in rows], sorted(heights), rtol=1e-9)
+    members = {i: [i] for i in range(len(ids))}
+    for step, left, right, height, size in rows:
+        a, b = members.pop(left), members.pop(right)
+        assert left < right and size == len(a) + len(b)
+        np.testing.assert_allclose(height, _linkage(hac.WARD, a, b, x), rtol=1e-9, atol=1e-12)
+        members[len(ids) + step] = a + b
+    assert len(members) == 1 and [r[3] for r in rows] == sorted(r[3] for r in rows)
+
+
+@pytest.mark.parametrize("block_rows", [2048, 6])
+def test_nearest_neighbors_match_brute_force(spark, block_rows):
+    from logosift.operators.neighbors import nearest_neighbors
+
+    x, ids = _points(5, n=40)
+    x[:15] = np.round(x[:15] / 3.0)  # some ties and equal points
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, z array<double>")
+    found = {(r.filename, r["rank"]): r.neighbor for r in nearest_neighbors(df, 3, block_rows=block_rows).collect()}
+    for i, name in enumerate(ids):
+        near = sorted((np.sqrt(((x[i] - x[j]) ** 2).sum()), ids[j]) for j in range(len(ids)) if j != i)
+        assert [found[name, r] for r in (1, 2, 3)] == [n for _, n in near[:3]]
 
 
 @pytest.mark.parametrize("block_size", [2048, 5])
@@ -110,12 +133,12 @@ def test_previous_make_across_partitions(spark):
 
     rng = random.Random(8)
     rows, step = [], 0
-    for label, n in (("a", 3), ("hot", 400), ("m", 5), ("z", 2)):  # "hot" spreads over several partitions
+    for label, n in ((1, 3), (2, 400), (3, 5), (4, 2)):  # label 2 spreads over several partitions
         for _ in range(n):
             kind = rng.choice([0, 0, 1])
             rows.append((label, step, kind, "l" if kind == 0 else "m"))
             step += 1
-    refs = spark.createDataFrame(rows, "label string, step long, kind int, side string")
+    refs = spark.createDataFrame(rows, "label long, step long, kind int, side string")
     got = {(r.label, r.step): r.prev for r in previous_make(refs).collect()}
     want, last = {}, {}
     for label, st, kind, _ in rows:
