@@ -1,15 +1,18 @@
 """Distributed agglomerative clustering (average and Ward linkage) below a cut.
 
-1. All pairs closer than ``t`` come from an exact grid join.
+1. An exact grid join finds which points are closer than ``t``.  Each of its tasks
+   returns a spanning forest of its close pairs, so a family of near-copies gives
+   no quadratic table.
 2. Under average or Ward linkage no merge below ``t`` crosses a connected
    component of that pair graph (Lance-Williams: merging two clusters that are
    both at least ``t`` from a third keeps the new cluster at least ``t`` away).
 3. Components up to ``local_cap`` points are clustered exactly inside one
    task each (``applyInPandas`` with NumPy).
-4. Larger components are clustered with rounds of joins that merge every
-   reciprocal pair of nearest clusters below ``t``; for reducible linkages
-   this gives the same merges as the sequential algorithm (Sumengen et al.,
-   2021).  Only cluster pairs joined by a close point pair are candidates.
+4. Larger components are clustered in rounds that merge every reciprocal pair of
+   nearest clusters below ``t``; for reducible linkages this gives the same merges as
+   the sequential algorithm (Sumengen et al., 2021).  Ward linkage searches the nearest
+   cluster by centroids.  Average linkage has no such short cut: there, the close
+   pairs of the component are written and their distances summed up.
 
 Every result row carries ``label``: the smallest member id of its cluster.
 """
@@ -18,14 +21,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logosift.operators import hac
+from logosift.operators.dendrogram import merge_round
 from logosift.operators.graph import connected_components
+from logosift.operators.ordering import with_global_rank
 from logosift.operators.radius import euclidean, radius_pairs
 from logosift.session import materialize, ship_package
 
@@ -146,46 +149,20 @@ def _average_rounds(members: DataFrame, pairs: DataFrame, t: float, max_rounds:
     raise RuntimeError("clustering rounds did not settle")
 
 
-def _rac_rounds(members: DataFrame, pairs: DataFrame, method: str, t: float, max_rounds: int = 100000):
-    """Reciprocal-nearest-neighbour merging with joins, for large components.
-
-    ``members``: (id, v[, w]); ``pairs``: (id_a, id_b, distance) point pairs
-    closer than t.  Returns (assignment (id, label), merges (left, right,
-    height, size, made)).  Every round is written out; merges stay in a
-    table, never on the driver.  Ward distances need only cluster sizes and
-    centroids, recomputed each round; average linkage keeps sums of cross
-    distances (:func:`_average_rounds`).
-    """
-    if method != hac.WARD:
-        return _average_rounds(members, pairs, t, max_rounds)
-    spark = members.sparkSession
-    if "w" not in members.columns:
-        members = members.withColumn("w", F.lit(1.0))
-    assign = materialize(members.select("id", F.col("id").alias("label")))
-    vecs = members.select("id", "v", F.col("w").cast("double").alias("w"))
-    merges = spark.createDataFrame([], MERGE_SCHEMA)
-    for _ in range(max_rounds):
-        a = assign.select(F.col("id").alias("id_a"), F.col("label").alias("ca"))
-        b = assign.select(F.col("id").alias("id_b"), F.col("label").alias("cb"))
-        edges = (pairs.join(a, "id_a").join(b, "id_b").where(F.col("ca") != F.col("cb"))
-                 .select(F.least("ca", "cb").alias("c1"), F.greatest("ca", "cb").alias("c2")).distinct())
-        cent = (assign.join(vecs, "id").withColumn("_x", array_to_vector("v")).groupBy("label")
-                .agg(F.sum("w").alias("n"), Summarizer.mean(F.col("_x"), F.col("w")).alias("_c"))
-                .select("label", "n", vector_to_array("_c").alias("c")))
-        c1 = cent.select(F.col("label").alias("c1"), F.col("n").alias("n1"), F.col("c").alias("x1"))
-        c2 = cent.select(F.col("label").alias("c2"), F.col("n").alias("n2"), F.col("c").alias("x2"))
-        link = (edges.join(c1, "c1").join(c2, "c2")
-                .select("c1", "c2", "n1", "n2",
-                        (F.sqrt(F.lit(2.0) * F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2")))
-                         * euclidean(F.col("x1"), F.col("x2"))).alias("d")))
-        recip = materialize(_reciprocal(link.where(F.col("d") < t)))
-        if recip.limit(1).count() == 0:
-            return assign, merges
-        merges = materialize(merges.unionByName(recip))
-        remap = recip.select(F.col("right").alias("label"), F.col("left").alias("new"))
-        assign = materialize(assign.join(remap, "label", "left")
-                             .select("id", F.coalesce("new", "label").alias("label")))
-    raise RuntimeError("clustering rounds did not settle")
+def _ward_rounds(members: DataFrame, t: float) -> DataFrame:
+    """Merges (left, right, height) below ``t`` of ``members`` (id, v), by rounds over exact nearest clusters."""
+    numbered = materialize(with_global_rank(members, ["id"], "n"), "members")
+    clusters = numbered.select(F.col("n").alias("id"), "v", F.lit(1.0).alias("w"), F.lit(0.0).alias("h"))
+    merges, number = None, 0
+    while True:
+        made, clusters = merge_round(clusters, number, below=t)
+        merges, number = made if merges is None else merges.unionByName(made), number + 1
+        if not made.limit(1).count():
+            break
+    names = numbered.select("n", "id")
+    return (merges.join(names.select(F.col("n").alias("left"), F.col("id").alias("a")), "left")
+            .join(names.select(F.col("n").alias("right"), F.col("id").alias("b")), "right")
+            .select(F.col("a").alias("left"), F.col("b").alias("right"), "height"))
 
 
 def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col: str = "filename",
@@ -202,8 +179,7 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
     gc = grid_col or vec_col
     pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), F.col(gc).alias("g"))
     pts = materialize(pts)
-    pairs = materialize(radius_pairs(pts, t, id_col="id", vec_col="v", grid_col="g"))
-    comp = materialize(_components(pts, pairs))
+    comp = materialize(_components(pts, radius_pairs(pts, t, id_col="id", vec_col="v", grid_col="g", forest=True)))
     labelled = pts.join(comp, "id")
     singles = labelled.where(F.col("csize") == 1).select(
         "id", *[F.col("id").alias(f"label_{i}") for i in range(len(thresholds))])
@@ -211,10 +187,13 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
     local = small.select("component", "id", "v").groupBy("component").applyInPandas(
         _local_labels(method, thresholds), _label_schema(thresholds))
     parts = [singles, local]
-    large_ids = labelled.where(F.col("csize") > local_cap).select("id", "v")
+    large_ids = labelled.where(F.col("csize") > local_cap).select("id", "v", "g")
     if large_ids.limit(1).count():
-        large_pairs = pairs.join(large_ids.select(F.col("id").alias("id_a")), "id_a")
-        _, merges = _rac_rounds(large_ids, large_pairs, method, t)
+        if method == hac.WARD:
+            merges = _ward_rounds(large_ids.select("id", "v"), t)
+        else:
+            pairs = materialize(radius_pairs(large_ids, t, id_col="id", vec_col="v", grid_col="g"))
+            _, merges = _average_rounds(large_ids, pairs, t)
         big = large_ids.select("id")
         for i, ti in enumerate(thresholds):
             # Heights are monotone, so the merges below ti link exactly the clusters at ti.

@@ -50,11 +50,11 @@ def _finish(first_round: int):
     return run
 
 
-def _round(clusters: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """(merges, clusters after them) of one round over ``clusters`` (id, v, w, h)."""
+def merge_round(clusters: DataFrame, number: int, below: float = float("inf")) -> tuple[DataFrame, DataFrame]:
+    """(merges, clusters after them) of one round over ``clusters`` (id, v, w, h): pairs nearer than ``below`` merge."""
     best = nearest(clusters.select("id", "v", "w"))
     back = best.select(F.col("id").alias("other"), F.col("other").alias("id"))
-    pairs = materialize(best.join(back, ["id", "other"]).where("id < other"), "pairs")
+    pairs = materialize(best.join(back, ["id", "other"]).where((F.col("id") < F.col("other")) & (F.col("distance") < below)), "pairs")
     left = pairs.join(clusters, "id")
     right = clusters.select(F.col("id").alias("other"), F.col("v").alias("v2"), F.col("w").alias("w2"), F.col("h").alias("h2"))
     total = F.col("w") + F.col("w2")
@@ -83,7 +83,7 @@ def ward_tree(points: DataFrame, id_col: str = "filename", vec_col: str = "coord
     merges = points.sparkSession.createDataFrame([], _MERGES)
     number = 0
     while left > max(1, in_one_task):
-        made, after = _round(clusters, number)
+        made, after = merge_round(clusters, number)
         merges = merges.unionByName(made)
         discard(clusters)
         clusters, left, number = after, after.count(), number + 1

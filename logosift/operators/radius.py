@@ -80,13 +80,35 @@ def _block_task(t: float, inclusive: bool, skip: bool):
     return run
 
 
+def _forest_task(t: float):
+    """A spanning forest of the close pairs of one block pair: (id_a, id_b), each point with the first of its tree."""
+    find = _block_task(t, False, False)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pairs = find(pdf)
+        names, at = np.unique(np.concatenate([pairs["id_a"], pairs["id_b"]]), return_inverse=True)
+        a, b = at[:len(pairs)], at[len(pairs):]
+        label = np.arange(len(names))
+        while True:
+            new = label.copy()
+            np.minimum.at(new, a, label[b])
+            np.minimum.at(new, b, label[a])
+            new = new[new]
+            if (new == label).all():
+                break
+            label = new
+        child = np.flatnonzero(label != np.arange(len(names)))
+        return _frame(names[label[child]], names[child], np.full(len(child), np.nan))
+    return run
+
+
 def _frame(lo, hi, d) -> pd.DataFrame:
     return pd.DataFrame({"id_a": pd.Series(lo, dtype=object), "id_b": pd.Series(hi, dtype=object),
                          "distance": pd.Series(np.asarray(d, dtype=np.float64))})
 
 
 def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], block_size: int,
-                   inclusive: bool, skip: bool) -> DataFrame:
+                   inclusive: bool, skip: bool, forest: bool = False) -> DataFrame:
     """Pairs among rows of ``p`` (id, v, cell[, skip]) whose cells differ by one of ``offsets``."""
     cells = p.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nch"))
     pts = (p.join(cells, "cell")
@@ -108,7 +130,8 @@ def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], bl
     rows = side_a.unionByName(side_b)
     schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
                            T.StructField("distance", T.DoubleType())])
-    return rows.groupBy("ca", "ia", "cb", "ib").applyInPandas(_block_task(t, inclusive, skip), schema)
+    task = _forest_task(t) if forest else _block_task(t, inclusive, skip)
+    return rows.groupBy("ca", "ia", "cb", "ib").applyInPandas(task, schema)
 
 
 def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None, grid_dims: int):
@@ -129,18 +152,21 @@ def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
 
 def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
                  grid_col: str | None = None, grid_dims: int = 3, inclusive: bool = False,
-                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK, forest: bool = False) -> DataFrame:
     """(id_a, id_b, distance) for every pair with ``id_a < id_b`` and distance below ``t``.
 
     ``grid_col`` (default ``vec_col``) supplies the grid coordinates; its
     distances must not exceed those of ``vec_col`` (a projection on orthonormal
     axes qualifies).  Exact: every pair is found, whatever the data.
+
+    With ``forest``, each task returns only enough of its pairs (without distances) to connect the same points, so
+    the result grows with the points and not with the pairs.
     """
     ship_package(points.sparkSession)
     p, dims, id_type = _prepare(points, id_col, vec_col, grid_col, grid_dims)
     p = p.withColumn("cell", _cell(dims, t)).drop("g")
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)] if dims else [[0]]
-    return _pairs_in_grid(p, id_type, t, offsets, block_size, inclusive, skip=False)
+    return _pairs_in_grid(p, id_type, t, offsets, block_size, inclusive, skip=False, forest=forest)
 
 
 def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
