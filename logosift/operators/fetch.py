@@ -193,13 +193,39 @@ def fetch_logos(targets: DataFrame, transport=urllib_transport, timeout: float =
                       F.col("body").alias("content"), "error", "fetched_at")
 
 
-def fetch_pages(sites: DataFrame, transport=urllib_transport, timeouts: tuple[float, float] = PAGE_TIMEOUTS,
-                per_host: int = 4) -> DataFrame:
-    """The home page of each site of ``sites`` (domain, base_url) that has a base URL.
+def fetch_home_pages(sites: DataFrame, fetch=None, per_host: int = 4) -> DataFrame:
+    """The answer to one GET of the home page of each site of ``sites`` (domain, base_url) with a base URL.
 
-    Returns site_pages-shaped rows: (page_id, domain, url, status_code, html, fetched_at); html is null on an error.
+    Returns (domain, url, answered, status_code, final_url, html, html_length, error_kind, error, fetched_at).
+    ``final_url`` is the URL reached after redirects, against which the page's references count.  A request that fails is
+    a row with its reason.  ``fetch`` turns a table of URLs into responses; by default each is requested with
+    :func:`fetch_urls` and PAGE_TIMEOUTS.
     """
+    fetch = fetch or partial(fetch_urls, timeouts=PAGE_TIMEOUTS, per_host=per_host)
     asked = sites.select("domain", F.col("base_url").alias("url")).where(F.col("url").isNotNull())
-    got = asked.join(fetch_urls(asked, transport, timeouts=timeouts, per_host=per_host), "url")
-    return got.select(F.xxhash64("domain", "url", "fetched_at").alias("page_id"), "domain", "url", "status_code",
-                      utf8_text(F.col("body")).alias("html"), "fetched_at")
+    answers = fetch(asked.select("url").distinct())
+    html = F.col("html") if "html" in answers.columns else utf8_text(F.col("body"))
+    answered = F.col("error_kind").isNull() & F.col("status_code").isNotNull()
+    return asked.join(answers, "url", "left").select(
+        "domain", "url", answered.alias("answered"), "status_code", "final_url", html.alias("html"),
+        F.char_length(html).cast("long").alias("html_length"), "error_kind", "error", "fetched_at")
+
+
+def recorded_pages(site_pages: DataFrame):
+    """A ``fetch`` for :func:`fetch_home_pages` that answers from pages stored earlier, the latest for each URL."""
+    def fetch(urls: DataFrame) -> DataFrame:
+        latest = site_pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("p")).select("p.page_id")
+        pages = site_pages.join(latest, "page_id", "left_semi").select("url", "status_code", "html", "fetched_at")
+        missing = F.col("status_code").isNull()
+        return urls.join(pages, "url", "left").select(
+            "url", "status_code", F.when(~missing, F.col("url")).alias("final_url"), "html",
+            F.when(missing, "not_recorded").alias("error_kind"), F.when(missing, "no stored page has this URL").alias("error"),
+            "fetched_at")
+    return fetch
+
+
+def answered_pages(answers: DataFrame) -> DataFrame:
+    """The answered home pages in the form of site_pages, each under the URL that was reached."""
+    return answers.where("answered").select(
+        F.xxhash64("domain", "url", "fetched_at").alias("page_id"), "domain", F.coalesce("final_url", "url").alias("url"),
+        "status_code", "html", "fetched_at")

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logosift.operators import assets as asx
+from logosift.session import materialize
 
 ASSET_COLUMNS = ["filename", "domain", "ext", "logo_url", "content", "size"]
 
@@ -51,3 +53,17 @@ def run_download(spark: SparkSession, scrapes: DataFrame, logo_fetches: DataFram
     finally:
         new.unpersist()
     return n
+
+
+def add_files(spark: SparkSession, assets: DataFrame, store_path: str) -> DataFrame:
+    """Add files (filename, domain, ext, content, size) that the store doesn't have yet.
+
+    Returns (filename, domain, ext, size, added).  Adding the same files again adds nothing.
+    """
+    stored = read_store(spark, store_path)
+    known = assets.select("filename").limit(0) if stored is None else stored.select("filename")
+    known = materialize(known.distinct(), "stored")
+    store_assets(assets.join(known, "filename", "left_anti").withColumn("logo_url", F.lit(None).cast("string")), store_path)
+    return assets.select("filename", "domain", "ext", "size").join(
+        known.withColumn("stored", F.lit(True)), "filename", "left").select(
+        "filename", "domain", "ext", "size", F.col("stored").isNull().alias("added"))

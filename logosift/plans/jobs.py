@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logosift.operators import assets as asx
+from logosift.operators import changes as chg
 from logosift.operators import domains as dom
 from logosift.operators import hac
 from logosift.operators import images as img
@@ -22,6 +23,7 @@ from logosift.operators import vectors as vx
 from logosift.operators.agglomerative import cluster_below
 from logosift.operators.dedup import dedup_greedy as _dedup
 from logosift.operators.dendrogram import ward_tree
+from logosift.operators.families import hash_family_drift as _family_drift
 from logosift.operators.hamming import near_duplicate_pairs as _near_pairs
 from logosift.operators.neighbors import nearest_neighbors
 from logosift.operators.radius import approx_radius_pairs as _approx_pairs
@@ -157,6 +159,21 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
                               tb.scrape_export(spark, root), tb.logo_fetches(spark, root))
 
 
+def logo_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which sites changed, gained or lost their logo between the earlier scrape and the current crawl."""
+    return chg.logo_changes(scrape_rerun_upsert(spark, root), discover_logos(spark, root))
+
+
+def home_page_refetches(spark: SparkSession, root: str) -> DataFrame:
+    """Sites whose home page was fetched several times, and whether it still gives the same logo."""
+    return chg.home_page_refetches(tb.site_pages(spark, root), tb.page_refetches(spark, root))
+
+
+def merge_site_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Listed names that lead to the same website, so that aliases don't pass for sites sharing a logo."""
+    return chg.merge_site_aliases(tb.domain_list(spark, root), tb.probe_log(spark, root))
+
+
 # ---- scrape export and downloads ---------------------------------------------
 
 def downloadable_scrapes(spark: SparkSession, root: str) -> DataFrame:
@@ -266,6 +283,11 @@ def hash_components(spark: SparkSession, root: str) -> DataFrame:
     return lh.hash_components(refresh_logo_vectors(spark, root))
 
 
+def hash_family_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The families of near-identical logos that each hash refresh made, merged, split or added to."""
+    return _family_drift(refresh_logo_vectors(spark, root), tb.hash_refreshes(spark, root))
+
+
 def dedup_greedy(spark: SparkSession, root: str) -> DataFrame:
     """Greedy near-duplicate removal in filename order, with each dropped row's representative."""
     return _dedup(refresh_logo_vectors(spark, root))

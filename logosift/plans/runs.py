@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logosift.operators import assets as asx
+from logosift.operators import changes as chg
+from logosift.operators import fetch as fx
 from logosift.operators import probes as pr
 from logosift.operators.logo_hashes import feature_summary as summarize
 from logosift.operators.vectors import refresh_logo_vectors as current_vectors
 from logosift.plans import discover, grouping, maintenance
-from logosift.plans.download import read_store, run_download
+from logosift.plans.download import add_files, read_store, run_download
 from logosift.session import materialize, scratch_path
 from logosift.sources import tables as tb
-from logosift.sources.files import write_csv
+from logosift.sources.files import folder_assets, read_logo_folder, write_csv
 from logosift.sources.files import write_cluster_folders as write_folders
 
 _log = logging.getLogger(__name__)
@@ -53,6 +55,39 @@ def discover_logos(spark: SparkSession, root: str, out: str | None = None) -> Da
     return results.select(*discover.SCRAPE_COLUMNS)
 
 
+def fetch_home_pages(spark: SparkSession, root: str, out: str | None = None, fetch=None) -> DataFrame:
+    """Fetch the home page of every site with a base URL; write the pages like site_pages and the failures with their reasons.
+
+    Requests are answered from the stored pages unless ``fetch`` sends them out, for example
+    ``partial(fetch_urls, transport=http_transport(headers=...), timeouts=PAGE_TIMEOUTS)``.
+    """
+    out = out or scratch_path(spark, "home_pages")
+    sites = pr.resolve_base_urls(tb.probe_log(spark, root))
+    answers = materialize(fx.fetch_home_pages(sites, fetch or fx.recorded_pages(tb.site_pages(spark, root))), "answers")
+    fx.answered_pages(answers).write.mode("append").parquet(f"{out}/site_pages")
+    answers.where("not answered").select("domain", "url", "error_kind", "error", "fetched_at").write.mode("append").parquet(
+        f"{out}/failures")
+    return answers.select("domain", "url", "answered", "status_code", "html", "html_length")
+
+
+def resume_crawl(spark: SparkSession, root: str, out: str | None = None, stop_time=chg.DEFAULT_STOP_TIME) -> DataFrame:
+    """Keep the probes logged before the crawl stopped at ``stop_time``; returns the next URL of each unfinished search."""
+    out = out or scratch_path(spark, "stopped_crawl")
+    tb.probe_log(spark, root).where(F.col("fetched_at") < F.lit(stop_time)).write.parquet(f"{out}/probe_log")
+    return chg.next_probes(tb.domain_list(spark, root), spark.read.parquet(f"{out}/probe_log"))
+
+
+def load_logo_folder(spark: SparkSession, root: str, out: str | None = None, folder: str | None = None) -> DataFrame:
+    """Add the logo files of a folder to the asset store, beside the downloaded ones; files stored already stay as they are.
+
+    The files come from ``folder``, or from the folder listing among the tables.
+    """
+    out = out or scratch_path(spark, "logos")
+    run_download(spark, tb.scrape_export(spark, root), tb.logo_fetches(spark, root), f"{out}/store")
+    files = read_logo_folder(spark, folder) if folder else tb.logo_files(spark, root)
+    return add_files(spark, folder_assets(files), f"{out}/store")
+
+
 def no_logo_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the pages of sites without a logo, one per site host, replacing earlier ones; returns the store."""
     out = out or scratch_path(spark, "no_logo_pages")

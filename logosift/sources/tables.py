@@ -115,6 +115,18 @@ def logo_vectors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "logo_vectors")
 
 
+def hash_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "hash_refreshes")
+
+
+def logo_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "logo_files")
+
+
+def page_refetches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "page_refetches")
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table of the workload as a stream of its files, with the declared schema.
 

@@ -1,10 +1,11 @@
 """Fetch jobs with recorded responses in place of the network."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from logosift.operators.fetch import fetch_logos, fetch_pages, probe_sites
+from logosift.operators.fetch import answered_pages, fetch_home_pages, fetch_logos, fetch_urls, probe_sites
 from logosift.operators.pages import resolve_logo_urls
 from logosift.operators.probes import resolve_base_urls
 
@@ -73,6 +74,25 @@ def test_from_domains_to_logo_urls(spark):
     domains = spark.createDataFrame([("late.example",), ("nowhere.example",)], "domain string")
     probes = probe_sites(domains, fake_transport)
     assert all(len(r.body_head or b"") <= 1024 for r in probes.collect())
-    pages = fetch_pages(resolve_base_urls(probes), fake_transport)
+    pages = answered_pages(fetch_home_pages(resolve_base_urls(probes), partial(fetch_urls, transport=fake_transport)))
     assert [(r.domain, r.status_code) for r in pages.collect()] == [("late.example", 200)]
     assert resolve_logo_urls(pages).first().logo_url == "https://www.late.example/f.ico"
+
+
+def redirecting_transport(method, url, connect_timeout, read_timeout):
+    if "down" in url:
+        return fake_transport(method, url, connect_timeout, read_timeout)
+    page = b"<link rel=icon href=icons/f.ico>"
+    return dict(fake_transport(method, url, connect_timeout, read_timeout), status_code=200, body=page, body_length=len(page),
+                final_url="https://new.example/shop/", error_kind=None, error=None)
+
+
+def test_references_count_from_the_page_reached(spark):
+    sites = spark.createDataFrame([("old.example", "https://old.example"), ("down.example", "https://down.example"),
+                                   ("none.example", None)], "domain string, base_url string")
+    answers = fetch_home_pages(sites, partial(fetch_urls, transport=redirecting_transport)).cache()
+    found = {r.domain: r for r in answers.collect()}
+    assert set(found) == {"old.example", "down.example"}
+    assert found["old.example"].url == "https://old.example" and found["old.example"].answered
+    assert not found["down.example"].answered and found["down.example"].error == "name does not resolve"
+    assert [r.logo_url for r in resolve_logo_urls(answered_pages(answers)).collect()] == ["https://new.example/shop/icons/f.ico"]

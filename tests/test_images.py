@@ -104,24 +104,6 @@ def test_image_jobs(spark):
     assert feats["a_example.png"].phash == feats["b_example.ico"].phash
 
 
-def test_asset_folder_round_trip(spark):
-    import os
-    import tempfile
-
-    from logosift.sources.files import read_asset_folder
-
-    folder = tempfile.mkdtemp(prefix="assets-")
-    body = _png(np.full((3, 3, 4), 200, dtype=np.uint8))
-    for name, data in (("shop_example.png", body), ("cafe_test.ico", _ico(body, 3, 3)), (".hidden.png", body)):
-        with open(os.path.join(folder, name), "wb") as fh:
-            fh.write(data)
-    os.makedirs(os.path.join(folder, "nested"))
-    rows = {r.filename: r for r in read_asset_folder(spark, folder).collect()}
-    assert set(rows) == {"shop_example.png", "cafe_test.ico"}
-    assert rows["shop_example.png"].domain == "shop.example" and rows["cafe_test.ico"].ext == ".ico"
-    assert bytes(rows["shop_example.png"].content) == body
-
-
 def _pb_varint(n):
     out = bytearray()
     while True:
