@@ -165,6 +165,84 @@ def nearest(points: DataFrame, k: int = 1, block_rows: int = BLOCK_ROWS) -> Data
     return best
 
 
+def nearest_cluster(points: DataFrame, clusters: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, cluster, distance): for each of ``points`` (id, own, v) the nearest of ``clusters`` (id, v) other than ``own``.
+
+    Clusters are held in blocks, past which all points stream.
+    """
+    ship_package(points.sparkSession)
+    blocks = -(-clusters.count() // block_rows) or 1
+    held = clusters.select("id", "v", F.lit(1.0).alias("w"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+                           F.lit(False).alias("asks"))
+    # A point asks under the number of its own cluster, which is left out, and keeps its own number as ``w``.
+    asking = points.select(F.col("own").alias("id"), "v", F.col("id").cast("double").alias("w"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                           F.lit(True).alias("asks"))
+
+    def run(batches):
+        block = None
+        for _, asks, ids, x, w in _blocks(batches):
+            if not asks:
+                block = ids, x, w
+            elif block:
+                i, j, distance = closest(ids, x, np.ones(len(ids)), *block, 1)
+                yield _result(w[i].astype(np.int64), block[0][j], distance)
+    found = held.unionByName(asking).repartition("block").sortWithinPartitions("block", "asks").mapInArrow(run, _FOUND)
+    return found.groupBy("id").agg(F.min(F.struct("distance", "other")).alias("b")).select(
+        "id", F.col("b.other").alias("cluster"), F.col("b.distance").alias("distance"))
+
+
+def nearest_by_mean(points: DataFrame, members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, cluster, distance): for each of ``points`` (id, v) the cluster of ``members`` (cluster, v) with the smallest mean
+    distance to its members.
+
+    Blocks of points are held while members stream past, cluster by cluster, so a cluster may have any size.
+    """
+    ship_package(points.sparkSession)
+    blocks, parts = -(-points.count() // block_rows) or 1, -(-members.count() // (8 * block_rows)) or 1
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    held = points.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("_a"), every(parts).alias("_b"),
+                         F.lit(False).alias("asks"))
+    passing = members.select(F.col("cluster").alias("id"), "v", every(blocks).alias("_a"), F.pmod(
+        F.xxhash64("cluster"), F.lit(parts)).alias("_b"), F.lit(True).alias("asks"))
+
+    def run(batches):
+        held, best = None, None
+
+        def close():
+            mean = total / n
+            better = mean < best[1]
+            best[0][better], best[1][better] = cluster, mean[better]
+        for _, asks, ids, x, _ in _blocks(batches):
+            if not asks:
+                if held and n:
+                    close()
+                if best:
+                    yield _result(held[0], *best)
+                held, best = (ids, x), (np.full(len(ids), -1), np.full(len(ids), np.inf))
+                cluster, total, n = None, np.zeros(len(ids)), 0
+                continue
+            if not held:
+                continue
+            for at in range(len(ids)):
+                if ids[at] != cluster:
+                    if n:
+                        close()
+                    cluster, total, n = ids[at], np.zeros(len(held[0])), 0
+                total += np.sqrt(((held[1] - x[at]) ** 2).sum(axis=1))
+                n += 1
+        if held:
+            if n:
+                close()
+            yield _result(held[0], *best)
+    rows = held.unionByName(passing).select("id", "v", F.lit(1.0).alias("w"), (F.col("_a") * parts + F.col("_b")).alias("block"), "asks")
+    found = rows.repartition("block").sortWithinPartitions("block", "asks", "id").mapInArrow(run, _FOUND).where("other >= 0")
+    return found.groupBy("id").agg(F.min(F.struct("distance", "other")).alias("b")).select(
+        "id", F.col("b.other").alias("cluster"), F.col("b.distance").alias("distance"))
+
+
 def _record(n: int, **columns) -> pa.RecordBatch:
     kinds = {"id": pa.int64(), "other": pa.int64(), "distance": pa.float64(), "block": pa.int64(),
              "v": pa.list_(pa.float64()), "w": pa.float64()}

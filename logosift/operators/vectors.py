@@ -64,11 +64,11 @@ def assemble_vectors(logo_vectors: DataFrame) -> DataFrame:
 
 def column_moments(df: DataFrame, col: str) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, mean, population deviation) of an array column."""
+    if df.select(col).first() is None:  # MLlib's summary fails without rows
+        return 0, np.zeros(0), np.zeros(0)
     vec = df.select(array_to_vector(F.col(col)).alias("_v"))
     row = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")).first()
     s = row["s"]
-    if s is None or s["count"] == 0:
-        return 0, np.zeros(0), np.zeros(0)
     n = int(s["count"])
     mean = s["mean"].toArray()
     var = s["variance"].toArray() * ((n - 1) / n) if n > 1 else np.zeros_like(mean)
@@ -80,11 +80,16 @@ def standardize(df: DataFrame, col: str = "features", out: str = "z") -> DataFra
     n, mean, dev = column_moments(df, col)
     if n == 0:
         return df.withColumn(out, F.array().cast("array<double>"))
+    return scale(df, mean, dev, col, out)
+
+
+def scale(df: DataFrame, mean: np.ndarray, dev: np.ndarray, col: str = "features", out: str = "z") -> DataFrame:
+    """Add ``out``: ``col`` as z-scores by known means and deviations."""
     safe = np.where(dev > 0, dev, 1.0)
-    scale = np.where(dev > 0, 1.0 / safe, 0.0)
+    factor = np.where(dev > 0, 1.0 / safe, 0.0)
     # Arrays of d doubles: a bounded literal, shipped with the plan.
     m = F.lit(mean.tolist())
-    s = F.lit(scale.tolist())
+    s = F.lit(factor.tolist())
     z = F.zip_with(F.zip_with(F.col(col), m, lambda x, mu: x - mu), s, lambda c, k: c * k)
     return df.withColumn(out, z)
 

@@ -29,6 +29,7 @@ from logosift.operators.neighbors import nearest_neighbors
 from logosift.operators.radius import approx_radius_pairs as _approx_pairs
 from logosift.operators.radius import radius_pairs as _radius_pairs
 from logosift.plans import discover as dsc
+from logosift.plans import fitted as fit
 from logosift.plans import grouping as grp
 from logosift.plans import reports as rep
 from logosift.session import materialize
@@ -37,6 +38,7 @@ from logosift.sources import tables as tb
 CUT_AVERAGE = 5.0
 CUT_WARD = 6.0
 RECUT_THRESHOLDS = (4.0, 5.0, 6.0, 8.0)
+COMPARED_CUTS = (2.0, 5.0, 10.0, 20.0)
 
 
 # ---- domain list and probes -------------------------------------------------
@@ -352,6 +354,11 @@ def cut_tree(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def compare_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Number, size and separation of the average-linkage clusters at several cuts, to help choose one."""
+    return fit.compare_cuts(materialize(pca_by_variance(spark, root), "reduced"), COMPARED_CUTS)
+
+
 def number_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster numbers 0.. in order of each cluster's first filename."""
     return grp.number_clusters(cluster_average(spark, root))

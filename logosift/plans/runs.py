@@ -8,6 +8,7 @@ reports are logged.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from logosift.operators import fetch as fx
 from logosift.operators import probes as pr
 from logosift.operators.logo_hashes import feature_summary as summarize
 from logosift.operators.vectors import refresh_logo_vectors as current_vectors
-from logosift.plans import discover, grouping, maintenance
+from logosift.plans import discover, fitted, grouping, maintenance
 from logosift.plans.download import add_files, read_store, run_download
 from logosift.session import materialize, scratch_path
 from logosift.sources import tables as tb
 from logosift.sources.files import folder_assets, read_logo_folder, write_csv
 from logosift.sources.files import write_cluster_folders as write_folders
 
+DEFAULT_CUTOFF = datetime(2026, 3, 28, 12)
+
 _log = logging.getLogger(__name__)
 
 
@@ -178,3 +181,17 @@ def write_cluster_folders(spark: SparkSession, root: str, out: str | None = None
     _log.info("logos without a stored file: %d", grouping.missing_files(grouped, assets))
     written = spark.read.schema("filename string, content binary, cluster_id long").parquet(out)
     return written.select("cluster_id", "filename", F.length("content").cast("long").alias("size"))
+
+
+def assign_new_logos(spark: SparkSession, root: str, out: str | None = None, cutoff: datetime = DEFAULT_CUTOFF,
+                     fit: str | None = None) -> DataFrame:
+    """Sort logos extracted from ``cutoff`` on into the clusters of the grouping of the earlier ones.
+
+    The grouping is fitted once and kept under ``out``; pass its folder as ``fit`` to sort later logos into it.
+    """
+    vectors = tb.logo_vectors(spark, root)
+    early = F.col("extracted_at") < F.lit(cutoff)
+    if fit is None:
+        fit = out or scratch_path(spark, "fitted_grouping")
+        fitted.fit_grouping(vectors.where(early), fit)
+    return fitted.assign_logos(spark, vectors.where(~early), fit)
