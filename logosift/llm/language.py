@@ -123,7 +123,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = [shared.value.predict(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.string()),
                                            pa.array([b for _, b in found], pa.float64())], ["lang", "score"])
-    guess = F.arrow_udf(predict, "lang string, score double")(F.col("text"))
+    # Not to be computed a second time for a filter on the result.
+    guess = F.arrow_udf(predict, "lang string, score double").asNondeterministic()(F.col("text"))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess.alias("_guess")).select(
         *kept, F.col("_guess.lang").alias("lang_pred"), F.col("_guess.score").alias("score"))

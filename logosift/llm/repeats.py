@@ -137,7 +137,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # The rows travel as one column, so their names can't clash with those used here.
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *keys).join(
         repeated, ["doc_id", "text_id"], "left")
-    cleaned = F.arrow_udf(remove, "text string, removed array<struct<start:int,end:int>>")(F.col("row.text"), F.col("repeated"))
+    # Not to be computed a second time for a filter on the result.
+    remover = F.arrow_udf(remove, "text string, removed array<struct<start:int,end:int>>").asNondeterministic()
+    cleaned = remover(F.col("row.text"), F.col("repeated"))
     return joined.select("row", cleaned.alias("cleaned")).select(
         *[F.coalesce("cleaned.text", "row.text").alias(c) if c == "text" else F.col(f"row.`{c}`")
           for c in docs.columns if c != "removed"], F.col("cleaned.removed").alias("removed"))
