@@ -14,7 +14,6 @@ from logosift.operators import assets as asx
 from logosift.operators import changes as chg
 from logosift.operators import domains as dom
 from logosift.operators import hac
-from logosift.operators import images as img
 from logosift.operators import logo_hashes as lh
 from logosift.operators import pages as pg
 from logosift.operators import probes as pr
@@ -405,66 +404,11 @@ def write_cluster_folders(spark: SparkSession, root: str) -> DataFrame:
     return files.select("cluster_id", "filename", "size")
 
 
-# ---- stored logo files: decoding and image features -----------------------------------
-
-def _stored_assets(spark: SparkSession, root: str) -> DataFrame:
-    return img.spread_images(materialize(download_logos(spark, root)))
-
-
-def decode_images(spark: SparkSession, root: str) -> DataFrame:
-    """Stored logos decoded to RGBA, or the reason they cannot be."""
-    return img.decode_images(_stored_assets(spark, root))
-
-
-def normalize_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded logos on white at 128x128, with their gray images."""
-    return img.normalize_images(decode_images(spark, root))
-
-
-def _features(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> DataFrame:
-    return img.image_features(normalize_images(spark, root), kinds)
-
-
-def dct_features(spark: SparkSession, root: str) -> DataFrame:
-    """384 DCT values per logo from the 32x32 gray image."""
-    return _features(spark, root, ("dct",))
-
-
-def hog_features(spark: SparkSession, root: str) -> DataFrame:
-    """1,764 oriented-gradient values per logo from the 128x128 gray image."""
-    return _features(spark, root, ("hog",))
-
-
-def color_histograms(spark: SparkSession, root: str) -> DataFrame:
-    """96 colour histogram values per logo, jointly normalised."""
-    return _features(spark, root, ("histogram",))
-
-
-def perceptual_hashes(spark: SparkSession, root: str) -> DataFrame:
-    """A 64-bit perceptual hash per logo."""
-    return _features(spark, root, ("phash",))
-
-
-def handcrafted_features(spark: SparkSession, root: str) -> DataFrame:
-    """DCT, HOG and histogram values (2,244) per logo, with its hash."""
-    return img.handcrafted_features(normalize_images(spark, root))
-
-
-def group_logo_files(spark: SparkSession, root: str) -> DataFrame:
-    """The grouping job from stored logo bytes, with handcrafted features."""
-    return grp.group_logo_files(download_logos(spark, root))
-
-
 def multi_site_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of the embedding grouping that hold logos of at least two different sites."""
     return rep.multi_site_clusters(group_logo_vectors(spark, root))
 
 
-def decode_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Stored logos per decoding outcome, to see which formats the image jobs can use."""
-    return rep.decode_outcomes(decode_images(spark, root))
-
-
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many logos remain after each stage: downloaded, extracted, duplicates removed, clusters."""
     return grp.stage_funnel(download_logos(spark, root), group_logo_vectors(spark, root))

@@ -53,12 +53,6 @@ def multi_site_clusters(grouped: DataFrame) -> DataFrame:
     return per.where(F.col("domains") >= 2)
 
 
-def decode_outcomes(decoded: DataFrame) -> DataFrame:
-    """Stored logos per decoding outcome: 'decoded' or the reason a body could not be decoded."""
-    outcome = F.coalesce(F.col("error"), F.lit("decoded"))
-    return decoded.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("files"))
-
-
 def run_feature_summary(spark: SparkSession, root: str, path: str) -> int:
     """Write the embedding summary as CSV (header, overwrite; ``head`` as JSON text); return its row count."""
     summary = feature_summary(refresh_logo_vectors(tables.logo_vectors(spark, root))).persist()

@@ -429,12 +429,14 @@ def test_added_reports(spark, table_root):
     want = {k: (v[0], len(v[1]), v[2]) for k, v in per.items() if len(v[1]) >= 2}
     got = {r.cluster_id: (r.files, r.domains, r.first_filename) for r in jobs.multi_site_clusters(spark, root).collect()}
     assert got == want
-    decoded = jobs.decode_images(spark, root).collect()
-    counts = {}
-    for r in decoded:
-        counts[r.error or "decoded"] = counts.get(r.error or "decoded", 0) + 1
-    assert {r.outcome: r.files for r in jobs.decode_outcomes(spark, root).collect()} == counts
-    assert sum(counts.values()) == jobs.download_logos(spark, root).count()
+
+
+@pytest.mark.parametrize("job", ["validate_assets", "sniff_formats"])
+def test_image_bytes_are_not_shuffled(spark, table_root, job):
+    plan = getattr(jobs, job)(spark, table_root("odd"))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [i for i, line in enumerate(plan.splitlines()) if "Exchange" in line]
+    scans = [line for line in plan.splitlines() if "content#" in line and "FileScan" not in line]
+    assert exchanges and all("Exchange" not in line and "HashAggregate" not in line for line in scans)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
