@@ -9,8 +9,11 @@ at their start, and mostly either letters or other characters.  So a run of one
 kind and the spaces before it are a stretch of their own, and the ids of short
 stretches are remembered.
 
-The scores are those of a unigram model.  A BPE model has none, so its pieces get
-scores by rank, and the ids can differ from those that its merges would give.
+Under a unigram model the best path has the highest sum of piece scores.  A BPE
+model ranks merges instead.  There, a piece may follow another only if the merges
+would turn their joined text into just these two.  Exactly one path keeps that rule
+everywhere, and it is what merging the whole text gives, so the search finds it
+without holding the text.
 
 Encoding is lossless: characters without a piece become bytes, as does the
 character that stands for a space in pieces when a text itself holds it.
@@ -45,17 +48,16 @@ class PieceCodec(dict):
         super().__init__()
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.remember = remember
+        self.follows: dict[bytes, bool] = {}
         self.matches = ahocorasick.Automaton()
         self.byte_ids = [0] * 256
         self.raw: list[bytes] = []
         pieces = []
         scores = [loaded.get_score(i) for i in range(loaded.get_piece_size())]
         self.unknown = min(scores) - 10.0
-        if all(score == int(score) for score in scores):
-            # A BPE model holds ranks of merges, not log-probabilities.  Its pieces are numbered by falling
-            # frequency, which Zipf's law turns into log-probabilities.
-            scores = [-math.log(i + 1.0) for i in range(len(scores))]
-            self.unknown = -math.log(len(scores)) - 10.0
+        # A BPE model holds ranks of merges, which are whole numbers, and not log-probabilities.
+        self.by_merges = all(score == int(score) for score in scores)
+        self.ranks: dict[str, float] = {}
         for i in range(len(scores)):
             piece = loaded.id_to_piece(i)
             if loaded.is_byte(i):
@@ -65,7 +67,8 @@ class PieceCodec(dict):
             elif loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i):
                 self.raw.append(b"")
             else:
-                self.matches.add_word(piece, (len(piece), scores[i], i.to_bytes(4, "little")))
+                self.ranks[piece] = scores[i]
+                self.matches.add_word(piece, (len(piece), 0.0 if self.by_merges else scores[i], i.to_bytes(4, "little")))
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 pieces.append(piece)
         self.matches.make_automaton()
@@ -83,6 +86,8 @@ class PieceCodec(dict):
             return b""
         if len(self) > self.remember:
             self.clear()
+        if len(self.follows) > self.remember:
+            self.follows.clear()
         marked = []
         for i, part in enumerate((" " + text).split(SPACE)):
             if i:
@@ -97,13 +102,36 @@ class PieceCodec(dict):
         ids = self[stretch] = self._search_known(stretch) if known else b"".join(self.search(stretch))
         return ids
 
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a short text by merges: the best-ranked pair first, the leftmost of equals."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self.ranks.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(ranks)
+            if best == -math.inf:
+                break
+            at = ranks.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _may_follow(self, before: bytes, piece: bytes) -> bool:
+        """Whether ``piece`` can stand after ``before``, which is empty at the start and after an unknown character."""
+        if not self.by_merges:
+            return True
+        pair = before + piece
+        known = self.follows.get(pair)
+        if known is None:
+            parts = [self.raw[int.from_bytes(i, "little")].decode().replace(" ", SPACE) for i in (before, piece) if i]
+            known = self.follows[pair] = self.merge("".join(parts)) == parts
+        return known
+
     def _search_known(self, text: str) -> bytes:
         """The best path over a short text whose characters are all pieces, so that none is taken as unknown."""
         score = [-math.inf] * len(text) + [0.0]  # by last character; the start of the text is entry -1
-        best = [None] * len(text)
+        best = [None] * len(text) + [(0, 0.0, b"")]
         for last, found in self.matches.iter(text):
             value = score[last - found[0]] + found[1]
-            if value > score[last]:
+            if value > score[last] and self._may_follow(best[last - found[0]][2], found[2]):
                 score[last], best[last] = value, found
         ids, last = [], len(text) - 1
         while last >= 0:
@@ -126,7 +154,7 @@ class PieceCodec(dict):
                 first, limit = self._grow(text, first, limit, window, score, back, piece, out := [])
                 yield from out
             start, end = last + 1 - length - first, last + 1 - first
-            if score[start] + value > score[end]:
+            if score[start] + value > score[end] and self._may_follow(piece[start], i):
                 score[end], back[end], piece[end] = score[start] + value, start + first, i
         while first + len(score) <= len(text):
             first, limit = self._grow(text, first, limit, window, score, back, piece, out := [])

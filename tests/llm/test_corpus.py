@@ -1,8 +1,8 @@
 """The corpus operators against brute-force versions, exact round trips and held-out accuracy, on small made-up rows."""
 
 import hashlib
-import io
 import itertools
+import math
 import os
 import random
 import re
@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -233,31 +234,40 @@ def test_packing_crc(spark):
     assert (row.length, row.ids_crc32) == (1, zlib.crc32((1).to_bytes(4, "little")))
 
 
-def test_pieces_round_trip_and_best_path():
+def test_merged_pieces_round_trip_and_equal_the_library():
+    path = vocabulary(None, "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    odd = ["a▁b  c", " lead", "日本 x\n\n\ty ", "ab" * 4000 + "▁▁ ▁", "é😀 ", "x" * 5000, "a" + " " * 70 + "b  c",
+           "thequickbrownfoxandthelazydogs" * 40, "!!!???--==---====---" * 30]
+    for text in [t or "" for t in texts()] + odd:
+        ids = codec.encode(text).tolist()
+        assert codec.decode(ids) == text
+        if "▁" not in text:  # the library takes this character for a space
+            assert ids == library.encode(text)
+
+
+def test_long_stretches_leave_the_window_early():
     with open(vocabulary(None, "piece_bpe_32k.model"), "rb") as file:
         codec = pieces.PieceCodec(file.read())
-    for text in [t or "" for t in texts()] + ["a▁b  c", " lead", "日本 x\n\n\ty ", "ab" * 4000 + "▁▁ ▁", "é😀 "]:
-        assert codec.decode(codec.encode(text)) == text
-    known = {p: v for p in codec.matches for v in [codec.matches.get(p)[1]]}
-    for text in ("▁thequickbrownfoxandthelazydogs", "▁ñandú東京xx" * 9):
-        best = [0.0] + [-1e18] * len(text)
-        for end in range(1, len(text) + 1):
-            best[end] = best[end - 1] + codec.unknown
-            for start in range(max(0, end - codec.longest), end):
-                best[end] = max(best[end], best[start] + known.get(text[start:end], -1e18))
-        ids = np.frombuffer(b"".join(codec.search(text)), np.int32).tolist()
-        told = sum(known[codec.raw[i].decode().replace(" ", "▁")] for i in ids if i not in codec.byte_ids)
-        assert told + codec.unknown * sum(c not in known for c in text) == pytest.approx(best[-1])
-
-
-def test_unigram_ids_equal_the_library():
-    rng, model = random.Random(13), io.BytesIO()
-    lines = [sentence(rng, 12) for _ in range(400)]
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(lines), model_writer=model, model_type="unigram", vocab_size=400, byte_fallback=True,
-        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
-    codec = pieces.PieceCodec(model.getvalue())
-    library = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+    text = "thequickbrownfoxandthelazydogs" * 200
+    parts = list(codec.search(text))
+    assert len(parts) > 20 and max(map(len, parts)) < 4 * 500
+    assert b"".join(parts) == b"".join(codec.search(text, window=10 ** 6))
+
+
+def test_scored_pieces_equal_the_library():
+    # The vocabulary file holds merges.  With a score for each piece it is a unigram model.
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(vocabulary(None, "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for i, piece in enumerate(model.pieces):
+        piece.score = -2.0 - math.log(i + 1.37)
+    codec = pieces.PieceCodec(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    rng = random.Random(13)
     for text in [sentence(rng, 30) for _ in range(50)] + ["kabanlodor 日本 ruso"]:
         assert codec.encode(text).tolist() == library.encode(text)
 
