@@ -41,6 +41,40 @@ _RUN = re.compile(f"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}+
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+class _Joints(dict):
+    """Whether a piece may follow another, by the ids of both: merging their joined text must give just these two.
+
+    The first id is missing at the start and after an unknown character.
+    """
+
+    def __init__(self, raw: list[bytes]) -> None:
+        super().__init__()
+        self.raw = raw
+        self.ranks: dict[str, float] = {}
+
+    def __missing__(self, ids: bytes) -> bool:
+        parts = [self.raw[i].decode().replace(" ", SPACE) for i in np.frombuffer(ids, np.int32).tolist()]
+        joined = "".join(parts)
+        # Two pieces that join to a third never stay apart.
+        apart = len(parts) == 1 or joined not in self.ranks
+        known = self[ids] = apart and self.merge(joined) == parts
+        return known
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a short text by merges: the best-ranked pair first, the leftmost of equals."""
+        parts = list(text)
+        ranks = [self.ranks.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > -math.inf:
+            at = ranks.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = self.ranks.get(parts[at - 1] + parts[at], -math.inf)
+            if at < len(ranks):
+                ranks[at] = self.ranks.get(parts[at] + parts[at + 1], -math.inf)
+        return parts
+
+
 class PieceCodec(dict):
     """Encoder and decoder for one model file; the mapping holds the ids of the stretches met so far."""
 
@@ -48,16 +82,15 @@ class PieceCodec(dict):
         super().__init__()
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.remember = remember
-        self.follows: dict[bytes, bool] = {}
         self.matches = ahocorasick.Automaton()
         self.byte_ids = [0] * 256
         self.raw: list[bytes] = []
+        self.follows = _Joints(self.raw)
         pieces = []
         scores = [loaded.get_score(i) for i in range(loaded.get_piece_size())]
         self.unknown = min(scores) - 10.0
         # A BPE model holds ranks of merges, which are whole numbers, and not log-probabilities.
         self.by_merges = all(score == int(score) for score in scores)
-        self.ranks: dict[str, float] = {}
         for i in range(len(scores)):
             piece = loaded.id_to_piece(i)
             if loaded.is_byte(i):
@@ -67,7 +100,7 @@ class PieceCodec(dict):
             elif loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i):
                 self.raw.append(b"")
             else:
-                self.ranks[piece] = scores[i]
+                self.follows.ranks[piece] = scores[i]
                 self.matches.add_word(piece, (len(piece), 0.0 if self.by_merges else scores[i], i.to_bytes(4, "little")))
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 pieces.append(piece)
@@ -102,36 +135,14 @@ class PieceCodec(dict):
         ids = self[stretch] = self._search_known(stretch) if known else b"".join(self.search(stretch))
         return ids
 
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short text by merges: the best-ranked pair first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            best = max(ranks)
-            if best == -math.inf:
-                break
-            at = ranks.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _may_follow(self, before: bytes, piece: bytes) -> bool:
-        """Whether ``piece`` can stand after ``before``, which is empty at the start and after an unknown character."""
-        if not self.by_merges:
-            return True
-        pair = before + piece
-        known = self.follows.get(pair)
-        if known is None:
-            parts = [self.raw[int.from_bytes(i, "little")].decode().replace(" ", SPACE) for i in (before, piece) if i]
-            known = self.follows[pair] = self.merge("".join(parts)) == parts
-        return known
-
     def _search_known(self, text: str) -> bytes:
         """The best path over a short text whose characters are all pieces, so that none is taken as unknown."""
+        free, follows = not self.by_merges, self.follows
         score = [-math.inf] * len(text) + [0.0]  # by last character; the start of the text is entry -1
         best = [None] * len(text) + [(0, 0.0, b"")]
         for last, found in self.matches.iter(text):
             value = score[last - found[0]] + found[1]
-            if value > score[last] and self._may_follow(best[last - found[0]][2], found[2]):
+            if value > score[last] and (free or follows[best[last - found[0]][2] + found[2]]):
                 score[last], best[last] = value, found
         ids, last = [], len(text) - 1
         while last >= 0:
@@ -154,7 +165,7 @@ class PieceCodec(dict):
                 first, limit = self._grow(text, first, limit, window, score, back, piece, out := [])
                 yield from out
             start, end = last + 1 - length - first, last + 1 - first
-            if score[start] + value > score[end] and self._may_follow(piece[start], i):
+            if score[start] + value > score[end] and (not self.by_merges or self.follows[piece[start] + i]):
                 score[end], back[end], piece[end] = score[start] + value, start + first, i
         while first + len(score) <= len(text):
             first, limit = self._grow(text, first, limit, window, score, back, piece, out := [])
