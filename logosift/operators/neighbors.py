@@ -192,6 +192,32 @@ def nearest_cluster(points: DataFrame, clusters: DataFrame, block_rows: int = BL
         "id", F.col("b.other").alias("cluster"), F.col("b.distance").alias("distance"))
 
 
+def within_reach(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(id, other): for each of ``points`` (id, v, reach) all others at most ``reach`` away, and perhaps some just beyond.
+
+    Blocks of points are held, and all points stream past them.
+    """
+    ship_package(points.sparkSession)
+    blocks = -(-points.count() // block_rows) or 1
+    held = points.select("id", "v", F.lit(0.0).alias("w"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+                         F.lit(False).alias("asks"))
+    asking = points.select("id", "v", F.col("reach").alias("w"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(True).alias("asks"))
+
+    def run(batches):
+        for _, asks, ids, x, reach in _blocks(batches):
+            if not asks:
+                other_ids, others = ids, x
+                continue
+            total = np.einsum("ij,ij->i", x, x)[:, None] + np.einsum("ij,ij->i", others, others)[None, :]
+            near = total - 2.0 * (x @ others.T) <= reach[:, None] ** 2 + total * 1e-12
+            i, j = np.nonzero(near & (ids[:, None] != other_ids[None, :]))
+            yield _result(ids[i], other_ids[j], np.zeros(len(i)))
+    # A block number may have no points of its own where there are few; then nothing can be found in it.
+    rows = held.unionByName(asking.join(held.select("block").distinct(), "block", "left_semi"))
+    return rows.repartition("block").sortWithinPartitions("block", "asks").mapInArrow(run, _FOUND).select("id", "other")
+
+
 def nearest_by_mean(points: DataFrame, members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(id, cluster, distance): for each of ``points`` (id, v) the cluster of ``members`` (cluster, v) with the smallest mean
     distance to its members.

@@ -27,6 +27,7 @@ from logosift.operators.hamming import near_duplicate_pairs as _near_pairs
 from logosift.operators.neighbors import nearest_neighbors
 from logosift.operators.radius import approx_radius_pairs as _approx_pairs
 from logosift.operators.radius import radius_pairs as _radius_pairs
+from logosift.operators.separation import review_clusters as _review
 from logosift.plans import discover as dsc
 from logosift.plans import fitted as fit
 from logosift.plans import grouping as grp
@@ -363,6 +364,13 @@ def number_clusters(spark: SparkSession, root: str) -> DataFrame:
     return grp.number_clusters(cluster_average(spark, root))
 
 
+def review_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each cluster's most typical logo, its worst fit, and the cluster it nearly merged with."""
+    reduced = materialize(pca_by_variance(spark, root), "reduced")
+    labels = cluster_below(reduced, CUT_AVERAGE, hac.AVERAGE).select("filename", F.col("label_0").alias("label"))
+    return _review(grp.number_clusters(labels).join(reduced.select("filename", "coords"), "filename"))
+
+
 def cluster_members(spark: SparkSession, root: str) -> DataFrame:
     """Each cluster's size, sorted member files and distinct domains."""
     numbered = number_clusters(spark, root)
