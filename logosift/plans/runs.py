@@ -19,7 +19,7 @@ from logosift.operators import fetch as fx
 from logosift.operators import probes as pr
 from logosift.operators.logo_hashes import feature_summary as summarize
 from logosift.operators.vectors import refresh_logo_vectors as current_vectors
-from logosift.plans import discover, fitted, grouping, maintenance
+from logosift.plans import discover, fitted, grouping, maintenance, regroup
 from logosift.plans.download import add_files, read_store, run_download
 from logosift.session import materialize, scratch_path
 from logosift.sources import tables as tb
@@ -195,3 +195,18 @@ def assign_new_logos(spark: SparkSession, root: str, out: str | None = None, cut
         fit = out or scratch_path(spark, "fitted_grouping")
         fitted.fit_grouping(vectors.where(early), fit)
     return fitted.assign_logos(spark, vectors.where(~early), fit)
+
+
+def regroup_logos(spark: SparkSession, root: str, out: str | None = None, cutoff: datetime = DEFAULT_CUTOFF,
+                  earlier: str | None = None) -> DataFrame:
+    """Group all logos again; clusters that live on keep the numbers they had in the earlier grouping.
+
+    The assignments and the highest number ever given are kept under ``out``/current; pass that folder as ``earlier`` next
+    time.  Without it, the earlier grouping is that of the logos extracted before ``cutoff``.
+    """
+    out = out or scratch_path(spark, "regrouped")
+    vectors = tb.logo_vectors(spark, root)
+    if earlier is None:
+        earlier = f"{out}/earlier"
+        regroup.save_grouping(grouping.group_logo_vectors(vectors.where(F.col("extracted_at") < F.lit(cutoff))), earlier)
+    return regroup.regroup(spark, _grouped(spark, root), earlier, f"{out}/current")
