@@ -1,8 +1,9 @@
 """Embedding table operators: refresh, feature assembly, standardization and PCA.
 
-Column moments come from MLlib's ``Summarizer`` and the covariance from a
-distributed ``RowMatrix`` (a tree aggregation); the driver only holds d means,
-d deviations and the d x d covariance, which it decomposes with NumPy.
+Column moments come from MLlib's ``Summarizer``.  PCA of standardized features
+needs one pass over the raw ones: each task sums up its rows around their own
+mean, and such sums can be merged.  The driver only holds d means, d deviations
+and the d x d covariance, which it decomposes with NumPy.
 Projection runs in Arrow batches with NumPy.
 """
 
@@ -130,6 +131,12 @@ def pca_components(df: DataFrame, col: str = "z", variance: float = 0.90) -> np.
     n, cov = covariance(df, col)
     if n < 2 or d == 0:
         return np.zeros((d, 0))
+    return _leading(cov, variance)
+
+
+def _leading(cov: np.ndarray, variance: float) -> np.ndarray:
+    """The fewest eigenvectors of a covariance, as columns, whose cumulative ratio exceeds ``variance``."""
+    d = len(cov)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values = np.maximum(values[order], 0.0)
@@ -139,6 +146,71 @@ def pca_components(df: DataFrame, col: str = "z", variance: float = 0.90) -> np.
     return vectors[:, order[:k]]
 
 
+def _merged(one: tuple | None, other: tuple) -> tuple:
+    """(n, mean, scatter) of two sets of rows together; the scatter is the sum of products of deviations from the mean."""
+    if one is None:
+        return other
+    (n, mean, scatter), (m, other_mean, other_scatter) = one, other
+    apart = other_mean - mean
+    return n + m, mean + apart * (m / (n + m)), scatter + other_scatter + np.outer(apart, apart) * (n * m / (n + m))
+
+
+def scatter_matrix(df: DataFrame, col: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, d x d scatter) of an array column in one pass; constant positions have a scatter of exactly 0."""
+    ship_package(df.sparkSession)
+    schema = "n long, mean array<double>, scatter binary"
+
+    def row(state: tuple | None):
+        if state:
+            yield pa.RecordBatch.from_arrays([pa.array([state[0]]), pa.array([state[1].tolist()], pa.list_(pa.float64())),
+                                              pa.array([state[2].tobytes()], pa.binary())], ["n", "mean", "scatter"])
+
+    def read(n: int, mean: list, scatter: bytes) -> tuple:
+        return n, np.array(mean), np.frombuffer(scatter).reshape(len(mean), len(mean))
+
+    def measure(batches):
+        state = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                away = x - x[0]  # exactly 0 where all rows are equal
+                mean = away.mean(axis=0)
+                away -= mean
+                state = _merged(state, (len(x), x[0] + mean, away.T @ away))
+        yield from row(state)
+
+    def merge(batches):
+        state = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                state = _merged(state, read(*(c[i].as_py() for c in batch.columns)))
+        yield from row(state)
+    # One row for each task, merged into at most 16.
+    parts = df.select(F.col(col).cast("array<double>")).mapInArrow(measure, schema).repartition(16).mapInArrow(merge, schema)
+    state = None
+    for part in parts.collect():
+        state = _merged(state, read(*part))
+    return state or (0, np.zeros(0), np.zeros((0, 0)))
+
+
+def fit_components(df: DataFrame, variance: float = 0.90, col: str = "features") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(mean, population deviation, d x k components) of raw features; the components are those of their z-scores."""
+    n, mean, scatter = scatter_matrix(df, col)
+    dev = np.sqrt(np.diag(scatter) / max(n, 1))
+    safe = np.where(dev > 0, dev, np.inf)
+    weights = _leading(scatter / max(n, 1) / np.outer(safe, safe), variance) if n > 1 else np.zeros((len(mean), 0))
+    return mean, dev, weights
+
+
+def reduce_features(df: DataFrame, variance: float = 0.90) -> DataFrame:
+    """(filename, k, coords): standardized ``features`` on the fewest components explaining over ``variance``."""
+    mean, dev, weights = fit_components(df, variance)
+    if not len(mean):
+        return df.select("filename", F.lit(0).alias("k"), F.array().cast("array<double>").alias("coords"))
+    return project(scale(df.select("filename", "features"), mean, dev), weights, "z", keep=["filename"]).select(
+        "filename", F.lit(weights.shape[1]).cast("int").alias("k"), "coords")
+
+
 def project(df: DataFrame, components: np.ndarray, col: str = "z", out: str = "coords", keep: list[str] | None = None) -> DataFrame:
     """Add ``out`` = row @ components, computed batch-wise with NumPy."""
     ship_package(df.sparkSession)
@@ -182,4 +254,4 @@ def standardized_rows(logo_vectors: DataFrame) -> DataFrame:
 
 def reduced_rows(logo_vectors: DataFrame, variance: float = 0.90) -> DataFrame:
     """(filename, k, coords) over the clustering set."""
-    return pca_by_variance(standardized_rows(logo_vectors), variance).select("filename", "k", "coords")
+    return reduce_features(assemble_vectors(logo_vectors), variance)

@@ -6,6 +6,7 @@ import pytest
 from logosift.operators import hac
 from logosift.operators.agglomerative import cluster_below
 from logosift.operators.dendrogram import ward_tree
+from logosift.operators.vectors import fit_components, reduce_features, scatter_matrix
 
 
 def _linkage(method, a, b, x):
@@ -147,3 +148,16 @@ def test_previous_make_across_partitions(spark):
         else:
             last[label] = st
     assert got == want
+
+
+def test_one_pass_moments_match_numpy(spark):
+    x = np.random.default_rng(9).normal(loc=1e4, size=(300, 5)) * [1, 2, 3, 4, 0] + [0, 0, 0, 0, 0.1]  # the last is constant
+    df = spark.createDataFrame([(f"f{i:03d}", v.tolist()) for i, v in enumerate(x)], "filename string, features array<double>")
+    n, mean, scatter = scatter_matrix(df.repartition(7), "features")
+    np.testing.assert_allclose(mean, x.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(scatter / n, np.cov(x, rowvar=False, bias=True), rtol=1e-7, atol=1e-7)
+    assert n == 300 and not scatter[4].any()
+    _, dev, weights = fit_components(df, 0.9)
+    assert dev[4] == 0 and weights.shape == (5, 4) and np.allclose(weights[4], 0)
+    for rows, width in ((df.limit(0), None), (df.limit(1), 0)):
+        assert [len(r.coords) for r in reduce_features(rows).collect()] == ([] if width is None else [width])
