@@ -8,7 +8,10 @@
    both at least ``t`` from a third keeps the new cluster at least ``t`` away).
 3. Components up to ``local_cap`` points are clustered exactly inside one
    task each (``applyInPandas`` with NumPy).
-4. Larger components are clustered in rounds that merge every reciprocal pair of
+4. Under average linkage a larger component whose points are all closer to each other than the
+   smallest cut is one cluster at every cut, since no mean of its distances reaches the cut.
+   So a family of near-copies needs no pairs, whatever its size.
+5. Other large components are clustered in rounds that merge every reciprocal pair of
    nearest clusters below ``t``; for reducible linkages this gives the same merges as
    the sequential algorithm (Sumengen et al., 2021).  Ward linkage searches the nearest
    cluster by centroids.  Average linkage has no such short cut: there, the close
@@ -149,6 +152,17 @@ def _average_rounds(members: DataFrame, pairs: DataFrame, t: float, max_rounds:
     raise RuntimeError("clustering rounds did not settle")
 
 
+def _tight(large: DataFrame, cut: float) -> DataFrame:
+    """(component, label) of the components of ``large`` (component, id, v) with all distances surely below ``cut``.
+
+    No two points are farther apart than twice the largest distance from one of them.
+    """
+    first = large.groupBy("component").agg(F.min(F.struct("id", "v")).alias("first")).select(
+        "component", F.col("first.id").alias("label"), F.col("first.v").alias("centre"))
+    reach = large.join(first, "component").groupBy("component", "label").agg(F.max(euclidean(F.col("v"), F.col("centre"))).alias("reach"))
+    return reach.where(F.col("reach") * (2 + 1e-9) < cut).select("component", "label")
+
+
 def _ward_rounds(members: DataFrame, t: float) -> DataFrame:
     """Merges (left, right, height) below ``t`` of ``members`` (id, v), by rounds over exact nearest clusters."""
     numbered = materialize(with_global_rank(members, ["id"], "n"), "members")
@@ -187,7 +201,12 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
     local = small.select("component", "id", "v").groupBy("component").applyInPandas(
         _local_labels(method, thresholds), _label_schema(thresholds))
     parts = [singles, local]
-    large_ids = labelled.where(F.col("csize") > local_cap).select("id", "v", "g")
+    large_ids = labelled.where(F.col("csize") > local_cap).select("component", "id", "v", "g")
+    if method == hac.AVERAGE:
+        tight = materialize(_tight(large_ids, thresholds[0]), "tight")
+        parts.append(large_ids.join(tight, "component").select(
+            "id", *[F.col("label").alias(f"label_{i}") for i in range(len(thresholds))]))
+        large_ids = large_ids.join(tight, "component", "left_anti")
     if large_ids.limit(1).count():
         if method == hac.WARD:
             merges = _ward_rounds(large_ids.select("id", "v"), t)

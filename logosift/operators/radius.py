@@ -13,16 +13,22 @@ Every unordered pair of points is seen in exactly one block pair.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from logosift.session import ship_package
 
-DEFAULT_BLOCK = 2048
+_BLOCK_BYTES = 1 << 25  # of the vectors of one block
+_LEAST_BLOCK, _MOST_BLOCKS = 2048, 16  # small tables are cut into about so many blocks, for parallel tasks
+_PAIRS = 1 << 20  # compared at a time
+_LEADING = 64  # coordinates that are compared first
+_ITSELF = 2  # side of a block that is compared with itself
 
 
 def euclidean(a: Column, b: Column) -> Column:
@@ -30,81 +36,107 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
-def _exact_pairs(xa, xb, t, inclusive):
+def _distances(xa: np.ndarray, xb: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Distances of the rows ``i`` of ``xa`` from the rows ``j`` of ``xb``, from differences."""
+    d = np.empty(len(i))
+    for s in range(0, len(i), 1 << 14):
+        diff = xa[i[s:s + (1 << 14)]] - xb[j[s:s + (1 << 14)]]
+        d[s:s + (1 << 14)] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    return d
+
+
+def _squares(xa: np.ndarray, xb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(squared distances by a matrix product, bound of their error)."""
+    total = np.einsum("ij,ij->i", xa, xa)[:, None] + np.einsum("ij,ij->i", xb, xb)[None, :]
+    return total - 2.0 * (xa @ xb.T), 1e-7 * total + 1e-9
+
+
+def _parts(xa: np.ndarray, xb: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, columns) of parts of the distance matrix that hold all pairs at most ``t`` apart.
+
+    The distance over some leading coordinates is never above the whole one, so in single precision it rules out most pairs.
+    """
+    one, other = xa[:, :_LEADING], xb[:, :_LEADING]
+    norm, other_norm = np.einsum("ij,ij->i", one, one), np.einsum("ij,ij->i", other, other)
+    left = np.column_stack([-2.0 * one, norm, np.ones(len(one))]).astype(np.float32)
+    right = np.column_stack([other, np.ones(len(other)), other_norm]).astype(np.float32).T
+    slack = 8 * np.finfo(np.float32).eps * right.shape[0] * (norm.max(initial=0) + other_norm.max(initial=0) + t * t) + 1e-9
+    step = max(1, _PAIRS // max(len(xb), 1))
+    for at in range(0, len(xa), step):
+        maybe = ~(left[at:at + step] @ right > t * t + slack)  # also where single precision overflows
+        rows, columns = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+        if len(rows):
+            yield rows + at, columns
+
+
+def _exact_pairs(xa, xb, t, inclusive) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(i, j, d) with distance below t (or at most t), exact in float64."""
-    na = np.einsum("ij,ij->i", xa, xa)
-    nb = np.einsum("ij,ij->i", xb, xb)
-    d2 = na[:, None] + nb[None, :] - 2.0 * (xa @ xb.T)
-    slack = 1e-7 * (na[:, None] + nb[None, :]) + 1e-9
-    ii, jj = np.nonzero(d2 < t * t + slack)
-    out_i, out_j, out_d = [], [], []
-    for s in range(0, len(ii), 65536):
-        bi, bj = ii[s:s + 65536], jj[s:s + 65536]
-        diff = xa[bi] - xb[bj]
-        d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    for rows, columns in _parts(xa, xb, t):
+        d2, slack = _squares(xa[rows], xb[columns])
+        i, j = np.nonzero(d2 < t * t + slack)
+        i, j = rows[i], columns[j]
+        d = _distances(xa, xb, i, j)
         keep = (d <= t) if inclusive else (d < t)
-        out_i.append(bi[keep])
-        out_j.append(bj[keep])
-        out_d.append(d[keep])
-    if not out_i:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    return np.concatenate(out_i), np.concatenate(out_j), np.concatenate(out_d)
-
-
-def _block_task(t: float, inclusive: bool, skip: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[pdf["side"] == 0]
-        b = pdf[pdf["side"] == 1]
-        same = b.empty
-        if same:
-            b = a
-        if a.empty:
-            return _frame([], [], np.zeros(0))
-        xa = np.stack([np.asarray(v, dtype=np.float64) for v in a["v"]])
-        xb = xa if same else np.stack([np.asarray(v, dtype=np.float64) for v in b["v"]])
-        i, j, d = _exact_pairs(xa, xb, t, inclusive)
-        ida = a["id"].to_numpy(dtype=object)[i]
-        idb = b["id"].to_numpy(dtype=object)[j]
-        keep = np.array([x != y for x, y in zip(ida, idb)], dtype=bool)
-        if same:
-            keep &= np.array([x < y for x, y in zip(ida, idb)], dtype=bool)
-        if skip:
-            # Pairs already co-located in the primary grid are reported there.
-            sa = a["skip"].to_numpy(dtype=object)[i]
-            sb = b["skip"].to_numpy(dtype=object)[j]
-            keep &= np.array([list(x) != list(y) for x, y in zip(sa, sb)], dtype=bool)
-        ida, idb, d = ida[keep], idb[keep], d[keep]
-        lo = [min(x, y) for x, y in zip(ida, idb)]
-        hi = [max(x, y) for x, y in zip(ida, idb)]
-        return _frame(lo, hi, d)
+        yield i[keep], j[keep], d[keep]
+
+
+def _near(xa, xb, t) -> Iterator[tuple[int, np.ndarray]]:
+    """(i, all j closer than t) of each row; only pairs right at t are measured from differences."""
+    for rows, columns in _parts(xa, xb, t):
+        d2, slack = _squares(xa[rows], xb[columns])
+        near = d2 < t * t - slack
+        i, j = np.nonzero(np.abs(d2 - t * t) <= slack)
+        near[i, j] = _distances(xa, xb, rows[i], columns[j]) < t
+        for row, close in zip(rows, near):
+            yield row, columns[close]
+
+
+def _block_pair(batches: Iterator[pa.RecordBatch]):
+    """(names, one side, other side, whether a block meets itself); a side has places in ``names``, points and cells to skip."""
+    table = pa.Table.from_batches(list(batches))
+    side = table["side"].to_numpy()
+    names, place = np.unique(table["id"].to_numpy(), return_inverse=True)
+    x = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(side), -1)
+    skip = (table["skip"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) if "skip" in table.column_names
+            else np.zeros((len(side), 0)))
+    itself = bool((side == _ITSELF).any())
+    one, other = side != 1, (side != 0)
+    return names, (place[one], x[one], skip[one]), (place[other], x[other], skip[other]), itself
+
+
+def _block_task(t: float, inclusive: bool, skip: bool, kind: pa.DataType):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, (a, xa, skip_a), (b, xb, skip_b), itself = _block_pair(batches)
+        for i, j, d in _exact_pairs(xa, xb, t, inclusive):
+            keep = a[i] < b[j] if itself else a[i] != b[j]
+            if skip:
+                # Pairs already co-located in the primary grid are reported there.
+                keep &= (skip_a[i] != skip_b[j]).any(axis=1)
+            one, other = a[i[keep]], b[j[keep]]
+            yield _batch(names, np.minimum(one, other), np.maximum(one, other), d[keep], kind)
     return run
 
 
-def _forest_task(t: float):
+def _forest_task(t: float, kind: pa.DataType):
     """A spanning forest of the close pairs of one block pair: (id_a, id_b), each point with the first of its tree."""
-    find = _block_task(t, False, False)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pairs = find(pdf)
-        names, at = np.unique(np.concatenate([pairs["id_a"], pairs["id_b"]]), return_inverse=True)
-        a, b = at[:len(pairs)], at[len(pairs):]
-        label = np.arange(len(names))
-        while True:
-            new = label.copy()
-            np.minimum.at(new, a, label[b])
-            np.minimum.at(new, b, label[a])
-            new = new[new]
-            if (new == label).all():
-                break
-            label = new
-        child = np.flatnonzero(label != np.arange(len(names)))
-        return _frame(names[label[child]], names[child], np.full(len(child), np.nan))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, (a, xa, _), (b, xb, _), _ = _block_pair(batches)
+        tree = np.arange(len(names))
+        for row, near in _near(xa, xb, t):
+            mine, found = tree[a[row]], tree[b[near]]
+            for other in np.unique(found[found != mine]):
+                first, last = min(mine, other), max(mine, other)
+                tree[tree == last] = first
+                mine = first
+        child = np.flatnonzero(tree != np.arange(len(names)))
+        yield _batch(names, tree[child], child, np.full(len(child), np.nan), kind)
     return run
 
 
-def _frame(lo, hi, d) -> pd.DataFrame:
-    return pd.DataFrame({"id_a": pd.Series(lo, dtype=object), "id_b": pd.Series(hi, dtype=object),
-                         "distance": pd.Series(np.asarray(d, dtype=np.float64))})
+def _batch(names: np.ndarray, one: np.ndarray, other: np.ndarray, distance: np.ndarray, kind: pa.DataType) -> pa.RecordBatch:
+    names = pa.array(names, kind)
+    return pa.RecordBatch.from_arrays([names.take(pa.array(one)), names.take(pa.array(other)), pa.array(distance)],
+                                      ["id_a", "id_b", "distance"])
 
 
 def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], block_size: int,
@@ -122,7 +154,8 @@ def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], bl
               .where((F.col("ca") < F.col("cb")) | ((F.col("ca") == F.col("cb")) & (F.col("ia") <= F.col("ib")))))
     cols = ["id", "v"] + (["skip"] if skip else [])
     side_a = (pts.select(F.col("cell").alias("ca"), F.col("chunk").alias("ia"), *cols)
-              .join(bpairs, ["ca", "ia"]).withColumn("side", F.lit(0)))
+              .join(bpairs, ["ca", "ia"])
+              .withColumn("side", F.when((F.col("ca") == F.col("cb")) & (F.col("ia") == F.col("ib")), _ITSELF).otherwise(0)))
     side_b = (pts.select(F.col("cell").alias("cb"), F.col("chunk").alias("ib"), *cols)
               .join(bpairs, ["cb", "ib"])
               .where((F.col("ca") != F.col("cb")) | (F.col("ia") != F.col("ib")))
@@ -130,17 +163,23 @@ def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], bl
     rows = side_a.unionByName(side_b)
     schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
                            T.StructField("distance", T.DoubleType())])
-    task = _forest_task(t) if forest else _block_task(t, inclusive, skip)
-    return rows.groupBy("ca", "ia", "cb", "ib").applyInPandas(task, schema)
+    kind = to_arrow_type(id_type)
+    task = _forest_task(t, kind) if forest else _block_task(t, inclusive, skip, kind)
+    return rows.groupBy("ca", "ia", "cb", "ib").applyInArrow(task, schema)
 
 
-def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None, grid_dims: int):
+def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None, grid_dims: int, block_size: int | None):
+    """(points, grid dimensions, id type, points per block).
+
+    Each point travels once for each block it is compared with, so blocks are as large as a task can hold.
+    """
     grid_col = grid_col or vec_col
-    first = points.select(F.size(grid_col).alias("n")).where(F.col("n").isNotNull()).first()
-    dims = min(grid_dims, first["n"] if first else 0)
+    n, width, grid_width = points.agg(F.count(F.lit(1)), F.max(F.size(vec_col)), F.max(F.size(grid_col))).first()
+    dims = min(grid_dims, max(grid_width or 0, 0))
+    block_size = block_size or min(max(_LEAST_BLOCK, n // _MOST_BLOCKS), max(1, _BLOCK_BYTES // (8 * max(width or 0, 1))))
     p = points.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("v"),
                       F.col(grid_col).alias("g"))
-    return p, dims, points.schema[id_col].dataType
+    return p, dims, points.schema[id_col].dataType, block_size
 
 
 def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
@@ -152,7 +191,7 @@ def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
 
 def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
                  grid_col: str | None = None, grid_dims: int = 3, inclusive: bool = False,
-                 block_size: int = DEFAULT_BLOCK, forest: bool = False) -> DataFrame:
+                 block_size: int | None = None, forest: bool = False) -> DataFrame:
     """(id_a, id_b, distance) for every pair with ``id_a < id_b`` and distance below ``t``.
 
     ``grid_col`` (default ``vec_col``) supplies the grid coordinates; its
@@ -163,7 +202,7 @@ def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col:
     the result grows with the points and not with the pairs.
     """
     ship_package(points.sparkSession)
-    p, dims, id_type = _prepare(points, id_col, vec_col, grid_col, grid_dims)
+    p, dims, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, grid_dims, block_size)
     p = p.withColumn("cell", _cell(dims, t)).drop("g")
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)] if dims else [[0]]
     return _pairs_in_grid(p, id_type, t, offsets, block_size, inclusive, skip=False, forest=forest)
@@ -171,7 +210,7 @@ def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col:
 
 def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
                         grid_col: str | None = None, grid_dims: int = 8, width_factor: float = 4.0,
-                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                        block_size: int | None = None) -> DataFrame:
     """Most pairs closer than ``t``, each with its exact distance; no false pairs.
 
     Instead of probing all 3^g neighbouring cells, each point is compared only
@@ -181,7 +220,7 @@ def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", v
     the ``grid_dims`` leading coordinates.
     """
     ship_package(points.sparkSession)
-    p, dims, id_type = _prepare(points, id_col, vec_col, grid_col, grid_dims)
+    p, dims, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, grid_dims, block_size)
     width = width_factor * t
     primary = p.withColumn("cell", _cell(dims, width))
     first = _pairs_in_grid(primary.drop("g"), id_type, t, [[0] * max(dims, 1)], block_size, False, skip=False)

@@ -116,6 +116,20 @@ def test_radius_pairs_match_brute_force(spark, block_size):
     assert len(keys) == len(set(keys)) and set(keys) <= set(want)
 
 
+def test_large_family_of_near_copies_needs_no_pairs(spark, monkeypatch):
+    from logosift.operators import agglomerative
+
+    def fail(*_):
+        raise AssertionError("pairs of near-copies were written")
+    monkeypatch.setattr(agglomerative, "_average_rounds", fail)
+    x, ids = _points(31, n=16)
+    x[:10] = 40.0 + np.random.default_rng(2).normal(scale=0.2, size=(10, 4))
+    x[10:] *= np.arange(1, 7)[:, None] * 10.0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "filename string, coords array<double>")
+    got = {r.filename: (r.label_0, r.size_0) for r in cluster_below(df, 5.0, hac.AVERAGE, local_cap=5).collect()}
+    assert got == _brute(x, ids, hac.AVERAGE, 5.0)[0] and got["p009"] == ("p000", 10)
+
+
 @pytest.mark.parametrize("local_cap", [3000, 4])
 def test_several_cuts_equal_separate_clusterings(spark, local_cap):
     x, ids = _points(21, n=22)
