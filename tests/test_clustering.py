@@ -85,6 +85,18 @@ def test_ward_tree_matches_brute_force(spark, ties):
     assert len(members) == 1 and [r[3] for r in rows] == sorted(r[3] for r in rows)
 
 
+def test_equal_points_merge_without_rounds(spark, monkeypatch):
+    from logosift.operators import dendrogram
+
+    rounds = []
+    whole = dendrogram.merge_round
+    monkeypatch.setattr(dendrogram, "merge_round", lambda *a, **k: rounds.append(1) or whole(*a, **k))
+    x = np.repeat([[0.0, 0.0], [9.0, 1.0]], 6, axis=0)
+    rows = _tree(spark, x, [f"p{i:02d}" for i in range(12)], 2)
+    assert not rounds and [r[3] for r in rows[:10]] == [0.0] * 10
+    assert rows[-1][4] == 12 and abs(rows[-1][3] - np.sqrt(6 * 82)) < 1e-9
+
+
 @pytest.mark.parametrize("block_rows", [2048, 6])
 def test_nearest_neighbors_match_brute_force(spark, block_rows):
     from logosift.operators.neighbors import nearest_neighbors
