@@ -110,6 +110,24 @@ def test_nearest_neighbors_match_brute_force(spark, block_rows):
         assert [found[name, r] for r in (1, 2, 3)] == [n for _, n in near[:3]]
 
 
+def test_wide_points_ask_few_blocks():
+    """A point travels once for each block, so 200,000 vectors of 576 values must not meet a hundred blocks."""
+    from logosift.operators import neighbors
+
+    rows = neighbors._rows_per_block(200_000, 576)
+    assert 200_000 / rows <= 16 and rows * 576 * 8 <= 1 << 26
+
+
+def test_known_bound_leaves_out_only_farther_points():
+    from logosift.operators.neighbors import closest
+
+    x = np.round(np.random.default_rng(2).normal(size=(60, 2)), 1)  # some ties
+    ids, w = np.arange(60), np.ones(60)
+    i, j, distance = closest(ids, x, w, ids, x, w, 3)
+    found = closest(ids, x, w, ids, x, w, 3, within=distance[2::3])
+    assert all(np.array_equal(a, b) for a, b in zip(found, (i, j, distance)))
+
+
 @pytest.mark.parametrize("block_size", [2048, 5])
 def test_radius_pairs_match_brute_force(spark, block_size):
     from logosift.operators.radius import approx_radius_pairs, radius_pairs
