@@ -1,6 +1,6 @@
 """Distributed agglomerative clustering (average and Ward linkage) below a cut.
 
-1. An exact grid join finds which points are closer than ``t``.  Each of its tasks
+1. An exact join of blocks finds which points are closer than ``t``.  Each of its tasks
    returns a spanning forest of its close pairs, so a family of near-copies gives
    no quadratic table.
 2. Under average or Ward linkage no merge below ``t`` crosses a connected
@@ -33,7 +33,7 @@ from logosift.operators.dendrogram import merge_equal, merge_round
 from logosift.operators.graph import connected_components
 from logosift.operators.ordering import with_global_rank
 from logosift.operators.radius import euclidean, radius_pairs
-from logosift.session import materialize, ship_package
+from logosift.session import discard, materialize, ship_package
 
 DEFAULT_LOCAL_CAP = 3000
 
@@ -190,28 +190,29 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
     ship_package(points.sparkSession)
     thresholds = sorted(set(thresholds or [t]))
     t = max(thresholds + [t])
-    gc = grid_col or vec_col
-    pts = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), F.col(gc).alias("g"))
-    pts = materialize(pts)
-    comp = materialize(_components(pts, radius_pairs(pts, t, id_col="id", vec_col="v", grid_col="g", forest=True)))
-    labelled = pts.join(comp, "id")
-    singles = labelled.where(F.col("csize") == 1).select(
-        "id", *[F.col("id").alias(f"label_{i}") for i in range(len(thresholds))])
-    small = labelled.where((F.col("csize") > 1) & (F.col("csize") <= local_cap))
-    local = small.select("component", "id", "v").groupBy("component").applyInPandas(
+    grid = [F.col(grid_col).alias("g")] if grid_col else []
+    pts = materialize(points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), *grid), "points")
+    close = radius_pairs(pts, t, id_col="id", vec_col="v", grid_col="g" if grid else None, forest=True)
+    comp = materialize(_components(pts, close), "components")
+    names = [f"label_{i}" for i in range(len(thresholds))]
+    singles = comp.where(F.col("csize") == 1).select("id", *[F.col("id").alias(name) for name in names])
+    # Vectors are only needed where there is something to merge, and are joined to their components once.
+    labelled = materialize(pts.select("id", "v").join(comp.where(F.col("csize") > 1), "id"), "labelled")
+    discard(pts)
+    local = labelled.where(F.col("csize") <= local_cap).select("component", "id", "v").groupBy("component").applyInPandas(
         _local_labels(method, thresholds), _label_schema(thresholds))
     parts = [singles, local]
-    large_ids = labelled.where(F.col("csize") > local_cap).select("component", "id", "v", "g")
+    large_ids = labelled.where(F.col("csize") > local_cap).select("component", "id", "v")
     if method == hac.AVERAGE:
         tight = materialize(_tight(large_ids, thresholds[0]), "tight")
         parts.append(large_ids.join(tight, "component").select(
-            "id", *[F.col("label").alias(f"label_{i}") for i in range(len(thresholds))]))
+            "id", *[F.col("label").alias(name) for name in names]))
         large_ids = large_ids.join(tight, "component", "left_anti")
     if large_ids.limit(1).count():
         if method == hac.WARD:
             merges = _ward_rounds(large_ids.select("id", "v"), t)
         else:
-            pairs = materialize(radius_pairs(large_ids, t, id_col="id", vec_col="v", grid_col="g"))
+            pairs = materialize(radius_pairs(large_ids, t, id_col="id", vec_col="v"))
             _, merges = _average_rounds(large_ids, pairs, t)
         big = large_ids.select("id")
         for i, ti in enumerate(thresholds):
@@ -219,11 +220,12 @@ def cluster_below(points: DataFrame, t: float, method: str = hac.AVERAGE, id_col
             edges = merges.where(F.col("height") < ti).select(F.col("left").alias("src"), F.col("right").alias("dst"))
             cc = connected_components(large_ids.select(F.col("id").alias("node")), edges)
             big = big.join(cc.select(F.col("node").alias("id"), F.col("component").alias(f"label_{i}")), "id")
-        parts.append(big.select("id", *[f"label_{i}" for i in range(len(thresholds))]))
+        parts.append(big.select("id", *names))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = materialize(out)
+    out = materialize(out, "labels")
+    discard(comp, labelled)
     for i in range(len(thresholds)):
         sizes = out.groupBy(f"label_{i}").agg(F.count(F.lit(1)).alias(f"size_{i}"))
         out = out.join(sizes, f"label_{i}")

@@ -1,22 +1,24 @@
-"""Pairs of points closer than a radius, by a grid join of bounded blocks.
-
-Points closer than ``t`` differ by less than ``t`` in every coordinate, so they
-fall in the same or adjacent cells of a grid of width ``t`` laid over a few
-leading coordinates.  Every cell is split into chunks of at most
-``block_size`` points (hash of the id), so one crowded cell (a family of
-near-copies holding a third of all rows) becomes many bounded tasks instead of
-one huge one.  Each task takes one pair of neighbouring blocks and computes
+"""Pairs of points closer than a radius, by a join of bounded blocks.
+
+Points are cut into blocks along their leading coordinate.  A crowded place (a
+family of near-copies holding a third of all rows) is split by a hash of the
+id, so no block exceeds ``block_size`` points.  First only outlines travel:
+each coordinate in one byte, with the length of what that leaves out.  They
+tell which points may have a close one in which other block, and only there
+does a whole vector travel.  Each task takes one pair of blocks and computes
 their distance block with NumPy; only pairs below the cut leave the task.
 Every unordered pair of points is seen in exactly one block pair.
+
+The approximate join uses cells of a grid instead and compares only points of one cell.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ _LEAST_BLOCK, _MOST_BLOCKS = 2048, 16  # small tables are cut into about so many
 _PAIRS = 1 << 20  # compared at a time
 _LEADING = 64  # coordinates that are compared first
 _ITSELF = 2  # side of a block that is compared with itself
+_OUTLINE_BYTES, _LEAST_GROUPS = 1 << 24, 6  # outlines of one group of blocks; groups for parallel tasks
 
 
 def euclidean(a: Column, b: Column) -> Column:
@@ -139,37 +142,129 @@ def _batch(names: np.ndarray, one: np.ndarray, other: np.ndarray, distance: np.n
                                       ["id_a", "id_b", "distance"])
 
 
-def _pairs_in_grid(p: DataFrame, id_type, t: float, offsets: list[list[int]], block_size: int,
-                   inclusive: bool, skip: bool, forest: bool = False) -> DataFrame:
-    """Pairs among rows of ``p`` (id, v, cell[, skip]) whose cells differ by one of ``offsets``."""
+def _pair_schema(id_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type), T.StructField("distance", T.DoubleType())])
+
+
+def _pairs_in_cells(p: DataFrame, id_type: T.DataType, t: float, block_size: int, skip: bool) -> DataFrame:
+    """Pairs among rows of ``p`` (id, v, cell[, skip]) of one cell."""
     cells = p.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("nch"))
-    pts = (p.join(cells, "cell")
-           .withColumn("chunk", F.pmod(F.xxhash64(F.col("id")), F.col("nch").cast("long")).cast("int"))
-           .drop("nch"))
-    blocks = cells.select("cell", F.explode(F.sequence(F.lit(0), F.col("nch") - 1)).alias("chunk"))
-    shift = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
-    probe = (blocks.select(F.col("cell").alias("ca"), F.col("chunk").alias("ia"), F.explode(shift).alias("off"))
-             .select("ca", "ia", F.zip_with("ca", "off", lambda c, o: c + o).alias("cb")))
-    bpairs = (probe.join(blocks.select(F.col("cell").alias("cb"), F.col("chunk").alias("ib")), "cb")
-              .where((F.col("ca") < F.col("cb")) | ((F.col("ca") == F.col("cb")) & (F.col("ia") <= F.col("ib")))))
-    cols = ["id", "v"] + (["skip"] if skip else [])
-    side_a = (pts.select(F.col("cell").alias("ca"), F.col("chunk").alias("ia"), *cols)
-              .join(bpairs, ["ca", "ia"])
-              .withColumn("side", F.when((F.col("ca") == F.col("cb")) & (F.col("ia") == F.col("ib")), _ITSELF).otherwise(0)))
-    side_b = (pts.select(F.col("cell").alias("cb"), F.col("chunk").alias("ib"), *cols)
-              .join(bpairs, ["cb", "ib"])
-              .where((F.col("ca") != F.col("cb")) | (F.col("ia") != F.col("ib")))
-              .withColumn("side", F.lit(1)))
-    rows = side_a.unionByName(side_b)
-    schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
-                           T.StructField("distance", T.DoubleType())])
-    kind = to_arrow_type(id_type)
-    task = _forest_task(t, kind) if forest else _block_task(t, inclusive, skip, kind)
-    return rows.groupBy("ca", "ia", "cb", "ib").applyInArrow(task, schema)
+    mine = F.pmod(F.xxhash64("id"), F.col("nch").cast("long")).cast("int")
+    # Each chunk of a cell meets every chunk, itself included.
+    rows = p.join(cells, "cell").withColumn("_mine", mine).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("nch") - 1))).select(
+        "id", "v", *(["skip"] if skip else []), "cell", F.least("_mine", "_with").alias("ia"), F.greatest("_mine", "_with").alias("ib"),
+        F.when(F.col("_mine") == F.col("_with"), _ITSELF).when(F.col("_mine") < F.col("_with"), 0).otherwise(1).alias("side"))
+    return rows.groupBy("cell", "ia", "ib").applyInArrow(_block_task(t, False, skip, to_arrow_type(id_type)), _pair_schema(id_type))
+
+
+def _blocks(p: DataFrame, n: int, block_size: int) -> tuple[DataFrame, int]:
+    """(points with their ``block``, number of blocks): ranges of the leading coordinate, split by id where they are crowded."""
+    bins = -(-n // block_size)
+    first = F.coalesce(F.get("g", F.lit(0)).cast("double"), F.lit(0.0))
+    edges = sorted(set(p.select(first.alias("x")).approxQuantile("x", [i / bins for i in range(1, bins)], 0.1 / bins))) if bins > 1 else []
+    if edges:
+        cut = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="_first", outputCol="_bin", handleInvalid="keep")
+        p = cut.transform(p.withColumn("_first", first)).drop("_first").withColumn("_bin", F.col("_bin").cast("int"))
+    else:
+        p = p.withColumn("_bin", F.lit(0))
+    # One row for each range.
+    counts = dict(p.groupBy("_bin").count().collect())
+    chunks = [-(-counts.get(i, 0) // block_size) for i in range(max(counts, default=0) + 1)]
+    starts = np.concatenate([[0], np.cumsum(chunks)]).tolist()
+    spread = F.pmod(F.xxhash64("id"), F.greatest(F.get(F.lit(chunks), F.col("_bin")), F.lit(1)).cast("long"))
+    return p.withColumn("block", (F.get(F.lit(starts), F.col("_bin")) + spread).cast("int")).drop("_bin"), starts[-1]
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, block, code, unit, rest): coordinates in bytes, what a step of them means, and the length of the remainder."""
+    for batch in batches:
+        n = batch.num_rows
+        g = batch.column("g").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1) if n else np.zeros((0, 0))
+        with np.errstate(all="ignore"):  # whatever doesn't fit has no finite remainder, and is then compared in full
+            unit = (np.abs(g).max(axis=1, initial=0) / 127).astype(np.float32)
+            code = np.clip(np.rint(g / np.where(unit > 0, unit, 1).astype(np.float64)[:, None]), -127, 127).astype(np.int8)
+            rest = np.linalg.norm(g - code * unit.astype(np.float64)[:, None], axis=1) + 1e-6 * np.linalg.norm(g, axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("block"), pa.array([c.tobytes() for c in code], pa.binary()),
+                                          pa.array(unit), pa.array(rest)], ["id", "block", "code", "unit", "rest"])
+
+
+def _may_touch(x: np.ndarray, rest: np.ndarray, y: np.ndarray, other_rest: np.ndarray, t: float) -> np.ndarray:
+    """Whether rows of two outlines may be within ``t``; never false for points that are."""
+    slack = 4 * np.finfo(np.float32).eps * (x.shape[1] + 4)
+    reach = (t + rest + other_rest.max(initial=0)) ** 2 * (1 + slack)
+    norm, other_norm = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", y, y)
+    left = np.column_stack([-2 * x, norm * (1 - slack) - reach, np.ones(len(x))]).astype(np.float32)
+    right = np.column_stack([y, np.ones(len(y)), other_norm * (1 - slack)]).astype(np.float32)
+    return ~(left @ right.T > 0)  # also where single precision overflows
+
+
+def _touching(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], t: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the points (outline, rest) of each of two blocks that may have one of the other block within ``t``."""
+    (x, rest), (y, other_rest) = one, other
+    mine, theirs = np.zeros(len(x), dtype=bool), np.zeros(len(y), dtype=bool)
+    step = max(1, _PAIRS // max(len(y), 1))
+    for at in range(0, len(x), step):
+        rows, columns = np.arange(at, min(at + step, len(x))), np.arange(len(y))
+        for width in (_LEADING, x.shape[1]):  # some leading coordinates rule out most
+            near = _may_touch(x[rows, :width], rest[rows], y[columns, :width], other_rest[columns], t)
+            rows, columns = rows[near.any(axis=1)], columns[near.any(axis=0)]
+            if not len(rows):
+                break
+        mine[rows] = theirs[columns] = True
+    return np.flatnonzero(mine), np.flatnonzero(theirs)
+
+
+def _meeting_task(t: float):
+    """(id, block, ca, cb, side) of the points that have to be compared with another block, from two groups of outlines."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by("block")
+        numbers = table["block"].to_numpy()
+        edges = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
+        group = table["group"].to_numpy()
+
+        def read(a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
+            part = table.slice(a, b - a)
+            code = np.frombuffer(b"".join(part["code"].to_pylist()), dtype=np.int8).reshape(b - a, -1)
+            return code * part["unit"].to_numpy()[:, None], part["rest"].to_numpy()
+        held = [read(a, b) for a, b in zip(edges, edges[1:])]
+        alone = group[0] == group[-1] and table["alone"][0].as_py()
+        for i, a in enumerate(edges[:-1]):
+            for j in range(i + 1, len(held)):
+                b = edges[j]
+                if not alone and group[a] == group[b]:
+                    continue  # compared where the group meets itself
+                for side, start, places in zip((0, 1), (a, b), _touching(held[i], held[j], t)):
+                    if len(places):
+                        n = len(places)
+                        yield pa.RecordBatch.from_arrays(
+                            [table["id"].take(pa.array(places + start)).combine_chunks(), pa.array(np.full(n, numbers[start], np.int32)),
+                             pa.array(np.full(n, numbers[a], np.int32)), pa.array(np.full(n, numbers[b], np.int32)),
+                             pa.array(np.full(n, side, np.int32))], ["id", "block", "ca", "cb", "side"])
+    return run
+
+
+def _with_id(id_type: T.DataType, others: str) -> T.StructType:
+    return T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL(others).fields])
+
+
+def _meetings(p: DataFrame, id_type: T.DataType, t: float, blocks: int, rows_per_group: int, block_size: int) -> DataFrame:
+    """(id, block, meets): the pairs of blocks in which each point may have a close one of another block."""
+    per = max(1, min(-(-blocks // _LEAST_GROUPS), rows_per_group // block_size))
+    groups = -(-blocks // per)
+    outlines = p.select("id", "g", "block").mapInArrow(
+        _outline, _with_id(id_type, "block int, code binary, unit float, rest double"))
+    group = F.floor(F.col("block") / per).cast("int")
+    # A group meets every group, itself included.  Two groups or one fill a task.
+    every = F.sequence(F.lit(0), F.lit(groups - 1))
+    rows = outlines.withColumn("group", group).withColumn("_with", F.explode(every)).select(
+        "*", F.least("group", "_with").alias("_a"), F.greatest("group", "_with").alias("_b"), (F.col("group") == F.col("_with")).alias("alone"))
+    found = rows.drop("_with").groupBy("_a", "_b").applyInArrow(
+        _meeting_task(t), _with_id(id_type, "block int, ca int, cb int, side int"))
+    return found.groupBy("id", "block").agg(F.collect_set(F.struct("ca", "cb", "side")).alias("meets"))
 
 
 def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None, grid_dims: int, block_size: int | None):
-    """(points, grid dimensions, id type, points per block).
+    """(points, their number, grid dimensions, id type, points per block).
 
     Each point travels once for each block it is compared with, so blocks are as large as a task can hold.
     """
@@ -179,7 +274,7 @@ def _prepare(points: DataFrame, id_col: str, vec_col: str, grid_col: str | None,
     block_size = block_size or min(max(_LEAST_BLOCK, n // _MOST_BLOCKS), max(1, _BLOCK_BYTES // (8 * max(width or 0, 1))))
     p = points.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("v"),
                       F.col(grid_col).alias("g"))
-    return p, dims, points.schema[id_col].dataType, block_size
+    return p, n, dims, points.schema[id_col].dataType, block_size
 
 
 def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
@@ -190,22 +285,31 @@ def _cell(dims: int, width: float, shift: float = 0.0) -> Column:
 
 
 def radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
-                 grid_col: str | None = None, grid_dims: int = 3, inclusive: bool = False,
+                 grid_col: str | None = None, inclusive: bool = False,
                  block_size: int | None = None, forest: bool = False) -> DataFrame:
     """(id_a, id_b, distance) for every pair with ``id_a < id_b`` and distance below ``t``.
 
-    ``grid_col`` (default ``vec_col``) supplies the grid coordinates; its
-    distances must not exceed those of ``vec_col`` (a projection on orthonormal
-    axes qualifies).  Exact: every pair is found, whatever the data.
+    ``grid_col`` (default ``vec_col``) supplies the coordinates for blocks and
+    outlines; its distances must not exceed those of ``vec_col`` (a projection on
+    orthonormal axes qualifies).  Exact: every pair is found, whatever the data.
 
     With ``forest``, each task returns only enough of its pairs (without distances) to connect the same points, so
     the result grows with the points and not with the pairs.
     """
     ship_package(points.sparkSession)
-    p, dims, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, grid_dims, block_size)
-    p = p.withColumn("cell", _cell(dims, t)).drop("g")
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)] if dims else [[0]]
-    return _pairs_in_grid(p, id_type, t, offsets, block_size, inclusive, skip=False, forest=forest)
+    p, n, width, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, _OUTLINE_BYTES, block_size)
+    p, blocks = _blocks(p, n, block_size)
+    rows = p.select("id", "v", "block")
+    own = F.struct(F.col("block").alias("ca"), F.col("block").alias("cb"), F.lit(_ITSELF).alias("side"))
+    if blocks > 1:
+        meets = _meetings(p, id_type, t, blocks, _OUTLINE_BYTES // max(width, 1), block_size)
+        rows = rows.join(meets, ["id", "block"], "left").select("id", "v", F.explode(
+            F.concat(F.array(own), F.coalesce("meets", F.array().cast("array<struct<ca:int,cb:int,side:int>>")))).alias("m"))
+    else:
+        rows = rows.select("id", "v", own.alias("m"))
+    kind = to_arrow_type(id_type)
+    task = _forest_task(t, kind) if forest else _block_task(t, inclusive, False, kind)
+    return rows.select("id", "v", "m.*").groupBy("ca", "cb").applyInArrow(task, _pair_schema(id_type))
 
 
 def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", vec_col: str = "coords",
@@ -213,19 +317,19 @@ def approx_radius_pairs(points: DataFrame, t: float, id_col: str = "filename", v
                         block_size: int | None = None) -> DataFrame:
     """Most pairs closer than ``t``, each with its exact distance; no false pairs.
 
-    Instead of probing all 3^g neighbouring cells, each point is compared only
+    Each point is compared only
     with the points of its own cell, in two grids of width ``width_factor * t``
     shifted by half a cell.  A close pair is missed only when it straddles a
     cell wall of both grids, which needs a large difference in two or more of
     the ``grid_dims`` leading coordinates.
     """
     ship_package(points.sparkSession)
-    p, dims, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, grid_dims, block_size)
+    p, _, dims, id_type, block_size = _prepare(points, id_col, vec_col, grid_col, grid_dims, block_size)
     width = width_factor * t
     primary = p.withColumn("cell", _cell(dims, width))
-    first = _pairs_in_grid(primary.drop("g"), id_type, t, [[0] * max(dims, 1)], block_size, False, skip=False)
+    first = _pairs_in_cells(primary.drop("g"), id_type, t, block_size, skip=False)
     if dims == 0:
         return first
     shifted = (p.withColumn("skip", _cell(dims, width)).withColumn("cell", _cell(dims, width, width / 2.0)).drop("g"))
-    second = _pairs_in_grid(shifted, id_type, t, [[0] * dims], block_size, False, skip=True)
+    second = _pairs_in_cells(shifted, id_type, t, block_size, skip=True)
     return first.unionByName(second)

@@ -1,6 +1,10 @@
 """Distributed agglomerative clustering and merge trees against a brute-force NumPy definition."""
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logosift.operators import hac
@@ -146,6 +150,39 @@ def test_radius_pairs_match_brute_force(spark, block_size):
     assert len(keys) == len(set(keys)) and set(keys) <= set(want)
 
 
+def test_radius_join_sends_points_only_where_a_close_one_may_be(spark, monkeypatch):
+    from logosift.operators import radius
+
+    def count(*_):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = float(sum(batch.num_rows for batch in batches))
+            yield pa.RecordBatch.from_arrays([pa.array(["a"]), pa.array(["b"]), pa.array([rows])], ["id_a", "id_b", "distance"])
+        return run
+    monkeypatch.setattr(radius, "_block_task", count)
+    centres = np.array(list(itertools.product((0.0, 6.0, 12.0), repeat=3)))  # farther apart than the radius of 5
+    x = np.repeat(centres, 4, axis=0) + np.random.default_rng(5).normal(scale=0.01, size=(108, 3))
+    df = spark.createDataFrame([(f"p{i:03d}", v.tolist()) for i, v in enumerate(x)], "filename string, coords array<double>")
+    sent = sum(r.distance for r in radius.radius_pairs(df, 5.0, block_size=36).collect())
+    assert len(x) <= sent <= 2 * len(x)
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_outlines_never_hide_a_close_pair(scale):
+    from logosift.operators import radius
+
+    x = np.random.default_rng(6).normal(size=(80, 70)) * scale
+    x[40:] = x[:40] + np.random.default_rng(7).normal(size=(40, 70)) * scale * np.linspace(0, 0.2, 40)[:, None]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(80)), "block": pa.array([0] * 40 + [1] * 40), "g": pa.array(x.tolist())})
+    table = next(radius._outline(iter([batch])))
+    code = np.array([np.frombuffer(c, np.int8) for c in table["code"].to_pylist()]) * table["unit"].to_numpy()[:, None]
+    rest = table["rest"].to_numpy()
+    t = 1.0 * scale
+    with np.errstate(all="ignore"):
+        one, other = radius._touching((code[:40], rest[:40]), (code[40:], rest[40:]), t)
+    near = np.linalg.norm(x[:40, None] - x[None, 40:], axis=2) < t
+    assert near.any() and set(np.flatnonzero(near.any(axis=1))) <= set(one) and set(np.flatnonzero(near.any(axis=0))) <= set(other)
+
+
 def test_large_family_of_near_copies_needs_no_pairs(spark, monkeypatch):
     from logosift.operators import agglomerative
 
