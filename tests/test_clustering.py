@@ -1,6 +1,7 @@
 """Distributed agglomerative clustering and merge trees against a brute-force NumPy definition."""
 
 import itertools
+import pathlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,6 +167,19 @@ def test_radius_join_sends_points_only_where_a_close_one_may_be(spark, monkeypat
     assert len(x) <= sent <= 2 * len(x)
 
 
+def test_ward_rounds_keep_no_vectors_of_finished_rounds(spark):
+    from logosift.operators.agglomerative import _ward_rounds
+    from logosift.session import checkpoint_root
+
+    x, ids = _points(14, n=60, dim=3)
+    root = pathlib.Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    merges = _ward_rounds(spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "id string, v array<double>"), 4.0)
+    left = {p.name.partition("-")[0] for p in set(root.iterdir()) - before}
+    assert not left & {"merged", "clusters"}
+    assert merges.count() > 0
+
+
 @pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
 def test_outlines_never_hide_a_close_pair(scale):
     from logosift.operators import radius
