@@ -167,6 +167,25 @@ def test_radius_join_sends_points_only_where_a_close_one_may_be(spark, monkeypat
     assert len(x) <= sent <= 2 * len(x)
 
 
+def test_approximate_join_finds_most_pairs_without_copying_points_for_each_cell(spark, monkeypatch):
+    from logosift.operators import radius
+
+    centres = np.array(list(itertools.product((0.0, 6.0, 12.0), repeat=3)))
+    x = np.repeat(centres, 4, axis=0) + np.random.default_rng(8).normal(scale=0.6, size=(108, 3))
+    df = spark.createDataFrame([(f"p{i:03d}", v.tolist()) for i, v in enumerate(x)], "filename string, coords array<double>")
+    exact, most = ({(r.id_a, r.id_b, r.distance) for r in join(df, 5.0, block_size=36).collect()}
+                   for join in (radius.radius_pairs, radius.approx_radius_pairs))
+    assert most <= exact and len(most) >= 0.9 * len(exact) > 0
+
+    def count(*_):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = float(sum(batch.num_rows for batch in batches))
+            yield pa.RecordBatch.from_arrays([pa.array(["a"]), pa.array(["b"]), pa.array([rows])], ["id_a", "id_b", "distance"])
+        return run
+    monkeypatch.setattr(radius, "_block_task", count)
+    assert sum(r.distance for r in radius.approx_radius_pairs(df, 5.0, block_size=36).collect()) <= 3 * len(x)
+
+
 def test_ward_rounds_keep_no_vectors_of_finished_rounds(spark):
     from logosift.operators.agglomerative import _ward_rounds
     from logosift.session import checkpoint_root
