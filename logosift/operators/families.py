@@ -14,12 +14,12 @@ from logosift.session import discard, materialize
 def _families(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """(filename, family) of a state (filename, phash): files linked by near hashes, under the smallest filename."""
     hashes = state.select(F.col("phash").alias("node")).distinct()
-    edges = (pairs.join(hashes.withColumnRenamed("node", "src"), "src", "left_semi")
-             .join(hashes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+    edges = (pairs.join(hashes.withColumnRenamed("node", "src").hint("merge"), "src", "left_semi")
+             .join(hashes.withColumnRenamed("node", "dst").hint("merge"), "dst", "left_semi"))
     parts = connected_components(hashes, edges).withColumnRenamed("node", "phash")
-    placed = state.join(parts, "phash")
+    placed = state.join(parts.hint("merge"), "phash")
     first = placed.groupBy("component").agg(F.min("filename").alias("family"))
-    return materialize(placed.join(first, "component").select("filename", "family"), "families")
+    return materialize(placed.join(first.hint("merge"), "component").select("filename", "family"), "families")
 
 
 def _sets(families: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def hash_family_drift(current: DataFrame, refreshes: DataFrame, threshold: float
     hashed; of several results for a file the latest counts.  ``joined`` counts files without an earlier hash,
     ``sources`` the earlier families of the others, and ``departed`` the files that those families lost.
 
-    Near pairs are searched once, over the hashes of all states.
+    Near pairs are searched once, over the hashes of all states.  The joins of each run are sort-merge joins, as broadcasts
+    would send its files through the driver again and again.
     """
     fresh = refreshes.where(F.col("phash").isNotNull()).groupBy("run_no", "filename").agg(
         F.max_by("phash", F.struct("hashed_at", "rehash_id")).alias("fresh"))
@@ -52,15 +53,15 @@ def hash_family_drift(current: DataFrame, refreshes: DataFrame, threshold: float
             "filename", F.coalesce("fresh", "phash").alias("phash")), "state")
         after = _families(changed, pairs)
         old, new = _sets(before), _sets(after)
-        moved = new.join(old.select("size", "digest"), ["size", "digest"], "left_anti").select("family", "size")
-        shared = after.join(before.withColumnRenamed("family", "source"), "filename", "left").groupBy("family", "source").agg(
+        moved = new.join(old.select("size", "digest").hint("merge"), ["size", "digest"], "left_anti").select("family", "size")
+        shared = after.join(before.withColumnRenamed("family", "source").hint("merge"), "filename", "left").groupBy("family", "source").agg(
             F.count(F.lit(1)).alias("files"))
-        told = shared.join(old.select(F.col("family").alias("source"), F.col("size").alias("source_size")), "source", "left")
+        told = shared.join(old.select(F.col("family").alias("source"), F.col("size").alias("source_size")).hint("merge"), "source", "left")
         counts = told.groupBy("family").agg(
             F.sum(F.when(F.col("source").isNull(), F.col("files")).otherwise(0)).alias("joined"),
             F.count("source").alias("sources"),
             F.coalesce(F.sum(F.col("source_size") - F.col("files")), F.lit(0)).alias("departed"))
-        rows = materialize(moved.join(counts, "family").select(
+        rows = materialize(moved.join(counts.hint("merge"), "family").select(
             F.lit(run_no).cast("int").alias("run_no"), F.col("family").alias("component"), "size", "joined", "sources",
             "departed"), "drift")
         found = rows if found is None else found.unionByName(rows)

@@ -140,3 +140,12 @@ def test_cross_hash_pairs_match_brute_force(spark):
     got = {(r.a, r.b) for r in cross_hash_pairs(left, right).collect()}
     want = {(a, b) for a in {h for _, h in new} for b in {h for _, h in rows} if a != b and _near(a, b)}
     assert got == want
+
+
+def test_hash_keys_are_not_broadcast(spark):
+    from logosift.operators.hamming import hash_pairs
+
+    hashes = spark.createDataFrame([(1,), (3,), (-1,)], "phash long")
+    plan = hash_pairs(hashes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [(r.hash_a, r.hash_b) for r in hash_pairs(hashes).collect()] == [(1, 3)]
